@@ -2,8 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,8 +110,8 @@ def _fit_and_score(training: Staged, rows: DataFrame) -> DataFrame:
         .sortWithinPartitions(*ROW)
         .withColumn("features", array_to_vector("features"))
     )
-    forest = RandomForestClassifier(
-        numTrees=48, maxDepth=8, minInstancesPerNode=2, featureSubsetStrategy="onethird", seed=1
+    # Regressing on labels of 0 and 1 gives the share of positives in a leaf, which is the chance.
+    forest = RandomForestRegressor(
+        predictionCol="score", numTrees=48, maxDepth=8, minInstancesPerNode=2, seed=1
     )
-    scored = forest.fit(examples).transform(rows.withColumn("features", array_to_vector("features")))
-    return scored.withColumn("score", vector_to_array("probability")[1])
+    return forest.fit(examples).transform(rows.withColumn("features", array_to_vector("features")))
