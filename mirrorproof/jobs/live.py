@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mirrorproof.functions.columns import named
 from mirrorproof.model import COLUMN, ROW
-from mirrorproof.operators.scans import NEWEST
-from mirrorproof.operators.sides import pair_columns, stack_sides
+from mirrorproof.operators.scans import newest_cells
+from mirrorproof.operators.sides import pair_columns
 from mirrorproof.operators.verdicts import with_findings
-from mirrorproof.plans.joins import keep_keys
+from mirrorproof.plans.joins import join_facts, keep_keys
 from mirrorproof.plans.staging import Staged, stage
 from mirrorproof.sources.cells import Replicas
 
@@ -61,25 +61,24 @@ def verify_live(
 def _still_differing(suspects: Staged, source: DataFrame, peer: DataFrame) -> DataFrame:
     """The suspect columns that the peer has not caught up with, with its current cell.
 
-    It has caught up if it shows what the source showed at first, what the source shows now, or
-    any version written in between. The last case clears a column that is never at rest.
+    It has caught up if it shows what the source showed at first or any later version of the
+    source's, which clears even a column that is never at rest, or if both have now dropped it.
     """
-    both = stack_sides({"source": source, "peer": peer})
-    now = stage(keep_keys(both, suspects.select(*COLUMN)).distinct()).frame
-    newest = now.groupBy(*COLUMN).agg(
-        *named(
-            source_now=f"{NEWEST} FILTER (WHERE side = 'source')",
-            peer=f"{NEWEST} FILTER (WHERE side = 'peer')",
-        )
+    peer_now = newest_cells(keep_keys(peer, suspects.select(*COLUMN)))
+    unequal = stage(
+        suspects.frame.drop("peer")
+        .join(peer_now.selectExpr(*COLUMN, "struct(ts, value) AS peer"), list(COLUMN), "left")
+        .where("NOT source <=> peer")
     )
-    written = now.where("side = 'source'").selectExpr(
-        *COLUMN, "struct(ts, value) AS peer", "true AS from_source"
+    source_now = (
+        join_facts(source, unequal, COLUMN)
+        .groupBy(*COLUMN)
+        .agg(*named(holds_peer_cell="bool_or(peer <=> struct(ts, value))"))
     )
+    moved_on = "holds_peer_cell AND (source IS NULL OR peer > source)"
+    dropped = "holds_peer_cell IS NULL AND peer IS NULL"
     return (
-        suspects.frame.drop("peer")
-        .join(newest, list(COLUMN), "left")
-        .where("NOT peer <=> source AND NOT peer <=> source_now")
-        .join(written, [*COLUMN, "peer"], "left")
-        .where("from_source IS NULL OR peer < source")
-        .select(*COLUMN, "source", "peer")
+        unequal.frame.join(source_now, list(COLUMN), "left")
+        .where(f"({moved_on} OR {dropped}) IS NOT TRUE")
+        .drop("holds_peer_cell")
     )

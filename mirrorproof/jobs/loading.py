@@ -9,10 +9,10 @@ from mirrorproof.functions.columns import named
 from mirrorproof.model import CELL, ROW, VERSION
 from mirrorproof.operators.conversion import CellMapping
 from mirrorproof.operators.families import Families
-from mirrorproof.operators.sides import stack_sides
+from mirrorproof.operators.sides import mark_sides, stack_sides
 from mirrorproof.plans.joins import join_facts
 from mirrorproof.plans.staging import stage
-from mirrorproof.sources.cells import TableError, as_cells
+from mirrorproof.sources.cells import as_cells
 from mirrorproof.sources.saved import SavedTable
 
 KEPT_STATUSES = ("ACCEPTED", "CONFLICT", "UNDECLARED_FAMILY", "INCOMPLETE")
@@ -20,16 +20,15 @@ IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in CELL)
 
 
 def load_snapshots(exports: Mapping[str, DataFrame], families: Families, folder: str) -> DataFrame:
-    """Save each side's export in ``<folder>/<side>``, with every version exactly once.
+    """Save each side's export in ``<folder>/<side>/cells``, with every version exactly once.
 
     Records that a store would never return go to ``<folder>/quarantine`` with their ``side`` and
     ``status``: INCOMPLETE (a null field), UNDECLARED_FAMILY, or CONFLICT (the same version also
-    has a greater value). Further copies of an accepted record are dropped as REPEAT.
+    has a greater value, which is accepted and marked ``disputed``). Further copies of an accepted
+    record are dropped as REPEAT.
 
     Returns the ``record_count`` and ``row_count`` of each side and status.
     """
-    if "quarantine" in exports:
-        raise TableError("no side may be named 'quarantine'")
     raw = stack_sides({side: as_cells(frame, side) for side, frame in exports.items()})
     spark = raw.sparkSession
     status = f"""CASE WHEN NOT ({IS_COMPLETE}) THEN 'INCOMPLETE'
@@ -37,24 +36,20 @@ def load_snapshots(exports: Mapping[str, DataFrame], families: Families, folder:
     checked = families.attach(raw).select("side", *CELL, *named(status=status))
     valid = checked.where("status IS NULL")
 
-    key = ["side", *VERSION]
-    versions = stage(
-        valid.groupBy(*key).agg(*named(winner="max(value)", rivals="min(value) < max(value)"))
-    ).frame
+    def accept(side: str) -> DataFrame:
+        winners = named(value="max(value)", disputed="min(value) < max(value)")
+        versions = valid.where(F.col("side") == side).groupBy(*VERSION).agg(*winners)
+        return SavedTable(spark, f"{folder}/{side}/cells").replace(versions)
+
+    accepted = mark_sides({side: accept(side) for side in exports})
+    disputes = accepted.where("disputed").withColumnRenamed("value", "winner")
     conflicts = (
-        join_facts(valid, versions.where("rivals"), key)
+        join_facts(valid, disputes, ["side", *VERSION])
         .where("value < winner")
         .selectExpr("side", *CELL, "'CONFLICT' AS status")
     )
     refused = checked.where("status IS NOT NULL").union(conflicts)
-    quarantine = SavedTable(spark, f"{folder}/quarantine").replace(refused)
-    accepted = {
-        side: SavedTable(spark, f"{folder}/{side}").replace(
-            versions.where(F.col("side") == side).selectExpr(*VERSION, "winner AS value")
-        )
-        for side in exports
-    }
-    return _account_for(raw, stack_sides(accepted), quarantine)
+    return _account_for(raw, accepted, SavedTable(spark, f"{folder}/quarantine").replace(refused))
 
 
 def convert_table(records: DataFrame, mapping: CellMapping, folder: str) -> DataFrame:

@@ -1,16 +1,23 @@
-"""Many verifications in one pass: per direction, family, replica, moment or time window."""
+"""Many verifications in one pass: per direction, family, replica, moment, window or scope."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
 from mirrorproof.functions.stamps import floor_to
-from mirrorproof.model import COLUMN, COUNTERS, ROW
+from mirrorproof.model import COLUMN, COLUMN_NAME, ROW
 from mirrorproof.operators.images import fingerprinted_rows
 from mirrorproof.operators.scans import NEWEST
+from mirrorproof.operators.scope import Scope
 from mirrorproof.operators.sides import pair_columns, presence, side_by_side, stack_sides
 from mirrorproof.operators.verdicts import count_verdicts, row_findings, with_findings
+from mirrorproof.plans.joins import keep_keys
+from mirrorproof.plans.running import running, sum_so_far
+from mirrorproof.plans.staging import stage
 
 
 def verify_both_directions(source: DataFrame, peer: DataFrame) -> DataFrame:
@@ -92,24 +99,13 @@ def verify_as_of(source: DataFrame, peer: DataFrame, cuts_ms: Iterable[int]) ->
 def verify_windows(source: DataFrame, peer: DataFrame, window_ms: int) -> DataFrame:
     """The counters of every time window that holds a source cell, keyed by its ``start_ms``.
 
-    Each is what a verification scoped to that window would give.
+    Each is what a verification scoped to that window would give. The peer's row is numbered once
+    and not copied for each window, so a wide row that is written in every window costs its width
+    plus its writes, not their product.
     """
-    sliced = source.withColumn("start_ms", floor_to("ts", window_ms))
-    counters = count_verdicts(classify_slices(sliced, peer, "start_ms"), by=["start_ms"])
-    return counters.select("start_ms", *COUNTERS)
-
-
-def classify_slices(
-    source: DataFrame, peer: DataFrame, slice_column: str, peer_by: Sequence[str] = ()
-) -> DataFrame:
-    """The ``verdict`` of each slice of each source row against the peer's whole row.
-
-    ``peer_by`` names columns of both inputs that tell several peers apart. The peer's row is
-    numbered once and not copied for each slice, so a wide row that is written in every slice
-    costs its width plus its writes, not their product.
-    """
-    wanted = fingerprinted_rows(source, within=[slice_column, *peer_by]).drop("cell_count")
-    held = fingerprinted_rows(peer, within=peer_by).withColumnsRenamed(
+    windowed = source.withColumn("start_ms", floor_to("ts", window_ms))
+    wanted = fingerprinted_rows(windowed, within=["start_ms"]).drop("cell_count")
+    held = fingerprinted_rows(peer).withColumnsRenamed(
         {"pos": "peer_pos", "ts": "peer_ts", "value": "peer_value"}
     )
     verdict = """
@@ -117,11 +113,59 @@ def classify_slices(
              WHEN count_if(ts = peer_ts AND value = peer_value) = count(*)
                   AND count(*) = max(cell_count) THEN 'GOOD'
              ELSE 'UPDATED' END"""
-    return (
-        wanted.join(held, [*peer_by, *COLUMN], "left")
-        .groupBy(slice_column, *ROW)
+    verdicts = (
+        wanted.join(held, list(COLUMN), "left")
+        .groupBy("start_ms", *ROW)
         .agg(*named(verdict=verdict))
     )
+    return count_verdicts(verdicts, by=["start_ms"])
+
+
+def verify_scopes(
+    source: DataFrame, peers: Mapping[str, DataFrame], runs: Sequence[tuple[str, Scope]]
+) -> DataFrame:
+    """The counters of a few runs, each a peer id and a scope, keyed by their index ``run_no``.
+
+    Runs become columns, not copies of the records: every table is shuffled once, and one walk
+    along each row keeps the shift between source and peer positions for all runs.
+    """
+    peer_ids = sorted({peer_id for peer_id, _ in runs})
+    sides = {f"peer_{n}": peers[peer_id] for n, peer_id in enumerate(peer_ids)}
+    in_scope = [scope.condition() for _, scope in runs]
+    source = source.where(reduce(or_, in_scope))
+    if all(scope.limits_time for _, scope in runs):
+        rows = stage(source.select(*ROW).distinct())
+        sides = {side: keep_keys(cells, rows) for side, cells in sides.items()}
+
+    newest = {side: f"{NEWEST} FILTER (WHERE side = '{side}')" for side in sides}
+    flags, shifts, verdicts = {}, {}, []
+    for n, (peer_id, _) in enumerate(runs):
+        mine, theirs = f"source_{n}", f"peer_{peer_ids.index(peer_id)}"
+        newest[mine] = f"{NEWEST} FILTER (WHERE side = 'source' AND in_scope[{n}])"
+        flags[f"same_{n}"] = f"if({mine} IS NULL, NULL, {mine} <=> {theirs})"
+        flags[f"stale_{n}"] = f"{mine}.ts > {theirs}.ts"
+        flags[f"step_{n}"] = f"int({theirs} IS NULL) - int({mine} IS NULL)"
+        shifts[f"shift_{n}"] = sum_so_far(f"step_{n}")
+        verdicts.append(
+            f"""CASE WHEN count(same_{n}) = 0 THEN NULL
+                     WHEN bool_and(same_{n}) AND min(step_{n}) = 0 THEN 'GOOD'
+                     WHEN bool_or(stale_{n} AND shift_{n} = 0) THEN 'BAD'
+                     ELSE 'UPDATED' END"""
+        )
+    columns = (
+        stack_sides({"source": source, **sides})
+        .withColumn("in_scope", F.array(*in_scope))
+        .groupBy(*COLUMN)
+        .agg(*named(**newest))
+        .select(*COLUMN, *named(**flags))
+    )
+    judged = (
+        running(columns, ROW, COLUMN_NAME, **shifts)
+        .groupBy(*ROW)
+        .agg(*named(verdicts=f"array({', '.join(verdicts)})"))
+        .selectExpr("posexplode(verdicts) AS (run_no, verdict)")
+    )
+    return count_verdicts(judged, by=["run_no"])
 
 
 def _unequal_by(paired: DataFrame, comparison: str) -> DataFrame:

@@ -7,12 +7,13 @@ as the table is long.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
 from mirrorproof.functions.keys import fingerprint
 from mirrorproof.model import COLUMN_NAME, ROW
 from mirrorproof.operators.scans import newest_cells
-from mirrorproof.operators.sides import presence, stack_sides
+from mirrorproof.operators.sides import pair_columns, presence
 from mirrorproof.plans.joins import join_facts
 from mirrorproof.plans.running import group_sum, running, sum_so_far
 from mirrorproof.plans.staging import stage
@@ -42,11 +43,26 @@ def lookup_rows(source: DataFrame, peer: DataFrame) -> DataFrame:
 
 def align_cells(source: DataFrame, peer: DataFrame) -> DataFrame:
     """Pair the two images of each row position by position, as far as the shorter one goes."""
-    images = fingerprinted_rows(stack_sides({"source": source, "peer": peer}), within=["side"])
-    cell = "max(struct(family, qualifier, ts, value)) FILTER (WHERE side = '{}')"
+    cells = {
+        side: F.when(
+            F.expr(f"{side} IS NOT NULL"),
+            F.struct(*COLUMN_NAME, f"{side}.ts", fingerprint(f"{side}.value").alias("value")),
+        )
+        for side in ("source", "peer")
+    }
+    counts = {f"{side}_nth": sum_so_far(f"int({side} IS NOT NULL)") for side in cells}
+    # Most columns have the same position on both sides, and travel on as a single record.
+    in_place = "source_nth = peer_nth"
     return (
-        images.groupBy(*ROW, "pos")
-        .agg(*named(s=cell.format("source"), p=cell.format("peer")))
+        running(pair_columns(source, peer).withColumns(cells), ROW, COLUMN_NAME, **counts)
+        .selectExpr(
+            "row_key",
+            f"""stack(2, source_nth - 1, source, if({in_place}, peer, NULL),
+                         peer_nth - 1, NULL, if({in_place}, NULL, peer)) AS (pos, s, p)""",
+        )
+        .where("s IS NOT NULL OR p IS NOT NULL")
+        .groupBy(*ROW, "pos")
+        .agg(*named(s="max(s)", p="max(p)"))
         .where("s IS NOT NULL AND p IS NOT NULL")
         .selectExpr(
             "row_key",

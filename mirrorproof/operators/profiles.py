@@ -3,25 +3,17 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
-from mirrorproof.model import COLUMN, ROW
+from mirrorproof.model import COLUMN_NAME, ROW
 from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.operators.ranking import top_places
 from mirrorproof.operators.scans import distinct_versions
 from mirrorproof.operators.sides import presence, stack_sides
-from mirrorproof.plans.joins import keep_keys
+from mirrorproof.plans.joins import join_facts, keep_keys
 from mirrorproof.plans.staging import stage
 
-# How the figures of columns add up to those of anything larger.
-ROLL_UP = {
-    "column_count": "sum(column_count)",
-    "version_count": "sum(version_count)",
-    "value_bytes": "sum(value_bytes)",
-    "min_ts": "min(min_ts)",
-    "max_ts": "max(max_ts)",
-}
-
 
 def count_rows_by_range(source: DataFrame, peer: DataFrame, ranges: KeyRanges) -> DataFrame:
     """Each range's number of rows on both copies, and the ``difference``. Reads only the keys."""
@@ -35,46 +27,42 @@ def count_rows_by_range(source: DataFrame, peer: DataFrame, ranges: KeyRanges) -
 
 
 def family_profile(copies: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, columns, versions, value bytes and the span of stamps, per ``side`` and family."""
-    return (
-        _column_figures(stack_sides(copies), "side")
-        .groupBy("side", "family", *ROW)
-        .agg(*named(**ROLL_UP))
-        .groupBy("side", "family")
-        .agg(*named(row_count="count(*)", **ROLL_UP))
+    """Rows, columns, versions, value bytes and the span of stamps, per ``side`` and family.
+
+    Each level is counted straight from the scan, where a row's records lie together and combine
+    well. Rolling one level up into the next would carry every figure through every shuffle.
+    """
+    cells, key = stack_sides(copies), ["side", "family"]
+    rows = cells.groupBy(key).agg(*named(row_count="count(DISTINCT row_key)"))
+    columns = cells.groupBy(key).agg(*named(column_count="count(DISTINCT row_key, qualifier)"))
+    figures = named(
+        version_count="count(*)",
+        value_bytes="sum(octet_length(value))",
+        min_ts="min(ts)",
+        max_ts="max(ts)",
     )
+    versions = distinct_versions(cells, within=["side"]).groupBy(key).agg(*figures)
+    return rows.join(columns, key).join(versions, key)
 
 
 def widest_rows(source: DataFrame, peer: DataFrame, places: int) -> DataFrame:
-    """The source rows with most columns, their size, and their width on the peer."""
-    rows = (
-        _column_figures(source)
-        .groupBy(*ROW)
-        .agg(*named(**ROLL_UP))
-        .selectExpr(*ROW, "column_count AS source_columns", "version_count", "value_bytes")
-    )
-    widest = stage(top_places(rows, places, most=["source_columns", "version_count"], ties=ROW))
-    on_peer = (
-        keep_keys(peer.select(*COLUMN), widest.select(*ROW))
-        .groupBy(*ROW)
-        .agg(*named(width="count(DISTINCT family, qualifier)"))
-    )
-    return widest.frame.join(on_peer, "row_key", "left").selectExpr(
-        *widest.frame.columns, "coalesce(width, 0) AS peer_columns"
+    """The source rows with most columns, their size, and their width on the peer.
+
+    Widths come from the keys alone. Only rows wide enough for a place have their values shuffled.
+    """
+    widths = stage(_widths(source, "source_columns")).frame
+    widest = widths.orderBy(F.desc("source_columns")).take(places)
+    enough = min((row.source_columns for row in widest), default=0)
+    contenders = stage(widths.where(f"source_columns >= {enough}"))
+    sizes = (
+        distinct_versions(join_facts(source, contenders, ROW), within=["source_columns"])
+        .groupBy(*ROW, "source_columns")
+        .agg(*named(version_count="count(*)", value_bytes="sum(octet_length(value))"))
     )
+    on_peer = _widths(keep_keys(peer, contenders.select(*ROW)), "peer_columns")
+    figures = sizes.join(on_peer, "row_key", "left").fillna({"peer_columns": 0})
+    return top_places(figures, places, most=["source_columns", "version_count"], ties=ROW)
 
 
-def _column_figures(cells: DataFrame, *within: str) -> DataFrame:
-    return (
-        distinct_versions(cells, within)
-        .groupBy(*within, *COLUMN)
-        .agg(
-            *named(
-                column_count="1L",
-                version_count="count(*)",
-                value_bytes="sum(octet_length(value))",
-                min_ts="min(ts)",
-                max_ts="max(ts)",
-            )
-        )
-    )
+def _widths(cells: DataFrame, name: str) -> DataFrame:
+    return cells.groupBy(*ROW).agg(F.count_distinct(*COLUMN_NAME).alias(name))

@@ -1,7 +1,7 @@
 """A table of verification requests, checked and then run together."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from itertools import islice
 
@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
 from mirrorproof.model import COUNTERS
-from mirrorproof.operators.breakdowns import classify_slices
+from mirrorproof.operators.breakdowns import verify_scopes
 from mirrorproof.operators.families import Families
 from mirrorproof.operators.scope import Scope
-from mirrorproof.operators.sides import stack_sides
-from mirrorproof.operators.verdicts import count_verdicts
 from mirrorproof.plans.joins import join_facts
 from mirrorproof.plans.staging import stage
 
 # Distinct requests that share one pass over the tables. Further ones get further passes.
-RUNS_PER_PASS = 64
+RUNS_PER_PASS = 16
 
 
 def check_requests(requests: DataFrame, peer_ids: Iterable[str], families: Families) -> DataFrame:
@@ -72,20 +70,7 @@ def verify_requests(
     return answered.select("request_id", "status", *named(**counters))
 
 
-def _verify_runs(
-    runs: Sequence[str], source: DataFrame, peers: Mapping[str, DataFrame]
-) -> DataFrame:
-    """The counters of each run, from one scan of the source and of each peer that is named."""
-    options = [json.loads(run) for run in runs]
-    peer_ids = [option.pop("peer_id") for option in options]
-    conditions = [Scope.of(**option).condition() for option in options]
-    takers = F.array(*(F.when(condition, n) for n, condition in enumerate(conditions)))
-    sliced = (
-        source.where(reduce(lambda a, b: a | b, conditions))
-        .withColumn("run_no", F.explode(takers))
-        .where("run_no IS NOT NULL")
-        .withColumn("side", F.get(F.lit(peer_ids), "run_no"))
-    )
-    held = stack_sides({peer_id: peers[peer_id] for peer_id in peer_ids})
-    counters = count_verdicts(classify_slices(sliced, held, "run_no", ["side"]), by=["run_no"])
-    return counters.select(F.get(F.lit(list(runs)), "run_no").alias("run"), *COUNTERS)
+def _verify_runs(runs: list[str], source: DataFrame, peers: Mapping[str, DataFrame]) -> DataFrame:
+    asked = [(options.pop("peer_id"), Scope.of(**options)) for options in map(json.loads, runs)]
+    counters = verify_scopes(source, peers, asked)
+    return counters.select(F.get(F.lit(runs), "run_no").alias("run"), *COUNTERS)

@@ -104,7 +104,10 @@ def _carried_in(
 ) -> DataFrame:
     """For each piece of a group that was cut, what the group's other pieces contribute."""
     if group:
-        pieces = pieces.join(F.broadcast(cuts.frame.select(*group)), list(group), "left_semi")
+        # Unlike a join, a filter sinks below the shuffles that produce the records.
+        digest = f"xxhash64({', '.join(group)})"
+        cut_groups = {f"{row[0]}L" for row in cuts.frame.selectExpr(digest).collect()}
+        pieces = pieces.where(f"{digest} IN ({', '.join(sorted(cut_groups))})")
     window = _window(group, ["_piece"])
     totals = {name: f"{m.function}({m.expression})" for name, m in measures.items()}
     carried = {f"_carried_{n}": m.over(n, window, "1 PRECEDING") for n, m in measures.items()}
