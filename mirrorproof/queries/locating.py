@@ -26,6 +26,17 @@ def range_checksums(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# What the checksums must conclude, found by comparing the cells themselves.
+RANGES_IN_SYNC_SQL = f"""
+    WITH cells AS (
+        SELECT row_key, s.ts AS source_ts, p.ts AS peer_ts
+        FROM {sql.newest("source_cells")} s
+        FULL JOIN {sql.newest("peer_cells")} p USING (row_key, family, qualifier, ts, value))
+    SELECT range_id, count(source_ts) AS source_columns, count(peer_ts) AS peer_columns,
+        bool_and(source_ts IS NOT DISTINCT FROM peer_ts) AS in_sync
+    FROM key_ranges LEFT JOIN {sql.in_ranges("cells")} USING (range_id) GROUP BY ALL"""
+
+
 def mismatch_key_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The unbroken stretches of differing keys, which can be copied again whole."""
     exports = Exports(spark, folder)
