@@ -11,7 +11,6 @@ from mirrorproof.operators.conversion import CellMapping
 from mirrorproof.operators.families import Families
 from mirrorproof.operators.sides import mark_sides, stack_sides
 from mirrorproof.plans.joins import join_facts
-from mirrorproof.plans.staging import stage
 from mirrorproof.sources.cells import as_cells
 from mirrorproof.sources.saved import SavedTable
 

@@ -43,7 +43,7 @@ def recheck_rows(
 ) -> DataFrame:
     """Find the check at which each differing row settles.
 
-    The keys of the rows that never do, the lasting differences, are saved in ``<folder>/unsettled``.
+    The rows that never do are lasting differences; their keys go to ``<folder>/unsettled``.
     """
     rows = stage(settled_at(source, peer, edits, checks_ms)).frame
     lasting = rows.where("settled_check IS NULL").select(*ROW)

@@ -49,7 +49,8 @@ class LagModel:
 
     def predict(self, changes: DataFrame) -> DataFrame:
         """Add ``predicted_ms`` from ``server`` and ``ts`` alone. An unseen server has no effect."""
-        return self._with_log_lag(changes).selectExpr(*changes.columns, "exp(log_lag) AS predicted_ms")
+        predicted = self._with_log_lag(changes)
+        return predicted.selectExpr(*changes.columns, "exp(log_lag) AS predicted_ms")
 
     def _with_log_lag(self, changes: DataFrame) -> DataFrame:
         changes = changes.withColumn("log_lag", F.lit(self.typical_log_lag))

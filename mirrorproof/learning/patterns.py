@@ -49,7 +49,8 @@ def assign_patterns(
     profiles = rows.frame.groupBy("symptom", *TRAITS).agg(*named(rows="count(*)"))
     fits = stage(_generalise(profiles, "symptom", "rows", f"{profile} AS profile")).frame
 
-    notable = _rate_patterns(fits, source, ranges).where(f"fitting >= {min_rows} AND lift >= {min_lift}")
+    rated = _rate_patterns(fits, source, ranges)
+    notable = rated.where(f"fitting >= {min_rows} AND lift >= {min_lift}")
     chosen = stage(
         join_facts(fits, notable, ["symptom", "pattern"])
         .groupBy("symptom", "profile", "rows")
@@ -140,7 +141,8 @@ def _rate_patterns(fits: DataFrame, source: DataFrame, ranges: KeyRanges) -> Dat
     counts = fits.groupBy("symptom", "pattern").agg(*named(fitting="sum(rows)"))
     symptoms = counts.where(f"pattern = {REMAINDER}").selectExpr("symptom", "fitting AS total")
     expected = f"(total / {all_active} * coalesce(active, 1))"
-    return join_facts(join_facts(counts, symptoms, ["symptom"]), baseline, ["pattern"], "left").select(
+    counts = join_facts(counts, symptoms, ["symptom"])
+    return join_facts(counts, baseline, ["pattern"], "left").select(
         "symptom",
         "pattern",
         "fitting",

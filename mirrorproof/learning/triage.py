@@ -59,7 +59,8 @@ def score_rows(
     last judged before ``test_from`` (UTC). Those judged later form the 'test' split and have no
     influence on any score; rows without a judgement are in the split 'none'.
     """
-    labelled = row_features(source, peer, ranges).join(labels(reviews, test_from), "row_key", "left")
+    features = row_features(source, peer, ranges)
+    labelled = features.join(labels(reviews, test_from), "row_key", "left")
     rows = stage(labelled.fillna({"split": "none"})).frame
     scored = _fit_and_score(stage(rows.where("split = 'train'")), rows)
     return scored.select(*ROW, "split", "score")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from mirrorproof.functions.columns import named
 from mirrorproof.model import COLUMN, COLUMN_NAME, PERCENTILES, VERSION
 from mirrorproof.operators.families import Families
+from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.operators.ranking import top_places
 from mirrorproof.operators.scans import NEWEST
 from mirrorproof.operators.sides import lagging_columns, pair_columns, presence, side_by_side
@@ -104,6 +105,42 @@ def staleness_percentiles(source: DataFrame, peer: DataFrame) -> DataFrame:
     )
 
 
+def value_damage(source: DataFrame, peer: DataFrame) -> DataFrame:
+    """Per family, how the peer's values differ where the stamps agree, which hints at the cause.
+
+    The ``damage`` is TRUNCATED, PADDED, ALTERED (other bytes of the same length) or REPLACED.
+    """
+    damage = """
+        CASE WHEN startswith(source.value, peer.value) THEN 'TRUNCATED'
+             WHEN startswith(peer.value, source.value) THEN 'PADDED'
+             WHEN octet_length(source.value) = octet_length(peer.value) THEN 'ALTERED'
+             ELSE 'REPLACED' END"""
+    return (
+        pair_columns(source, peer)
+        .where("source.ts = peer.ts AND source.value <> peer.value")
+        .groupBy("family", *named(damage=damage))
+        .agg(*named(column_count="count(*)", example_key="min(row_key)"))
+    )
+
+
+def stamp_shifts(
+    source: DataFrame, peer: DataFrame, ranges: KeyRanges, max_shift_ms: int
+) -> DataFrame:
+    """Per server, the small offsets at which the peer holds a column's value under another stamp.
+
+    A recurring ``shift_ms`` points at a copy job or a client that stamps writes anew. Negative
+    ones make rows BAD although no data is lost.
+    """
+    shifted = (
+        pair_columns(source, peer)
+        .where("source.value = peer.value AND source.ts <> peer.ts")
+        .selectExpr("row_key", "try_subtract(peer.ts, source.ts) AS shift_ms")
+        .where(f"shift_ms BETWEEN {-max_shift_ms} AND {max_shift_ms}")
+    )
+    counts = named(column_count="count(*)", row_count="count(DISTINCT row_key)")
+    return ranges.assign(shifted).groupBy("server", "shift_ms").agg(*counts)
+
+
 def versions_behind(source: DataFrame, peer: DataFrame) -> DataFrame:
     """Place each stale peer cell in the source's history of its column.
 

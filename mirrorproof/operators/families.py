@@ -31,7 +31,7 @@ class Families:
         return records.join(F.broadcast(self.frame), "family", "left")
 
     def require_declared(self, names: Sequence[str]) -> None:
-        """Raise if one of ``names`` is not a family; a misspelt one would silently match nothing."""
+        """Raise if one of ``names`` is not a family; a misspelt one would just match nothing."""
         found = self.frame.where(F.col("family").isin(*names)).collect()
         if unknown := set(names) - {row.family for row in found}:
             raise ValueError(f"undeclared families: {sorted(unknown)}")

@@ -29,7 +29,8 @@ class KeyRanges:
         if self._sorted is None:
             located = join_facts(records, self._locate_by_sorting(records), ROW, "left")
         else:
-            located = records.withColumn("_range", self._sorted.floor(F.col("row_key"), "start_key"))
+            found = self._sorted.floor(F.col("row_key"), "start_key")
+            located = records.withColumn("_range", found)
         return located.select(*records.columns, "_range.range_id", "_range.server")
 
     def for_every_range(self, totals: DataFrame, zero: Sequence[str] = ()) -> DataFrame:

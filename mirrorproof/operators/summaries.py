@@ -14,13 +14,12 @@ from mirrorproof.operators.estimates import estimate_row_count
 from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.operators.scans import newest_cells
 from mirrorproof.operators.sides import mark_sides
+from mirrorproof.plans.bloom import BloomLayout
 from mirrorproof.plans.joins import join_facts
 
 CELL_FIELDS = ", ".join(CELL)
 
-# The key filter is a blocked Bloom filter: a key sets two bits in each word of one block.
-# At twelve keys per block, about one absent key in two thousand passes for present.
-FILTER_WORDS = 4
+# About one absent key in two thousand then passes a key filter for present.
 KEYS_PER_BLOCK = 12
 
 # A cell sketch keeps 2^14 hashes, for a standard error of at most 0.004 in a similarity.
@@ -61,26 +60,18 @@ def compare_checksums(source: DataFrame, peer: DataFrame) -> DataFrame:
 
 
 def key_filter(cells: DataFrame) -> DataFrame:
-    """A Bloom filter of the row keys, at about three bytes per key.
-
-    It is a table with one record per block, so it need not fit on any one machine.
-    """
-    blocks = estimate_row_count(cells) // KEYS_PER_BLOCK + 1
-    words = {f"word_{n}": f"bit_or({_key_bits(n)})" for n in range(FILTER_WORDS)}
-    filled = cells.groupBy(*named(block=_key_block(blocks))).agg(*named(**words))
-    return filled.selectExpr("*", f"{blocks}L AS blocks")
+    """A Bloom filter of the row keys, at about three bytes per key."""
+    bloom = BloomLayout(ROW, estimate_row_count(cells) // KEYS_PER_BLOCK + 1)
+    return bloom.fill(cells).selectExpr("*", f"{bloom.blocks}L AS blocks")
 
 
 def keys_outside(cells: DataFrame, summary: DataFrame) -> DataFrame:
     """The row keys of ``cells`` that are certainly not in a ``key_filter``."""
-    header = summary.select("blocks").first()
-    keys = cells.select(*ROW).distinct()
-    if header is None:
-        return keys
-    placed = keys.select(*ROW, *named(block=_key_block(header.blocks)))
-    found = " AND ".join(f"(~word_{n} & ({_key_bits(n)})) = 0" for n in range(FILTER_WORDS))
-    probed = join_facts(placed, summary.drop("blocks"), ["block"], "left")
-    return probed.where(f"({found}) IS NOT TRUE").select(*ROW)
+    any_block = summary.select("blocks").first()
+    bloom = BloomLayout(ROW, any_block.blocks if any_block else 1)
+    keys = cells.select(*ROW).distinct().select(*ROW, bloom.block())
+    probed = join_facts(keys, summary.drop("blocks"), ["bloom_block"], "left")
+    return probed.where(~bloom.passes()).select(*ROW)
 
 
 def cell_sketch(cells: DataFrame) -> DataFrame:
@@ -101,18 +92,5 @@ def sketch_similarities(sketches: Mapping[str, DataFrame]) -> DataFrame:
 
     pairs = [similarity(left, right) for left, right in combinations(sketches, 2)]
     each = {side: f"max(sketch) FILTER (WHERE side = '{side}')" for side in sketches}
-    return (
-        mark_sides(sketches)
-        .agg(*named(**each))
-        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (left_side, right_side, similarity)")
-    )
-
-
-def _key_block(blocks: int) -> str:
-    return f"pmod(xxhash64('block', row_key), {blocks})"
-
-
-def _key_bits(word: int) -> str:
-    """SQL for a key's two bits in one word, each picked by six bits of the key's hash."""
-    picks = (f"shiftright(xxhash64('bits', row_key), {12 * word + 6 * n}) & 63" for n in (0, 1))
-    return " | ".join(f"shiftleft(1L, int({pick}))" for pick in picks)
+    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (left_side, right_side, similarity)"
+    return mark_sides(sketches).agg(*named(**each)).selectExpr(stacked)

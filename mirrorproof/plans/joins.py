@@ -6,27 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
+from mirrorproof.plans.bloom import BLOCK_BYTES, BloomLayout
 from mirrorproof.plans.limits import BROADCAST_BYTES, MAX_PIECES, SAMPLES_PER_PIECE, TASK_ROWS
 from mirrorproof.plans.staging import Staged, stage
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
+# Lets about 3 percent of the records without a fact into the shuffle, at two bytes per fact.
+FACTS_PER_BLOCK = 32
+
 
 def join_facts(
     records: DataFrame, facts: DataFrame | Staged, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``records``, whose keys may be hot, with ``facts``, which holds each key once.
 
-    The facts are measured first. Few are broadcast, and the records stay where they are.
-    Otherwise both sides are shuffled, with each hot key spread over several tasks.
+    The facts are measured first, and their size picks the plan:
+
+    1. They are broadcast, and the records stay where they are.
+    2. A Bloom filter of their keys is broadcast, and only the records that pass it are shuffled.
+    3. All records are shuffled. A left join, which keeps them all, goes straight to this.
+
+    A shuffle spreads each hot key over several tasks.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"join type must be one of {JOIN_TYPES}, not {how!r}")
     if isinstance(facts, DataFrame):
         facts = stage(facts)
-    if facts.size_bytes <= BROADCAST_BYTES.of(records):
-        return records.join(F.broadcast(facts.frame), list(on), how)
-    return _salted_join(records, facts.frame, list(on), how)
+    on, limit = list(on), BROADCAST_BYTES.of(records)
+    if facts.size_bytes <= limit:
+        return records.join(F.broadcast(facts.frame), on, how)
+
+    bloom = BloomLayout(on, facts.rows // FACTS_PER_BLOCK + 1)
+    hashed_alike = records.select(on).dtypes == facts.frame.select(on).dtypes
+    if how != "left" and hashed_alike and bloom.blocks * BLOCK_BYTES <= limit:
+        return _filtered_join(records, facts.frame, bloom, how)
+    return _salted_join(records, facts.frame, on, how)
 
 
 def keep_keys(records: DataFrame, keys: DataFrame | Staged) -> DataFrame:
@@ -35,6 +50,16 @@ def keep_keys(records: DataFrame, keys: DataFrame | Staged) -> DataFrame:
     return join_facts(records, keys, columns, "left_semi").select(*records.columns)
 
 
+def _filtered_join(records: DataFrame, facts: DataFrame, bloom: BloomLayout, how: str) -> DataFrame:
+    blocks = F.broadcast(bloom.fill(facts))
+    probed = records.select("*", bloom.block()).join(blocks, "bloom_block", "left")
+    candidates = probed.where(bloom.passes()).select(*records.columns)
+    joined = _salted_join(candidates, facts, list(bloom.keys), how)
+    if how == "left_anti":
+        return joined.unionByName(probed.where(~bloom.passes()).select(*records.columns))
+    return joined
+
+
 def _salted_join(records: DataFrame, facts: DataFrame, on: list[str], how: str) -> DataFrame:
     # A stream cannot be sampled ahead; the size of its batches bounds its tasks instead.
     if records.isStreaming or not (hot := _hot_keys(records, on)).rows:

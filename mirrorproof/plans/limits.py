@@ -26,7 +26,7 @@ BROADCAST_BYTES = Limit("spark.mirrorproof.broadcastBytes", 64 * 1024 * 1024)
 # The most records of a lookup table (key ranges, families) that are inlined into a plan.
 INLINE_ROWS = Limit("spark.mirrorproof.inlineRows", 20_000)
 
-# Hot keys are cut into at most about this many pieces in all; on larger inputs the pieces grow.
+# A hot key is cut into at most about this many pieces; on larger inputs the pieces grow.
 MAX_PIECES = 10_000
 
 # Sampled records that stand for one piece. More give more even pieces.

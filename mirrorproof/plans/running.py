@@ -33,7 +33,8 @@ class Measure:
     def over(self, value: str, window: str, up_to: str) -> str:
         """SQL that aggregates ``value`` from the start of an ordered window."""
         end = "UNBOUNDED FOLLOWING" if self.whole_group else up_to
-        return f"{self.function}({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+        return f"{self.function}({value}) OVER ({window} {frame})"
 
     def corrected(self, local: str, carried: str) -> str:
         """SQL that combines the result within a piece with the one carried in from outside."""

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mirrorproof.model import MINUTE_MS
 from mirrorproof.operators import diffs
 from mirrorproof.operators.families import Families
+from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.queries import sql_parts as sql
 from mirrorproof.sources.exports import Exports
 
@@ -97,6 +99,37 @@ STALENESS_PERCENTILES_SQL = f"""
           FROM ({CELL_DIFF_SQL}) WHERE state = 'PEER_BEHIND' GROUP BY ALL)"""
 
 
+def value_damage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per family, how many peer values are truncated, padded or otherwise damaged."""
+    exports = Exports(spark, folder)
+    return diffs.value_damage(exports.source, exports.peer)
+
+
+VALUE_DAMAGE_SQL = f"""
+    SELECT family,
+        CASE WHEN starts_with(hex(s.value), hex(p.value)) THEN 'TRUNCATED'
+             WHEN starts_with(hex(p.value), hex(s.value)) THEN 'PADDED'
+             WHEN length(hex(s.value)) = length(hex(p.value)) THEN 'ALTERED'
+             ELSE 'REPLACED' END AS damage,
+        count(*) AS column_count, min(row_key) AS example_key
+    FROM {sql.newest("source_cells")} s
+    JOIN {sql.newest("peer_cells")} p USING (row_key, family, qualifier, ts)
+    WHERE s.value <> p.value GROUP BY ALL"""
+
+
+def stamp_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per server, the offsets of up to a minute by which the peer restamped intact values."""
+    exports = Exports(spark, folder)
+    return diffs.stamp_shifts(exports.source, exports.peer, KeyRanges(exports.ranges), MINUTE_MS)
+
+
+STAMP_SHIFTS_SQL = f"""
+    SELECT server, peer_ts - source_ts AS shift_ms, count(*) AS column_count,
+        count(DISTINCT row_key) AS row_count
+    FROM ({CELL_DIFF_SQL}) ASOF LEFT JOIN key_ranges ON row_key >= start_key
+    WHERE same_value AND abs(shift_ms) <= {MINUTE_MS} GROUP BY ALL"""
+
+
 def versions_behind(spark: SparkSession, folder: str) -> DataFrame:
     """How many writes each stale peer cell has missed, and since when."""
     exports = Exports(spark, folder)
@@ -122,7 +155,9 @@ TORN_WRITES_SQL = f"""
     SELECT row_key, ts, count(*) AS written_columns, count(*) FILTER (arrived) AS arrived_columns,
         count(*) FILTER (NOT reached) AS lacking_columns
     FROM (SELECT row_key, ts,
-              EXISTS (FROM peer_cells p WHERE {sql.same_column("s", "p")} AND p.ts = s.ts) AS arrived,
-              EXISTS (FROM peer_cells p WHERE {sql.same_column("s", "p")} AND p.ts >= s.ts) AS reached
+              EXISTS (FROM peer_cells p WHERE {sql.same_column("s", "p")} AND p.ts = s.ts)
+                  AS arrived,
+              EXISTS (FROM peer_cells p WHERE {sql.same_column("s", "p")} AND p.ts >= s.ts)
+                  AS reached
           FROM {sql.versions(sql.replicated("source_cells"))} s)
     GROUP BY ALL HAVING arrived_columns > 0 AND lacking_columns > 0"""

@@ -65,7 +65,8 @@ NARROW_DIVERGENCE_SQL = f"""
         FROM (SELECT row_key, unnest(range(length(row_key) + 1)) AS size FROM keys)),
     buckets AS (
         SELECT row_key,
-            coalesce(substr(row_key, 1, min(size) FILTER (crowd <= {BUCKET_ROWS})), row_key) AS prefix
+            coalesce(substr(row_key, 1, min(size) FILTER (crowd <= {BUCKET_ROWS})), row_key)
+                AS prefix
         FROM prefixes GROUP BY row_key)
     SELECT prefix, count(*) AS row_count,
         count(*) FILTER (verdict IS DISTINCT FROM 'GOOD') AS differing_rows

@@ -110,7 +110,7 @@ LOOKUP_PEER_SQL = f"""
 
 
 def align_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """The source and peer cells of each row, paired by position as the staleness test pairs them."""
+    """The source and peer cells of each row, paired by position as in the staleness test."""
     exports = Exports(spark, folder)
     return images.align_cells(exports.source, exports.peer)
 

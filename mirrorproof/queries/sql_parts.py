@@ -6,6 +6,7 @@ no method in common with the operators that they check.
 
 from collections.abc import Sequence
 
+from mirrorproof.model import COLUMN
 from mirrorproof.queries.migration import AUDIT_SCOPE, FIRST_WRITE_MS
 
 COUNTERS = """count(*) FILTER (verdict = 'GOOD') AS good_rows,
@@ -39,7 +40,7 @@ def rounded_down(stamp: str, step_ms: int) -> str:
 
 def same_column(left: str, right: str) -> str:
     """The condition that two aliased records are of the same column."""
-    return " AND ".join(f"{left}.{key} = {right}.{key}" for key in ("row_key", "family", "qualifier"))
+    return " AND ".join(f"{left}.{key} = {right}.{key}" for key in COLUMN)
 
 
 def in_ranges(records: str) -> str:
@@ -79,7 +80,8 @@ def verdicts(
     same_place = " AND ".join(f"s.{key} = p.{key}" for key in [*peer_by, "row_key", "pos"])
     return f"""(
         SELECT * EXCLUDE (stale),
-            CASE WHEN reason = 'NONE' THEN 'GOOD' WHEN stale THEN 'BAD' ELSE 'UPDATED' END AS verdict
+            CASE WHEN reason = 'NONE' THEN 'GOOD' WHEN stale THEN 'BAD' ELSE 'UPDATED' END
+                AS verdict
         FROM (
             SELECT {row}, max(s.ts) AS last_ts,
                 bool_or({same_column("s", "p")} AND s.ts > p.ts) AS stale,

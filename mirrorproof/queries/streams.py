@@ -34,7 +34,8 @@ def stream_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_ROW_COUNTS_SQL = f"""
-    SELECT day_ms, count(*) AS new_rows, (sum(count(*)) OVER (ORDER BY day_ms))::BIGINT AS total_rows
+    SELECT day_ms, count(*) AS new_rows,
+        (sum(count(*)) OVER (ORDER BY day_ms))::BIGINT AS total_rows
     FROM (SELECT {sql.rounded_down("min(ts)", DAY_MS)} AS day_ms FROM source_cells GROUP BY row_key)
     GROUP BY day_ms"""
 

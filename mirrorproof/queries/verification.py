@@ -36,9 +36,8 @@ VERIFY_SUMMARY_SQL = f"SELECT {sql.COUNTERS} FROM {sql.verdicts()}"
 
 def verify_scoped(spark: SparkSession, folder: str) -> DataFrame:
     """The counters of the source's audited week and families against the whole peer."""
-    exports = Exports(spark, folder)
-    out, families = run_folder(spark, "verify"), Families(exports.families)
-    return verify_table(spark, exports.replicas, MAIN_PEER, out, AUDIT_SCOPE, families)
+    replicas = Exports(spark, folder).replicas
+    return verify_table(spark, replicas, MAIN_PEER, run_folder(spark, "verify"), AUDIT_SCOPE)
 
 
 VERIFY_SCOPED_SQL = f"""
@@ -209,9 +208,10 @@ def verify_replicated_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VERIFY_REPLICATED_DATA_SQL = f"""
-    WITH kept AS (SELECT family, {EXPORT_MS} - ttl_ms AS oldest FROM column_families WHERE replicated),
-         source AS (FROM source_cells JOIN kept USING (family) WHERE oldest IS NULL OR ts >= oldest),
-         peer AS (FROM peer_cells JOIN kept USING (family) WHERE oldest IS NULL OR ts >= oldest)
+    WITH kept AS (SELECT family, {EXPORT_MS} - ttl_ms AS oldest
+                  FROM column_families WHERE replicated),
+         source AS (FROM source_cells JOIN kept USING (family) WHERE ts >= coalesce(oldest, ts)),
+         peer AS (FROM peer_cells JOIN kept USING (family) WHERE ts >= coalesce(oldest, ts))
     SELECT {sql.COUNTERS},
         (SELECT count(DISTINCT row_key) FROM source_cells) - count(*) AS skipped_rows
     FROM {sql.verdicts("source", "peer")}"""

@@ -143,7 +143,7 @@ class KeyedTable(SavedTable):
         writes = self._current(before)
         records = self._load(writes)
         if keys is not None:
-            records = keep_keys(records, keys)
+            records = keep_keys(_within_bounds(records, keys.frame), keys)
         return (self.merge(records) if merged and len(writes) > 1 else records).drop("_write")
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
@@ -167,3 +167,11 @@ class KeyedTable(SavedTable):
         values = F.struct(*(name for name in records.columns if name not in self.key))
         latest = records.groupBy(*self.key).agg(F.max_by(values, "_write").alias("latest"))
         return latest.select(*self.key, "latest.*")
+
+
+def _within_bounds(records: DataFrame, keys: DataFrame) -> DataFrame:
+    """Limit numeric keys to their span. Ids and hours grow with time, so this skips old files."""
+    for name in (name for name, kind in keys.dtypes if kind == "bigint"):
+        least, greatest = keys.agg(F.min(name), F.max(name)).first()
+        records = records.where(F.col(name).between(least, greatest))
+    return records

@@ -55,7 +55,7 @@ def replay_through(job: StreamJob, *tables: DataFrame, instalments: int = INSTAL
     inboxes = {f"{job.folder}/inbox-{n}": table for n, table in enumerate(tables)}
     for instalment in range(instalments):
         for inbox, table in inboxes.items():
-            part = table.where(f"pmod(xxhash64({', '.join(table.columns)}), {instalments}) = {instalment}")
+            part = table.where(f"pmod(xxhash64(*), {instalments}) = {instalment}")
             part.write.mode("append").parquet(inbox)
         streams = (job.spark.readStream.schema(t.schema).parquet(i) for i, t in inboxes.items())
         job.start(*streams).awaitTermination()

@@ -18,7 +18,7 @@ from mirrorproof.streaming.job import StreamJob
 
 
 class VerdictStream(StreamJob):
-    """Keeps the state of every column in ``<folder>/columns`` and verdicts in ``<folder>/report``."""
+    """Keeps each column's state in ``<folder>/columns`` and verdicts in ``<folder>/report``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

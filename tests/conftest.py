@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # No result may depend on the time zone, so the tests run in one far from UTC.
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

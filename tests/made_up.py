@@ -133,7 +133,8 @@ def random_edits(rng: random.Random, source: list[tuple], peer: list[tuple]) ->
         soon = [change[4] + lag for lag in (-3, 40, 60_000, 60_001, 3 * HOUR_MS)]
         late = [EXPORT_MS + n * 6 * HOUR_MS - rng.randrange(2) for n in range(10)]
         for arrived_ms in rng.sample(sorted({*soon, *late}), rng.choice([1, 1, 3])):
-            log.append((edit_id, *change, rng.choice(["north", "North", "south", None]), arrived_ms))
+            server = rng.choice(["north", "North", "south", None])
+            log.append((edit_id, *change, server, arrived_ms))
     return rng.sample(log + log[:20], len(log) + 20)
 
 
@@ -152,7 +153,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "column_families": COLUMN_FAMILIES,
         "verify_requests": [(n, *request) for n, request in enumerate(REQUESTS)],
         "row_reviews": [
-            (n, rng.choice(KEYS), at, rng.choice([True, False, None])) for n, at in enumerate(reviewed)
+            (n, rng.choice(KEYS), at, rng.choice([True, False, None]))
+            for n, at in enumerate(reviewed)
         ],
         "orders": [
             (n - 3, rng.choice([7, None]), rng.choice(["", "O", None]), price, DATES[n % 3], " low")

@@ -25,10 +25,9 @@ ARROW_TYPES = {
 
 def arrow_table(rows, schema: str) -> pa.Table:
     """Tuples as an Arrow table with a schema such as ``"a string, b bigint"``."""
-    fields = [field.split() for field in schema.split(",")]
-    return pa.table(
-        {name: pa.array([r[n] for r in rows], ARROW_TYPES[kind]) for n, (name, kind) in enumerate(fields)}
-    )
+    fields = [(name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
+    columns = [[row[n] for row in rows] for n in range(len(fields))]
+    return pa.table(columns, schema=pa.schema(fields))
 
 
 def frame(spark, rows, schema: str = CELL_SCHEMA):
@@ -58,7 +57,8 @@ def records(result) -> Counter:
 def assert_records(result, expected) -> None:
     """Assert that a DataFrame holds exactly these tuples, in any order."""
     found, expected = records(result), Counter(expected)
-    assert found == expected, f"extra: {[*(found - expected)][:5]}, absent: {[*(expected - found)][:5]}"
+    extra, absent = list(found - expected), list(expected - found)
+    assert not extra and not absent, f"extra: {extra[:5]}, absent: {absent[:5]}"
 
 
 def run_sql(folder, statement: str) -> tuple[list[str], list[tuple]]:

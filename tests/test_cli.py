@@ -36,9 +36,9 @@ def test_count(run, awkward, tables):
 
 def test_verify_a_scope_against_a_peer_chosen_by_id(run, awkward, tables):
     source, peer, out = tables
-    scope = f"--start={AUDIT_SCOPE.start_ms}", f"--end={AUDIT_SCOPE.end_ms}", "--families=money,info"
-    declared = f"--declared={awkward}/column_families.parquet"
-    counters = run("verify", source, "5", f"--known-peer=5={peer}", out, *scope, declared)
+    week = f"--start={AUDIT_SCOPE.start_ms}", f"--end={AUDIT_SCOPE.end_ms}"
+    families = "--families=money,info", f"--declared={awkward}/column_families.parquet"
+    counters = run("verify", source, "5", f"--known-peer=5={peer}", out, *week, *families)
     assert counters == expected(awkward, "verify_scoped")
 
 
@@ -71,7 +71,10 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 @pytest.mark.parametrize(
     "options, complaint",
-    [(["--known-peer=5=elsewhere"], "unknown peer"), (["--start=9", "--end=3"], "before the start")],
+    [
+        (["--known-peer=5=elsewhere"], "unknown peer"),
+        (["--start=9", "--end=3"], "before the start"),
+    ],
 )
 def test_refusals_end_with_status_2(spark, tables, capsys, options, complaint):
     assert main(["verify", *tables, *options]) == 2

@@ -31,14 +31,18 @@ def exact(folder: str, statement: str) -> list[tuple]:
 
 def numbered_cells(spark, start: int, end: int):
     return spark.range(start, end).selectExpr(
-        "format_string('%07d', id) AS row_key", "'a' AS family", "'' AS qualifier", "id AS ts", "X'' AS value"
+        "format_string('%07d', id) AS row_key",
+        "'a' AS family",
+        "'' AS qualifier",
+        "id AS ts",
+        "X'' AS value",
     )
 
 
 def test_row_counts(spark, folder):
     expected = {}
     for side in SIDES:
-        counts = f"SELECT family, count(DISTINCT row_key) FROM {side}_cells GROUP BY ROLLUP (family)"
+        counts = f"SELECT family, count(DISTINCT row_key) FROM {side}_cells GROUP BY ROLLUP (1)"
         for family, count in exact(folder, counts):
             expected[side, "table" if family is None else "family", family or ""] = count
     found = estimates.approx_row_counts(spark, folder).collect()
@@ -113,7 +117,8 @@ def test_key_splits_from_a_sample_and_from_fewer_keys_than_slices(spark):
 
 
 def test_lag_percentiles(spark, folder):
-    lags = dict(exact(folder, f"SELECT server, list_sort(list(lag_ms)) FROM {sql.SHIPMENTS} GROUP BY 1"))
+    every_lag = f"SELECT server, list_sort(list(lag_ms)) FROM {sql.SHIPMENTS} GROUP BY server"
+    lags = dict(exact(folder, every_lag))
     found = estimates.approx_lag_percentiles(spark, folder).collect()
     assert sorted(row.server for row in found) == sorted(lags)
     for server, count, *estimated in found:
@@ -127,12 +132,14 @@ def test_lag_percentiles(spark, folder):
 def test_range_checksums(spark, folder):
     found = locating.range_checksums(spark, folder)
     assert found.where("(source_digest = peer_digest) IS DISTINCT FROM in_sync").count() == 0
-    assert_matches_sql(found.drop("source_digest", "peer_digest"), folder, locating.RANGES_IN_SYNC_SQL)
+    conclusions = found.drop("source_digest", "peer_digest")
+    assert_matches_sql(conclusions, folder, locating.RANGES_IN_SYNC_SQL)
 
 
 def test_a_checksum_sees_swapped_values_and_moved_borders_but_not_history(spark):
     ranges = KeyRanges(frame(spark, [(n, key, None) for n, key in enumerate("abcd")], "key_ranges"))
     source = cells(spark, a="f:x@1=u f:y@1=v", b="f:gx@1=v", c="f:x@1=u f:x@2=v f:x@2=v")
     peer = cells(spark, a="f:x@1=v f:y@1=u", b="fg:x@1=v", c="f:x@2=v")
-    found = summaries.compare_checksums(*(summaries.range_checksums(t, ranges) for t in (source, peer)))
+    checksums = (summaries.range_checksums(table, ranges) for table in (source, peer))
+    found = summaries.compare_checksums(*checksums)
     assert_records(found.select("range_id", "in_sync"), enumerate([False, False, True, True]))

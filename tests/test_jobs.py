@@ -41,7 +41,8 @@ def peer(spark):
 
 @pytest.fixture
 def families(spark):
-    return Families(frame(spark, [("a", 1, None, True), ("local", 1, None, False)], "column_families"))
+    declared = [("a", 1, None, True), ("local", 1, None, False)]
+    return Families(frame(spark, declared, "column_families"))
 
 
 @pytest.fixture
@@ -58,7 +59,8 @@ def saved(spark, out):
 def replicas(tmp_path, source, peer):
     source.write.parquet(str(tmp_path / "source"))
     peer.write.parquet(str(tmp_path / "peer"))
-    return Replicas(TableAddress(str(tmp_path / "source")), {"5": TableAddress(str(tmp_path / "peer"))})
+    peers = {"5": TableAddress(str(tmp_path / "peer"))}
+    return Replicas(TableAddress(str(tmp_path / "source")), peers)
 
 
 def log(spark, *edits):
@@ -70,7 +72,8 @@ def log(spark, *edits):
 def test_a_verification_records_bad_and_missing_rows(spark, tmp_path, replicas, out, saved):
     inputs = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
     assert_records(verify_table(spark, replicas, "5", out), [(1, 1, 2)])
-    assert_records(saved("problems"), [("late", "BAD", "TIMESTAMP"), ("lost", "UPDATED", "MISSING_ROW")])
+    problems = [("late", "BAD", "TIMESTAMP"), ("lost", "UPDATED", "MISSING_ROW")]
+    assert_records(saved("problems"), problems)
     assert_records(verify_table(spark, replicas, "5", out, Scope.of(2)), [(0, 1, 0)])
     assert_records(saved("problems"), [("late", "BAD", "TIMESTAMP")])
     assert all(path.read_bytes() == content for path, content in inputs.items())
@@ -89,7 +92,7 @@ def test_a_second_report_replaces_the_first(spark, source, peer, out):
     folders = {path.split("/")[-2] for path in read_report(spark, out).inputFiles()}
     assert folders == {"verdict=GOOD", "verdict=BAD", "verdict=UPDATED"}
     assert_records(write_report(source, source, out), [("GOOD", "NONE", 4)])
-    assert_records(read_report(spark, out).select("row_key", "verdict"), [(k, "GOOD") for k in SOURCE])
+    assert_records(read_report(spark, out).drop("reason"), [(key, "GOOD") for key in SOURCE])
 
 
 def test_a_tracked_report_verifies_again_only_the_rows_in_the_log(spark, source, peer, out):
@@ -175,7 +178,8 @@ def test_an_ordinary_table_becomes_cells(spark, out, saved, kind, moment):
     rows = [(1, moment, "", None), (2, None, "undated", 5)]
     table = spark.createDataFrame(rows, f"id int, at {kind}, note string, size int")
     mapping = CellMapping("id", "at", {("a", "note"): "note", ("a", "size"): "size"})
-    assert_records(as_cells(convert_table(table, mapping, out)), [("1", "a", "note", 86_400_000, b"")])
+    converted = as_cells(convert_table(table, mapping, out))
+    assert_records(converted, [("1", "a", "note", 86_400_000, b"")])
     assert_records(saved("quarantine"), rows[1:])
 
 

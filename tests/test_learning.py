@@ -30,7 +30,8 @@ LABELLED_ROWS = f"""
 
 def test_triage_ranks_held_out_rows_well(spark, samples):
     folder = str(samples / "sf0.01")
-    scored, labelled = learning.learn_repair_triage(spark, folder), run_sql(folder, LABELLED_ROWS)[1]
+    scored = learning.learn_repair_triage(spark, folder)
+    _, labelled = run_sql(folder, LABELLED_ROWS)
     assert_records(scored.drop("score"), [row[:2] for row in labelled])
     scores = dict(scored.drop("split").collect())
     assert 0 <= min(scores.values()) and max(scores.values()) <= 1
@@ -45,7 +46,8 @@ def test_reviews_of_held_out_rows_move_no_score(spark, awkward):
     exports = Exports(spark, awkward)
     reviews, ranges = exports.read("row_reviews"), KeyRanges(exports.ranges)
     held_out = [key for key, split, _ in run_sql(awkward, LABELLED_ROWS)[1] if split == "test"]
-    flipped = reviews.withColumn("needs_repair", reviews.needs_repair != reviews.row_key.isin(held_out))
+    opposite = reviews.needs_repair != reviews.row_key.isin(held_out)
+    flipped = reviews.withColumn("needs_repair", opposite)
     before, after = (
         records(score_rows(exports.source, exports.peer, ranges, table, TEST_REVIEWS_FROM))
         for table in (reviews, flipped.repartition(3))
@@ -57,8 +59,10 @@ def test_reviews_of_held_out_rows_move_no_score(spark, awkward):
 @pytest.mark.parametrize("verdicts, score", [([], 1 / 2), ([True, None], 2 / 3)])
 def test_triage_falls_back_to_a_prior_without_both_labels(spark, verdicts, score):
     reviews = [(n, "k", datetime(2025, 4, 1), verdict) for n, verdict in enumerate(verdicts)]
-    ranges, reviews = KeyRanges(frame(spark, [], "key_ranges")), frame(spark, reviews, "row_reviews")
-    scored = score_rows(cells(spark, k="a:x@1=v"), frame(spark, []), ranges, reviews, TEST_REVIEWS_FROM)
+    source, peer = cells(spark, k="a:x@1=v"), frame(spark, [])
+    ranges = KeyRanges(frame(spark, [], "key_ranges"))
+    reviews = frame(spark, reviews, "row_reviews")
+    scored = score_rows(source, peer, ranges, reviews, TEST_REVIEWS_FROM)
     assert_records(scored.drop("split"), [("k", score)])
 
 
@@ -83,7 +87,8 @@ def test_the_lag_model_ignores_stalls_and_copes_with_a_new_server(spark):
     ]
     model = LagModel.fit(frame(spark, history, SHIPMENT))
     asked = [(server, DAY_MS + hour * HOUR_MS) for server, hour in [*usual, ("new", 5)]]
-    found = {row[:2]: row[2] for row in model.predict(frame(spark, asked, "server string, ts bigint")).collect()}
+    predictions = model.predict(frame(spark, asked, "server string, ts bigint")).collect()
+    found = {(row.server, row.ts): row.predicted_ms for row in predictions}
     assert [found[key] for key in asked[:4]] == pytest.approx(list(usual.values()), rel=0.1)
     assert 10 < found[asked[4]] < 4000
 
@@ -108,7 +113,8 @@ def test_planted_faults_come_out_as_the_leading_patterns(spark):
             row = rng.sample(row, 4)
         peer += row
     ranges = KeyRanges(frame(spark, [(n, str(n), f"node{n // 2}") for n in range(8)], "key_ranges"))
-    found = sorted(mismatch_patterns(frame(spark, source), frame(spark, peer), ranges, 0.03).collect())
+    patterns = mismatch_patterns(frame(spark, source), frame(spark, peer), ranges, min_share=0.03)
+    found = sorted(patterns.collect())
     assert [pattern[:6] for pattern in found] == [
         (1, "VALUE", "c", None, None, None),
         (2, "MISSING_ROW", None, "node1", None, 4 * DAY_MS),

@@ -66,10 +66,22 @@ def test_running_spreads_a_hot_group_even_when_its_sample_is_thinned(
 
 
 @pytest.mark.parametrize("how", JOIN_TYPES)
-def test_joining_facts_equals_a_plain_join(spark, any_limits, how):
-    table = spark.range(900).selectExpr("nullif(if(id % 3 = 0, 0, id % 40), 7) AS key", "id")
-    facts = spark.range(0, 60, 2).selectExpr("id AS key", "-id AS fact")
-    assert records(join_facts(table, facts, ["key"], how)) == records(table.join(facts, "key", how))
+@pytest.mark.parametrize("limit", [10**6, 1000, 0], ids=["broadcast", "filtered", "shuffled"])
+def test_joining_facts_equals_a_plain_join(spark, tight_limits, limit, how):
+    table = spark.range(3000).selectExpr("nullif(if(id % 3 = 0, 0, id % 1000), 7) AS key", "id")
+    facts = spark.range(0, 1200, 4).selectExpr("id AS key", "-id AS fact")
+    with settings(spark, {BROADCAST_BYTES.setting: limit}):
+        joined = join_facts(table, facts, ["key"], how)
+    assert records(joined) == records(table.join(facts, "key", how))
+
+
+@pytest.mark.parametrize("key, filtered", [("id", True), ("int(id)", False)])
+def test_a_bloom_filter_stands_in_for_facts_of_the_same_key_type(spark, capsys, key, filtered):
+    facts = spark.range(300).selectExpr(f"{key} AS id")
+    with settings(spark, {BROADCAST_BYTES.setting: 1000}):
+        joined = join_facts(spark.range(3000), facts, ["id"])
+    assert ("bloom_block" in plan_of(joined, capsys)) == filtered
+    assert joined.count() == 300
 
 
 def test_a_shuffled_join_spreads_identical_records_of_a_hot_key(spark, tight_limits, uncoalesced):
@@ -84,7 +96,7 @@ def test_facts_are_broadcast_by_their_bytes_and_not_by_their_number(spark, capsy
         for length, broadcast in ((10, True), (1000, False)):
             facts = table.selectExpr("key", f"struct(repeat('x', {length}) AS text) AS fact")
             plan = plan_of(join_facts(table, facts, ["key"]), capsys)
-            assert ("BroadcastHashJoin" in plan) == broadcast
+            assert ("SortMergeJoin" not in plan) == broadcast
 
 
 def test_a_join_that_would_repeat_salted_facts_is_refused(spark):
@@ -97,11 +109,12 @@ def test_components_of_a_long_chain_two_hubs_and_loners(spark):
     pairs += [(f"batch{n}", 1000) for n in range(200)] * 2
     pairs += [(f"star{end}", 2000 + n) for n in range(200) for end in ("", n)]
     pairs += [("alone", 5000), ("alone", 5001), ("single", 6000)]
-    groups = {}
-    for item, label in connected_items(frame(spark, pairs, "k string, t bigint"), "k", "t").collect():
-        groups.setdefault(label, []).append(item.rstrip("0123456789"))
-    found = sorted(sorted(Counter(members).items()) for members in groups.values())
-    assert found == [[("alone", 1)], [("batch", 200)], [("chain", 400)], [("single", 1)], [("star", 201)]]
+    labels = connected_items(frame(spark, pairs, "k string, t bigint"), "k", "t")
+    groups = labels.groupBy("component").agg(
+        F.expr("array_join(collect_set(rtrim('0123456789', k)), '+')"), F.count("*")
+    )
+    sizes = {"chain": 400, "batch": 200, "star": 201, "alone": 1, "single": 1}
+    assert_records(groups.drop("component"), sizes.items())
 
 
 def test_a_table_over_the_limit_is_not_inlined(spark):
@@ -113,7 +126,8 @@ def test_a_table_over_the_limit_is_not_inlined(spark):
 def test_ranges_hold_for_keys_that_are_not_valid_text(spark, key_type):
     starts = [(1, b"\x10", "a"), (2, b"\x80", None), (3, b"\xfe\x00", "c")]
     ranges = frame(spark, starts, "range_id bigint, start_key binary, server string")
-    keys = frame(spark, enumerate([b"", b"\x10", b"\x7f", b"\xfe", b"\xff"]), "n int, row_key binary")
+    probes = [b"", b"\x10", b"\x7f", b"\xfe", b"\xff"]
+    keys = frame(spark, enumerate(probes), "n int, row_key binary")
     located = KeyRanges(ranges.withColumn("start_key", F.col("start_key").cast(key_type))).assign(
         keys.withColumn("row_key", F.col("row_key").cast(key_type))
     )

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mirrorproof import Families, SavedTable, Scope
+from mirrorproof import Families, Scope
 from mirrorproof.operators.scans import with_hex_values
 from mirrorproof.queries import streams
 from mirrorproof.queries.migration import EXPORT_MS, FIRST_WRITE_MS, LOG_START_MS, SLOW_DELIVERY_MS

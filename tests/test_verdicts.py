@@ -127,9 +127,11 @@ def test_a_moment_before_every_write_still_gets_its_counters(spark):
 
 def test_more_requests_than_fit_one_pass(spark, copies):
     starts = [stamp for stamp in STAMPS if stamp][: RUNS_PER_PASS + 2]
-    requests = frame(spark, [(n, "p", s, None, None) for n, s in enumerate(starts)], "verify_requests")
+    asked = [(n, "p", start, None, None) for n, start in enumerate(starts)]
+    requests = frame(spark, asked, "verify_requests")
     families = Families(frame(spark, COLUMN_FAMILIES, "column_families"))
-    answers = verify_requests(requests, frame(spark, copies[0]), {"p": frame(spark, copies[1])}, families)
+    source, peer = (frame(spark, table) for table in copies)
+    answers = verify_requests(requests, source, {"p": peer}, families)
     scoped = ([cell for cell in copies[0] if cell[3] >= start] for start in starts)
     expected = [(n, "OK", *brute_force.counters(part, copies[1])) for n, part in enumerate(scoped)]
     assert_records(answers, expected)
