@@ -7,7 +7,9 @@ its end, also if it found bad rows, and 2 if its options or tables were refused.
 import argparse
 import sys
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorproof.jobs.live import verify_live
@@ -35,12 +37,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = session_builder(f"mirrorproof {options.command}").getOrCreate()
     try:
         result = options.run(spark, options)
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 2
     lines = result.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
-    for line in lines.toLocalIterator():
-        print(line[0])
+    with suppress(BrokenPipeError):
+        for line in lines.toLocalIterator():
+            print(line[0])
     return 0
 
 

@@ -19,7 +19,7 @@ def verify_table(
     scope: Scope = EVERYTHING,
     families: Families | None = None,
 ) -> DataFrame:
-    """Verify the source against one peer and return the three counters.
+    """Verify the source against one peer; save the counters in ``<folder>/totals`` and return them.
 
     The key, verdict and reason of every bad or missing row are saved in ``<folder>/problems``.
     Such rows are a finding, not a failure. An unknown or unreadable peer is one, and so is a
@@ -34,8 +34,9 @@ def verify_table(
     rows = explain_rows(source, peer, scope).observe(counters, *verdict_counters())
     problems = rows.where("verdict = 'BAD' OR NOT on_peer").drop("on_peer")
     SavedTable(spark, f"{folder}/problems").replace(problems)
-    totals = {name: f"{count}L" for name, count in counters.get.items()}
-    return spark.range(1, numPartitions=1).select(*named(**totals))
+    counts = {name: f"{count}L" for name, count in counters.get.items()}
+    totals = spark.range(1, numPartitions=1).select(*named(**counts))
+    return SavedTable(spark, f"{folder}/totals").replace(totals)
 
 
 def spot_check(source: DataFrame, peer: DataFrame, folder: str, every: int) -> DataFrame:

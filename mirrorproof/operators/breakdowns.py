@@ -13,9 +13,15 @@ from mirrorproof.model import COLUMN, COLUMN_NAME, ROW
 from mirrorproof.operators.images import fingerprinted_rows
 from mirrorproof.operators.scans import NEWEST
 from mirrorproof.operators.scope import Scope
-from mirrorproof.operators.sides import pair_columns, presence, side_by_side, stack_sides
-from mirrorproof.operators.verdicts import count_verdicts, row_findings, with_findings
-from mirrorproof.plans.joins import keep_keys
+from mirrorproof.operators.sides import presence, side_by_side, stack_sides
+from mirrorproof.operators.verdicts import (
+    count_verdicts,
+    differing_columns,
+    find_differences,
+    judge,
+    row_findings,
+)
+from mirrorproof.plans.joins import keep_keys, salted_join
 from mirrorproof.plans.running import running, sum_so_far
 from mirrorproof.plans.staging import stage
 
@@ -27,7 +33,7 @@ def verify_both_directions(source: DataFrame, peer: DataFrame) -> DataFrame:
     """
     return (
         presence(source, peer)
-        .join(row_findings(pair_columns(source, peer)), "row_key")
+        .join(row_findings(find_differences(source, peer)), "row_key")
         .selectExpr(
             "row_key",
             "if(on_source, verdict, 'NONE') AS forward_verdict",
@@ -39,7 +45,7 @@ def verify_both_directions(source: DataFrame, peer: DataFrame) -> DataFrame:
 def verify_by_family(source: DataFrame, peer: DataFrame) -> DataFrame:
     """The counters of each source family, with both copies limited to that family."""
     part = ["row_key", "family"]
-    verdicts = with_findings(source.select(*part).distinct(), pair_columns(source, peer), part)
+    verdicts = judge(source.select(*part).distinct(), find_differences(source, peer), part)
     return count_verdicts(verdicts, by=["family"])
 
 
@@ -114,7 +120,7 @@ def verify_windows(source: DataFrame, peer: DataFrame, window_ms: int) -> DataFr
                   AND count(*) = max(cell_count) THEN 'GOOD'
              ELSE 'UPDATED' END"""
     verdicts = (
-        wanted.join(held, list(COLUMN), "left")
+        salted_join(wanted, held, COLUMN, "left", drawn_from=source)
         .groupBy("start_ms", *ROW)
         .agg(*named(verdict=verdict))
     )
@@ -171,7 +177,7 @@ def verify_scopes(
 def _unequal_by(paired: DataFrame, comparison: str) -> DataFrame:
     """Per row, ``unequal`` maps each of a few comparisons in which it differs to its verdict."""
     return (
-        row_findings(paired, [comparison, *ROW])
+        row_findings(differing_columns(paired), [comparison, *ROW])
         .groupBy(*ROW)
         .agg(*named(unequal=f"map_from_entries(collect_list(struct({comparison}, verdict)))"))
     )

@@ -170,7 +170,7 @@ def torn_writes(source: DataFrame, peer: DataFrame, families: Families) -> DataF
     versions = presence(source, peer, VERSION).where("on_source")
     lagging = lagging_columns(source, peer).selectExpr("*", "true AS lags")
     return (
-        join_facts(versions, lagging, COLUMN, "left")
+        join_facts(versions, lagging, COLUMN, "left", drawn_from=source)
         .groupBy("row_key", "ts")
         .agg(
             *named(

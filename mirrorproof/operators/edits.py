@@ -40,11 +40,12 @@ def rejected_edits(edits: DataFrame) -> DataFrame:
 
 def replay(cells: DataFrame, edits: DataFrame) -> DataFrame:
     """Every version that is left after the log, once."""
-    records = cells.select(*CELL).union(edits.where(IS_PUT).select(*CELL))
+    left = written = cells.select(*CELL).union(edits.where(IS_PUT).select(*CELL))
     for condition, key in ((IS_FAMILY_DELETE, ROW_FAMILY), (IS_COLUMN_DELETE, COLUMN)):
-        marked = join_facts(records, _deleted_up_to(edits.where(condition), key), key, "left")
-        records = marked.where("deleted_ts IS NULL OR deleted_ts < ts").select(*CELL)
-    return distinct_versions(records)
+        deletes = _deleted_up_to(edits.where(condition), key)
+        marked = join_facts(left, deletes, key, "left", drawn_from=written)
+        left = marked.where("deleted_ts IS NULL OR deleted_ts < ts").select(*CELL)
+    return distinct_versions(left)
 
 
 def column_histories(versions: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ SPLIT_SAMPLE_KEYS = 400_000
 
 
 def estimate_row_count(cells: DataFrame) -> int:
-    """About how many rows a table has. Only sketches are shuffled."""
-    return cells.agg(*named(rows=f"hll_sketch_estimate({KEY_SKETCH})")).first().rows
+    """Roughly how many rows a table has, for sizing. The same keys always give the same number."""
+    return cells.agg(F.approx_count_distinct("row_key")).first()[0]
 
 
 def estimate_row_counts(copies: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from mirrorproof.functions.columns import named
 from mirrorproof.model import COLUMN, ROW
 from mirrorproof.operators.scans import newest_cells
-from mirrorproof.operators.sides import pair_columns, presence, row_agreement, stack_sides
-from mirrorproof.operators.verdicts import explain_rows, row_findings
+from mirrorproof.operators.sides import presence, row_agreement, stack_sides
+from mirrorproof.operators.verdicts import explain_rows, find_differences, row_findings
 from mirrorproof.plans.joins import join_facts, keep_keys
 
 
@@ -17,7 +17,7 @@ def good_rows(source: DataFrame, peer: DataFrame) -> DataFrame:
 
 def bad_rows(source: DataFrame, peer: DataFrame) -> DataFrame:
     """Each BAD row with its first stale cell: ``pos``, the column, and both stamps."""
-    evidence = row_findings(pair_columns(source, peer)).where("verdict = 'BAD'")
+    evidence = row_findings(find_differences(source, peer)).where("verdict = 'BAD'")
     columns = join_facts(source.select(*COLUMN), evidence.select(*ROW, "first_stale"), ROW)
     return (
         columns.where("(family, qualifier) <= (first_stale.family, first_stale.qualifier)")
@@ -48,7 +48,7 @@ def updated_row_images(source: DataFrame, peer: DataFrame) -> DataFrame:
 def hidden_stale_rows(source: DataFrame, peer: DataFrame) -> DataFrame:
     """The rows that lag but count as UPDATED, because an added or lost column shifts positions."""
     return (
-        row_findings(pair_columns(source, peer))
+        row_findings(find_differences(source, peer))
         .where("verdict = 'UPDATED' AND lagging_columns > 0")
         .select(*ROW, "lagging_columns", "max_lag_ms")
     )

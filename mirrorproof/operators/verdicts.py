@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
-from mirrorproof.model import COLUMN, COLUMN_NAME, COUNTERS, ROW, VERDICTS
+from mirrorproof.model import COLUMN_NAME, COUNTERS, ROW, VERDICTS
 from mirrorproof.operators.scope import EVERYTHING, Scope
 from mirrorproof.operators.sides import pair_columns, presence
 from mirrorproof.plans.joins import keep_keys
 from mirrorproof.plans.running import running, sum_so_far
 from mirrorproof.plans.staging import stage
 
+STAMPS = ("source.ts AS source_ts", "peer.ts AS peer_ts")
+
 # Up to the first differing column the images are the same, so that column is also at the first
 # differing position.
 REASON = """
@@ -33,8 +35,22 @@ REASON = """
          ELSE 'COLUMN' END"""
 
 
-def row_findings(paired: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
-    """Sum up the differences of each unequal row, given columns as ``pair_columns`` makes them.
+def differing_columns(paired: DataFrame) -> DataFrame:
+    """The paired columns whose cells differ, with ``source_ts`` and ``peer_ts`` for the cells."""
+    return paired.where("NOT source <=> peer").selectExpr("* EXCEPT (source, peer)", *STAMPS)
+
+
+def find_differences(source: DataFrame, peer: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """The differing columns of the source's cells in ``scope`` and the peer's whole rows."""
+    source = scope.apply(source)
+    if scope.limits_time:
+        # A time range holds a small share of the rows, and the peer's other rows play no part.
+        peer = keep_keys(peer, source.select(*ROW).distinct())
+    return differing_columns(pair_columns(source, peer))
+
+
+def row_findings(differences: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
+    """Sum up the differing columns of each unequal row.
 
     ``row`` names the columns that identify one comparison; add one to compare a row in parts.
 
@@ -47,9 +63,6 @@ def row_findings(paired: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
     max_lag_ms        the widest gap among those
     """
     order = [name for name in COLUMN_NAME if name not in row]
-    differences = paired.where("NOT source <=> peer").selectExpr(
-        *dict.fromkeys([*row, *COLUMN]), "source.ts AS source_ts", "peer.ts AS peer_ts"
-    )
     shift = sum_so_far("int(peer_ts IS NULL) - int(source_ts IS NULL)")
     evidence = "min(struct(family, qualifier, source_ts, peer_ts))"
     stale, ahead = "shift = 0 AND source_ts > peer_ts", "shift = 0 AND source_ts < peer_ts"
@@ -70,9 +83,9 @@ def row_findings(paired: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
     )
 
 
-def with_findings(rows: DataFrame, paired: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
-    """Add the findings to the distinct ``rows`` that are to be judged; none means GOOD."""
-    found = rows.join(row_findings(paired, row), list(row), "left")
+def judge(rows: DataFrame, differences: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
+    """Add their findings to some distinct ``rows``. A row without differences is GOOD."""
+    found = rows.join(row_findings(differences, row), list(row), "left")
     return found.withColumn("verdict", F.expr("coalesce(verdict, 'GOOD')"))
 
 
@@ -83,7 +96,7 @@ def classify_rows(source: DataFrame, peer: DataFrame, scope: Scope = EVERYTHING)
     newest cells lie outside it; apply the scope to both inputs to compare like with like.
     """
     rows = scope.apply(source).groupBy(*ROW).agg(*named(last_ts="max(ts)"))
-    judged = with_findings(rows, _pair_in_scope(source, peer, scope))
+    judged = judge(rows, find_differences(source, peer, scope))
     return judged.select("row_key", "verdict", "last_ts")
 
 
@@ -94,7 +107,7 @@ def explain_rows(source: DataFrame, peer: DataFrame, scope: Scope = EVERYTHING)
     position: COLUMN, TIMESTAMP or VALUE.
     """
     rows = presence(scope.apply(source), peer).where("on_source")
-    judged = with_findings(rows, _pair_in_scope(source, peer, scope))
+    judged = judge(rows, find_differences(source, peer, scope))
     return judged.selectExpr("row_key", "verdict", f"{REASON} AS reason", "on_peer")
 
 
@@ -106,11 +119,3 @@ def verdict_counters() -> list[Column]:
 def count_verdicts(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The three counters, in one record or per value of ``by``."""
     return verdicts.groupBy(*by).agg(*verdict_counters())
-
-
-def _pair_in_scope(source: DataFrame, peer: DataFrame, scope: Scope) -> DataFrame:
-    source = scope.apply(source)
-    if scope.limits_time:
-        # A time range holds a small share of the rows, and the peer's other rows play no part.
-        peer = keep_keys(peer, source.select(*ROW).distinct())
-    return pair_columns(source, peer)

@@ -17,7 +17,11 @@ FACTS_PER_BLOCK = 32
 
 
 def join_facts(
-    records: DataFrame, facts: DataFrame | Staged, on: Sequence[str], how: str = "inner"
+    records: DataFrame,
+    facts: DataFrame | Staged,
+    on: Sequence[str],
+    how: str = "inner",
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``records``, whose keys may be hot, with ``facts``, which holds each key once.
 
@@ -27,10 +31,9 @@ def join_facts(
     2. A Bloom filter of their keys is broadcast, and only the records that pass it are shuffled.
     3. All records are shuffled. A left join, which keeps them all, goes straight to this.
 
-    A shuffle spreads each hot key over several tasks.
+    A shuffle spreads each hot key over several tasks; see ``salted_join``.
     """
-    if how not in JOIN_TYPES:
-        raise ValueError(f"join type must be one of {JOIN_TYPES}, not {how!r}")
+    _check_join_type(how)
     if isinstance(facts, DataFrame):
         facts = stage(facts)
     on, limit = list(on), BROADCAST_BYTES.of(records)
@@ -39,9 +42,16 @@ def join_facts(
 
     bloom = BloomLayout(on, facts.rows // FACTS_PER_BLOCK + 1)
     hashed_alike = records.select(on).dtypes == facts.frame.select(on).dtypes
-    if how != "left" and hashed_alike and bloom.blocks * BLOCK_BYTES <= limit:
-        return _filtered_join(records, facts.frame, bloom, how)
-    return _salted_join(records, facts.frame, on, how)
+    if how == "left" or not hashed_alike or bloom.blocks * BLOCK_BYTES > limit:
+        return salted_join(records, facts.frame, on, how, drawn_from)
+
+    blocks = F.broadcast(bloom.fill(facts.frame))
+    probed = records.select("*", bloom.block()).join(blocks, "bloom_block", "left")
+    candidates = probed.where(bloom.passes()).select(*records.columns)
+    joined = salted_join(candidates, facts.frame, on, how, drawn_from)
+    if how == "left_anti":
+        return joined.unionByName(probed.where(~bloom.passes()).select(*records.columns))
+    return joined
 
 
 def keep_keys(records: DataFrame, keys: DataFrame | Staged) -> DataFrame:
@@ -50,19 +60,22 @@ def keep_keys(records: DataFrame, keys: DataFrame | Staged) -> DataFrame:
     return join_facts(records, keys, columns, "left_semi").select(*records.columns)
 
 
-def _filtered_join(records: DataFrame, facts: DataFrame, bloom: BloomLayout, how: str) -> DataFrame:
-    blocks = F.broadcast(bloom.fill(facts))
-    probed = records.select("*", bloom.block()).join(blocks, "bloom_block", "left")
-    candidates = probed.where(bloom.passes()).select(*records.columns)
-    joined = _salted_join(candidates, facts, list(bloom.keys), how)
-    if how == "left_anti":
-        return joined.unionByName(probed.where(~bloom.passes()).select(*records.columns))
-    return joined
-
+def salted_join(
+    records: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    how: str,
+    drawn_from: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle both sides, giving each hot key several tasks with a copy of its fact in each.
 
-def _salted_join(records: DataFrame, facts: DataFrame, on: list[str], how: str) -> DataFrame:
+    Hot keys are found in a sample of the records. If those are costly to compute, name the table
+    they are ``drawn_from``, and that is sampled instead.
+    """
+    _check_join_type(how)
+    on, sampled = list(on), records if drawn_from is None else drawn_from
     # A stream cannot be sampled ahead; the size of its batches bounds its tasks instead.
-    if records.isStreaming or not (hot := _hot_keys(records, on)).rows:
+    if sampled.isStreaming or not (hot := _hot_keys(sampled, on)).rows:
         return records.join(facts.hint("merge"), on, how)
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
@@ -75,6 +88,12 @@ def _salted_join(records: DataFrame, facts: DataFrame, on: list[str], how: str)
     return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _check_join_type(how: str) -> None:
+    """Refuse a join that keeps unmatched facts, as it would return their salted copies too."""
+    if how not in JOIN_TYPES:
+        raise ValueError(f"join type must be one of {JOIN_TYPES}, not {how!r}")
+
+
 def _hot_keys(records: DataFrame, on: list[str]) -> Staged:
     """The hottest keys, at most ``MAX_PIECES``, with the number of tasks each should get.
 

@@ -8,10 +8,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # They also repeat more plans than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The delivery check's state grows with the versions in its scope, so it stays off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -65,7 +65,8 @@ class TableAddress:
                 return reader.table(self.location)
             return reader.format(self.format).load(self.location)
         except Exception as error:
-            raise TableError(f"cannot read {self.location} as {self.format}") from error
+            cause = str(error).partition("\n\tat ")[0]
+            raise TableError(f"cannot read {self.location} as {self.format}: {cause}") from error
 
     def read_cells(self, spark: SparkSession) -> DataFrame:
         """The table, checked against the cell schema."""

@@ -20,13 +20,16 @@ from mirrorproof.plans.staging import Staged
 WRITE_NAME = re.compile(r"v(?P<first>\d+)-(?P<last>\d+)-[0-9a-f]+")
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# The column in which a keyed table notes the write that each record came with.
+WRITE_NUMBER = "_write"
+
 # Upserts are folded together in runs of this length, those runs likewise, and so on.
 FOLD_EVERY = 8
 
 
 @dataclass(frozen=True, order=True)
 class Write:
-    """A complete subfolder holding the outcome of the writes numbered ``first`` to ``last``."""
+    """A subfolder holding the outcome of the writes numbered ``first`` to ``last``."""
 
     last: int
     first: int
@@ -79,25 +82,20 @@ class SavedTable:
 
     def _current(self, before: int | None = None) -> list[Write]:
         """The latest complete writes that together cover every number once, newest first."""
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        root = hadoop_path(self.folder)
+        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        entries = files.listStatus(root) if files.exists(root) else ()
+        names = filter(None, (WRITE_NAME.fullmatch(e.getPath().getName()) for e in entries))
+        writes = (Write(int(n["last"]), int(n["first"]), f"{self.folder}/{n[0]}") for n in names)
         chain = []
-        for write in sorted(self._complete_writes(), reverse=True):
-            if before is None or write.last < before:
+        for write in sorted(writes, reverse=True):
+            wanted = before is None or write.last < before
+            if wanted and files.exists(hadoop_path(write.path, "_SUCCESS")):
                 chain.append(write)
                 before = write.first
         return chain
 
-    def _complete_writes(self) -> list[Write]:
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self.folder)
-        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        writes = []
-        for entry in files.listStatus(root) if files.exists(root) else ():
-            name = WRITE_NAME.fullmatch(entry.getPath().getName())
-            if name and files.exists(hadoop_path(entry.getPath(), "_SUCCESS")):
-                path = f"{self.folder}/{name[0]}"
-                writes.append(Write(int(name["last"]), int(name["first"]), path))
-        return writes
-
     def _write(
         self, frame: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()
     ) -> Write:
@@ -144,7 +142,7 @@ class KeyedTable(SavedTable):
         records = self._load(writes)
         if keys is not None:
             records = keep_keys(_within_bounds(records, keys.frame), keys)
-        return (self.merge(records) if merged and len(writes) > 1 else records).drop("_write")
+        return (self.merge(records) if merged and len(writes) > 1 else records).drop(WRITE_NUMBER)
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Merge in ``changes``, which holds each key at most once."""
@@ -154,18 +152,19 @@ class KeyedTable(SavedTable):
             span *= FOLD_EVERY
         folded = [write for write in self._current(number) if write.last > number - span]
         if folded:
-            latest = changes.withColumn("_write", F.lit(number))
+            latest = changes.withColumn(WRITE_NUMBER, F.lit(number))
             changes = self.merge(self._load(folded).unionByName(latest))
         self._write(changes, min((write.first for write in folded), default=number), number)
 
     def _write(
         self, frame: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()
     ) -> Write:
-        return super()._write(frame.withColumn("_write", F.lit(last)), first, last, partition_by)
+        numbered = frame.withColumn(WRITE_NUMBER, F.lit(last))
+        return super()._write(numbered, first, last, partition_by)
 
     def _last_written(self, records: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in records.columns if name not in self.key))
-        latest = records.groupBy(*self.key).agg(F.max_by(values, "_write").alias("latest"))
+        latest = records.groupBy(*self.key).agg(F.max_by(values, WRITE_NUMBER).alias("latest"))
         return latest.select(*self.key, "latest.*")
 
 

@@ -1,18 +1,29 @@
 """What all streaming jobs share: saved progress, repeatable batches, and replay of an export."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 INSTALMENTS = 3
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys costs one more lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream whose progress and result tables lie together in ``folder``.
 
-    There is no watermark: a replica can be days behind and no record may be dropped. State that
-    grows with the table is therefore kept in saved tables, not on the executors.
+    There is no watermark: a replica can be days behind and no record may be dropped. State
+    therefore grows with the table, and is kept on disk: in saved tables or in RocksDB.
 
     Spark repeats a batch that was cut short. A batch reads the tables only as they were before
     it and writes under its own number, so the repeat loses and doubles nothing.
@@ -36,14 +47,15 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start, or carry on from saved progress. By default, stop once the input is drained."""
-        return (
+        writer = (
             self.combine(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        with _state_defaults(self.spark):
+            return writer.start()
 
 
 def replay_through(job: StreamJob, *tables: DataFrame, instalments: int = INSTALMENTS) -> DataFrame:
@@ -60,3 +72,21 @@ def replay_through(job: StreamJob, *tables: DataFrame, instalments: int = INSTAL
         streams = (job.spark.readStream.schema(t.schema).parquet(i) for i, t in inboxes.items())
         job.start(*streams).awaitTermination()
     return job.result()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a stream fixes at its first start, for as far as the session leaves them open.
+
+    Spark's own defaults would hold the state on the heap, in 200 parts on a cluster of any size.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

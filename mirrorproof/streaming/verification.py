@@ -1,4 +1,4 @@
-"""Streams that keep verdicts current by verifying again the rows that each batch touches."""
+"""Streams that keep verdicts current by judging again the rows that each batch touches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,52 +11,59 @@ from mirrorproof.operators.edits import (
     merge_states,
     visible_columns,
 )
-from mirrorproof.operators.verdicts import count_verdicts, with_findings
-from mirrorproof.plans.staging import Staged, stage
-from mirrorproof.sources.saved import KeyedTable, SavedTable
+from mirrorproof.operators.sides import pair_columns
+from mirrorproof.operators.verdicts import STAMPS, count_verdicts, differing_columns, judge
+from mirrorproof.plans.staging import stage
+from mirrorproof.sources.saved import WRITE_NUMBER, KeyedTable, SavedTable
 from mirrorproof.streaming.job import StreamJob
 
+DIFFERENCE = (*COLUMN, "source_ts", "peer_ts")
 
-class VerdictStream(StreamJob):
-    """Keeps each column's state in ``<folder>/columns`` and verdicts in ``<folder>/report``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.columns = KeyedTable(spark, f"{folder}/columns", COLUMN, merge=merge_states)
-        self.report = KeyedTable(spark, f"{folder}/report", ROW)
-
-    def absorb(self, states: DataFrame, number: int) -> Staged:
-        """Save a batch of column states, and return the keys of the rows that it touches."""
-        self.columns.upsert(merge_states(states), number)
-        return stage(states.select(*ROW).distinct())
+class LiveVerdicts(StreamJob):
+    """Keeps every source row's verdict in ``<folder>/report`` while both copies' cells arrive.
 
+    A streaming aggregate holds the newest cells and yields the columns that a batch changes. The
+    columns that differ, from which alone a verdict follows, are kept in a table. So a batch never
+    reads a whole row again, even if it touches the widest one every time.
+    """
 
-class LiveVerdicts(VerdictStream):
-    """Keeps the verdict of every source row while the cells of both copies arrive."""
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.differences = KeyedTable(spark, f"{folder}/differences", DIFFERENCE, _net_differences)
+        self.report = KeyedTable(spark, f"{folder}/report", ROW, _latest_verdicts)
 
     def combine(self, source: DataFrame, peer: DataFrame) -> DataFrame:
-        return cells_as_states(source, peer)
+        return pair_columns(source, peer)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        touched = self.absorb(batch, number)
-        states = self.columns.read(number + 1, touched, merged=False)
-        rows = states.where("source.ts IS NOT NULL").select(*ROW).distinct()
-        verdicts = with_findings(rows, merge_states(states))
-        self.report.upsert(verdicts.select(*ROW, "verdict"), number)
+        changed = stage(batch.selectExpr(*COLUMN, *STAMPS, "NOT source <=> peer AS differs"))
+        entries = changed.frame.where("differs").selectExpr(*DIFFERENCE, "1L AS weight")
+        if self.differences.exists(number):
+            earlier = self.differences.read(number, changed.select(*COLUMN), merged=False)
+            entries = entries.union(earlier.selectExpr(*DIFFERENCE, "-weight"))
+        self.differences.upsert(_net_differences(entries), number)
+
+        rows = stage(changed.frame.groupBy(*ROW).agg(*named(on_source="count(source_ts) > 0")))
+        verdicts = judge(rows.frame, self.differences.read(number + 1, rows.select(*ROW)))
+        self.report.upsert(verdicts.select(*ROW, "verdict", "on_source"), number)
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        return self.report.read().where("on_source").drop("on_source")
 
 
-class CatchUp(VerdictStream):
-    """Follows the peer's log and keeps the counters against a frozen source.
+class CatchUp(StreamJob):
+    """Follows the peer's log, and saves the counters against a frozen source after each batch.
 
-    ``<folder>/counters`` gets a new version after each batch.
+    A family delete reaches columns that it does not name, which state looked up by column could
+    not find. The columns are therefore kept in a table, and a batch reads its rows from there.
     """
 
     def __init__(self, source: DataFrame, peer: DataFrame, folder: str):
         super().__init__(source.sparkSession, folder)
         self.snapshots = cells_as_states(source, peer)
+        self.columns = KeyedTable(self.spark, f"{folder}/columns", COLUMN, merge_states)
+        self.report = KeyedTable(self.spark, f"{folder}/report", ROW)
         self.counters = SavedTable(self.spark, f"{folder}/counters")
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
@@ -68,14 +75,16 @@ class CatchUp(VerdictStream):
         return edits_as_states(edits)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        touched = self.absorb(batch, number)
-        paired = visible_columns(self.columns.read(number + 1, touched))
+        self.columns.upsert(merge_states(batch), number)
+        touched = stage(batch.select(*ROW).distinct())
+        differences = differing_columns(visible_columns(self.columns.read(number + 1, touched)))
         rows = self.report.read(number, touched).withColumnRenamed("verdict", "old_verdict")
-        verdicts = stage(with_findings(rows, paired).select(*ROW, "old_verdict", "verdict")).frame
-        self.report.upsert(verdicts.drop("old_verdict"), number)
+        judged = judge(rows, differences).select(*ROW, "old_verdict", "verdict")
+        moved = stage(judged.where("verdict <> old_verdict")).frame
+        self.report.upsert(moved.drop("old_verdict"), number)
 
         moves = [f"bigint(verdict = '{v}') - bigint(old_verdict = '{v}')" for v in VERDICTS]
-        changes = self.counters.read(number).union(verdicts.selectExpr(*moves))
+        changes = self.counters.read(number).union(moved.selectExpr(*moves))
         totals = changes.agg(*named(**{name: f"sum({name})" for name in COUNTERS}))
         self.counters.replace(totals, number)
 
@@ -86,5 +95,16 @@ class CatchUp(VerdictStream):
         """Fill the tables as write 0. The counters come last, so they mark it as done."""
         columns = self.columns.replace(merge_states(self.snapshots), 0)
         rows = columns.where("source.ts IS NOT NULL").select(*ROW).distinct()
-        report = self.report.replace(with_findings(rows, columns).select(*ROW, "verdict"), 0)
-        self.counters.replace(count_verdicts(report), 0)
+        verdicts = judge(rows, differing_columns(columns)).select(*ROW, "verdict")
+        self.counters.replace(count_verdicts(self.report.replace(verdicts, 0)), 0)
+
+
+def _net_differences(entries: DataFrame) -> DataFrame:
+    """A difference is entered with weight 1 and withdrawn with -1, and then leaves no trace."""
+    return entries.groupBy(*DIFFERENCE).agg(*named(weight="sum(weight)")).where("weight <> 0")
+
+
+def _latest_verdicts(records: DataFrame) -> DataFrame:
+    """A row stays a source row even if a later batch brings only the peer's side of it."""
+    merged = named(verdict=f"max_by(verdict, {WRITE_NUMBER})", on_source="bool_or(on_source)")
+    return records.groupBy(*ROW).agg(*merged)

@@ -66,6 +66,12 @@ def test_a_key_filter_takes_a_few_bytes_per_key_and_misses_almost_nothing(spark,
     assert outside.count() > 99_800
 
 
+def test_a_key_filter_depends_on_the_keys_alone(spark):
+    table = numbered_cells(spark, 0, 30_000).coalesce(1)
+    reordered = table.union(table).orderBy(table.ts.desc())
+    assert records(summaries.key_filter(table)) == records(summaries.key_filter(reordered))
+
+
 def test_replica_overlap(spark, folder):
     sets = {side: set(exact(folder, f"FROM {sql.newest(f'{side}_cells')}")) for side in SIDES}
     found = estimates.approx_replica_overlap(spark, folder).collect()

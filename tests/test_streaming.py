@@ -99,6 +99,22 @@ def test_a_flag_is_corrected_when_the_delivery_turns_up(spark, tmp_path):
         assert_records(job.result().select("status", "lag_ms"), flags)
 
 
+def test_a_verdict_follows_either_side_and_columns_from_earlier_batches(spark, tmp_path):
+    job = LiveVerdicts(spark, str(tmp_path))
+    steps = [
+        ("", "a:x@1=v", None),
+        ("a:x@2=w", "", "BAD"),
+        ("", "a:w@1=v", "UPDATED"),
+        ("a:w@1=v", "", "BAD"),
+        ("a:x@0=u", "a:x@2=w", "GOOD"),
+    ]
+    for source, peer, verdict in steps:
+        feed(job, cells(spark, k=source), cells(spark, k=peer))
+        assert_records(job.result(), [("k", verdict)] if verdict else [])
+    assert job.differences.read().count() == 0
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_counters_are_current_after_each_batch_and_deletes_outlast_it(spark, tmp_path):
     job = CatchUp(cells(spark, k="a:x@5=v"), cells(spark, k="a:x@1=u"), str(tmp_path))
     put, delete = ("PUT", "k", "a", "x", 5, b"v"), ("DELETE_FAMILY", "k", "a", None, 5, None)
