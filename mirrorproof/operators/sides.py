@@ -25,7 +25,9 @@ def mark_sides(sides: Mapping[str, DataFrame]) -> DataFrame:
 
 def stack_sides(sides: Mapping[str, DataFrame]) -> DataFrame:
     """The cells of all the copies with their ``side``; any other columns are dropped."""
-    return mark_sides({name: frame.selectExpr(*CELL) for name, frame in sides.items()})
+    # Naming the columns anew rids them of their table's name. Only then does Spark see that copies
+    # which are bucketed alike stay so in a union, and compares them without a shuffle.
+    return mark_sides({name: frame.selectExpr(*CELL).toDF(*CELL) for name, frame in sides.items()})
 
 
 def side_by_side(

@@ -9,7 +9,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from mirrorproof.operators.ranges import KeyRanges
+from mirrorproof import KeyRanges, scan
+from mirrorproof.model import COLUMN
+from mirrorproof.operators import diffs, listings
 from mirrorproof.plans import running as running_module
 from mirrorproof.plans.components import connected_items
 from mirrorproof.plans.inline import sorted_list
@@ -18,7 +20,8 @@ from mirrorproof.plans.limits import BROADCAST_BYTES
 from mirrorproof.plans.running import group_sum, max_so_far, running, sum_so_far
 from mirrorproof.plans.staging import shared_folder, stage
 from mirrorproof.queries.catalog import QUERIES
-from tests.support import assert_records, frame, records, settings
+from mirrorproof.sources.exports import Exports
+from tests.support import assert_matches_sql, assert_records, frame, records, settings
 
 
 @pytest.fixture
@@ -168,3 +171,20 @@ def test_copies_are_compared_in_one_combined_shuffle(spark, awkward, capsys, nam
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
     assert "partial_max" in plan
     assert not re.search("Python|Join|collect_list", plan)
+
+
+def test_copies_bucketed_by_column_are_compared_without_a_shuffle(spark, awkward, capsys):
+    exports = Exports(spark, awkward)
+    for side, cells in exports.copies.items():
+        cells.write.bucketBy(5 if side == "standby" else 4, *COLUMN).saveAsTable(f"bucketed_{side}")
+    source, peer, standby = (spark.table(f"bucketed_{side}") for side in exports.copies)
+    assert "Exchange" not in plan_of(diffs.cell_diff(source, peer), capsys)
+    results = {
+        "cell_diff": diffs.cell_diff(source, peer),
+        "mismatch_reasons": listings.mismatch_reasons(source, peer),
+        "version_history_diff": diffs.version_history_diff(source, peer),
+        "replica_majority": diffs.replica_majority(source, peer, standby),
+        "good_rows": listings.good_rows(scan(exports.source), scan(exports.peer)),
+    }
+    for name, result in results.items():
+        assert_matches_sql(result, awkward, QUERIES[name].sql)
