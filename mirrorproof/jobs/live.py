@@ -14,7 +14,7 @@ from mirrorproof.functions.columns import named
 from mirrorproof.model import COLUMN, ROW
 from mirrorproof.operators.scans import newest_cells
 from mirrorproof.operators.sides import pair_columns
-from mirrorproof.operators.verdicts import differing_columns, judge
+from mirrorproof.operators.verdicts import differing_columns, with_verdicts
 from mirrorproof.plans.joins import join_facts, keep_keys
 from mirrorproof.plans.staging import Staged, stage
 from mirrorproof.sources.cells import Replicas
@@ -53,8 +53,8 @@ def verify_live(
         if not suspects.rows:
             break
         sleep(pause_seconds)
-        suspects = stage(_still_differing(suspects, *replicas.open(spark, peer_id)))
-    judged = judge(rows, differing_columns(suspects.frame))
+        suspects = stage(_still_differing(suspects, *replicas.open(spark, peer_id)), as_table=True)
+    judged = with_verdicts(rows, differing_columns(suspects.frame))
     return judged.selectExpr(*ROW, "verdict", "differed AND verdict = 'GOOD' AS in_flight")
 
 

@@ -11,7 +11,12 @@ from mirrorproof.operators.edits import (
     visible_columns,
 )
 from mirrorproof.operators.scope import EVERYTHING, Scope
-from mirrorproof.operators.verdicts import classify_rows, differing_columns, explain_rows, judge
+from mirrorproof.operators.verdicts import (
+    classify_rows,
+    differing_columns,
+    explain_rows,
+    with_verdicts,
+)
 from mirrorproof.plans.joins import keep_keys
 from mirrorproof.plans.staging import stage
 from mirrorproof.sources.saved import KeyedTable, SavedTable
@@ -61,6 +66,6 @@ class TrackedReport:
         snapshots = keep_keys(cells_as_states(self.source, self.peer), touched)
         paired = visible_columns(merge_states(snapshots.unionByName(edits_as_states(edits))))
         rows = self.table.read(keys=touched).select(*ROW, "old_verdict")
-        again = judge(rows, differing_columns(paired))
+        again = with_verdicts(rows, differing_columns(paired))
         self.table.upsert(again.selectExpr(*ROW, "old_verdict", "verdict", "true AS rechecked"))
         return self.table.read()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from mirrorproof.functions.columns import named
 from mirrorproof.functions.stamps import floor_to
 from mirrorproof.model import DAY_MS, ROW
-from mirrorproof.operators.diffs import cell_diff
+from mirrorproof.operators.diffs import COLUMN_STATES, cell_diff
 from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.operators.ranking import top_places
 from mirrorproof.operators.sides import presence
@@ -21,7 +21,7 @@ from mirrorproof.plans.joins import join_facts
 from mirrorproof.plans.staging import stage
 
 TRAITS = ("family", "server", "range_id", "day_ms")
-SYMPTOM_COUNT = 7
+SYMPTOMS = ("MISSING_ROW", "EXTRA_ROW", *COLUMN_STATES)
 
 # The combinations of traits that a pattern may fix; the first fixes none.
 SHAPES = [
@@ -45,6 +45,9 @@ def assign_patterns(
     """
     rows = stage(_with_place_and_day(_first_differences(source, peer), ranges))
     min_rows = max(rows.rows * min_share, 2)
+
+    # Rows with equal traits share a profile. Patterns are chosen per profile, of which there are
+    # few however large the table is.
     profile = f"to_json(struct({', '.join(TRAITS)}))"
     profiles = rows.frame.groupBy("symptom", *TRAITS).agg(*named(rows="count(*)"))
     fits = stage(_generalise(profiles, "symptom", "rows", f"{profile} AS profile")).frame
@@ -90,7 +93,7 @@ def mismatch_patterns(
         )
     )
     # No more patterns than this can exist, so none is cut off.
-    possible = int(1 / min_share) + 1 + SYMPTOM_COUNT
+    possible = int(1 / min_share) + 1 + len(SYMPTOMS)
     ranked = top_places(patterns, possible, most=["row_count"], ties=["symptom", "pattern"])
     return ranked.selectExpr("*", f"{fixed} AS fixed").select(
         "place", "symptom", "fixed.*", *patterns.columns[2:]
@@ -98,6 +101,7 @@ def mismatch_patterns(
 
 
 def _first_differences(source: DataFrame, peer: DataFrame) -> DataFrame:
+    """Each differing row by its earliest differing column. A whole absent row has no family."""
     first = "min(struct(greatest(source_ts, peer_ts) AS ts, family, qualifier, state))"
     symptom = """CASE WHEN NOT on_peer THEN 'MISSING_ROW' WHEN NOT on_source THEN 'EXTRA_ROW'
                  ELSE first.state END"""

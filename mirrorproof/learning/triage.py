@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
 from mirrorproof.model import ROW
-from mirrorproof.operators.diffs import cell_diff
+from mirrorproof.operators.diffs import COLUMN_STATES, cell_diff
 from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.operators.sides import side_by_side
 from mirrorproof.plans.joins import join_facts
 from mirrorproof.plans.staging import Staged, stage
 
-STATES = ("SOURCE_ONLY", "PEER_ONLY", "PEER_BEHIND", "PEER_AHEAD", "VALUE")
 FAMILY_BUCKETS = 16
 TRAINING_ROWS_PER_TASK = 100_000
 
@@ -23,7 +22,7 @@ OWED = "state IN ('SOURCE_ONLY', 'PEER_BEHIND')"
 
 # Aggregates over the differing columns of a row.
 DIFFERENCE_FEATURES = {
-    **{state.lower(): f"count_if(state = '{state}')" for state in STATES},
+    **{state.lower(): f"count_if(state = '{state}')" for state in COLUMN_STATES},
     "restamped": "count_if(same_value)",
     "first_owed_ts": f"min(source_ts) FILTER (WHERE {OWED})",
     "last_owed_ts": f"max(source_ts) FILTER (WHERE {OWED})",

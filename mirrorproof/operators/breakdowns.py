@@ -18,8 +18,8 @@ from mirrorproof.operators.verdicts import (
     count_verdicts,
     differing_columns,
     find_differences,
-    judge,
     row_findings,
+    with_verdicts,
 )
 from mirrorproof.plans.joins import keep_keys, salted_join
 from mirrorproof.plans.running import running, sum_so_far
@@ -45,7 +45,8 @@ def verify_both_directions(source: DataFrame, peer: DataFrame) -> DataFrame:
 def verify_by_family(source: DataFrame, peer: DataFrame) -> DataFrame:
     """The counters of each source family, with both copies limited to that family."""
     part = ["row_key", "family"]
-    verdicts = judge(source.select(*part).distinct(), find_differences(source, peer), part)
+    parts = source.select(*part).distinct()
+    verdicts = with_verdicts(parts, find_differences(source, peer), part)
     return count_verdicts(verdicts, by=["family"])
 
 

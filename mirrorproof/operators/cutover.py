@@ -7,7 +7,7 @@ from mirrorproof.model import COLUMN, ROW, VERSION
 from mirrorproof.operators.families import Families, unexpired
 from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.operators.sides import lagging_columns, pair_columns
-from mirrorproof.operators.verdicts import find_differences, judge, verdict_counters
+from mirrorproof.operators.verdicts import find_differences, verdict_counters, with_verdicts
 from mirrorproof.plans.joins import join_facts
 
 READINESS_CLASSES = ("missing", "incomplete", "stale", "corrupt", "safe")
@@ -47,7 +47,7 @@ def verify_replicated_data(
     source, peer = families.attach(source), families.attach(peer)
     rows = source.groupBy(*ROW).agg(*named(expected=f"bool_or({expected})"))
     return (
-        judge(rows, find_differences(source.where(expected), peer.where(expected)))
+        with_verdicts(rows, find_differences(source.where(expected), peer.where(expected)))
         .selectExpr("if(expected, verdict, NULL) AS verdict")
         .agg(*verdict_counters(), *named(skipped_rows="count_if(verdict IS NULL)"))
     )

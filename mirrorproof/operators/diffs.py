@@ -13,7 +13,8 @@ from mirrorproof.plans.joins import join_facts
 from mirrorproof.plans.running import group_sum, running, sum_so_far
 from mirrorproof.plans.staging import stage
 
-# How the two cells of a paired column differ; null if they do not.
+# How the two cells of a paired column can differ, and SQL that tells which way they do.
+COLUMN_STATES = ("SOURCE_ONLY", "PEER_ONLY", "PEER_BEHIND", "PEER_AHEAD", "VALUE")
 COLUMN_STATE = """
     CASE WHEN peer IS NULL THEN 'SOURCE_ONLY'
          WHEN source IS NULL THEN 'PEER_ONLY'

@@ -83,7 +83,7 @@ def row_findings(differences: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
     )
 
 
-def judge(rows: DataFrame, differences: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
+def with_verdicts(rows: DataFrame, differences: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
     """Add their findings to some distinct ``rows``. A row without differences is GOOD."""
     found = rows.join(row_findings(differences, row), list(row), "left")
     return found.withColumn("verdict", F.expr("coalesce(verdict, 'GOOD')"))
@@ -96,7 +96,7 @@ def classify_rows(source: DataFrame, peer: DataFrame, scope: Scope = EVERYTHING)
     newest cells lie outside it; apply the scope to both inputs to compare like with like.
     """
     rows = scope.apply(source).groupBy(*ROW).agg(*named(last_ts="max(ts)"))
-    judged = judge(rows, find_differences(source, peer, scope))
+    judged = with_verdicts(rows, find_differences(source, peer, scope))
     return judged.select("row_key", "verdict", "last_ts")
 
 
@@ -107,7 +107,7 @@ def explain_rows(source: DataFrame, peer: DataFrame, scope: Scope = EVERYTHING)
     position: COLUMN, TIMESTAMP or VALUE.
     """
     rows = presence(scope.apply(source), peer).where("on_source")
-    judged = judge(rows, find_differences(source, peer, scope))
+    judged = with_verdicts(rows, find_differences(source, peer, scope))
     return judged.selectExpr("row_key", "verdict", f"{REASON} AS reason", "on_peer")
 
 

@@ -1,10 +1,15 @@
 """Connected components by repeated contraction."""
 
+from dataclasses import replace
+from itertools import count
+
 from pyspark.sql import DataFrame
 
-from mirrorproof.functions.columns import named
 from mirrorproof.plans.joins import join_facts
-from mirrorproof.plans.staging import Staged, stage
+from mirrorproof.plans.running import group_max, group_sum, running
+from mirrorproof.plans.staging import stage
+
+PASSES_PER_TABLE = 8
 
 
 def connected_items(pairs: DataFrame, item: str, token: str) -> DataFrame:
@@ -18,32 +23,25 @@ def connected_items(pairs: DataFrame, item: str, token: str) -> DataFrame:
     """
     graph = stage(pairs.selectExpr(f"{item} AS item", f"{token} AS token").distinct())
     elections = []
-    while graph.rows or not elections:
-        heads = _elect_heads(graph.frame, seed=len(elections))
-        elections.append(heads)
-        graph = stage(
-            join_facts(graph.frame, heads, ["item"])
-            .where("connects")
-            .selectExpr("token AS item", "head AS token")
-            .distinct()
+    for number in count(1):
+        lot = group_max(f"struct(xxhash64({number}, token), token)")
+        voted = stage(
+            running(graph, ["item"], ["token"], lot=lot, tokens=group_sum("1")).selectExpr(
+                "item", "token", "lot.token AS head", "tokens"
+            ),
+            as_table=number % PASSES_PER_TABLE == 0,
         )
+        if elections and not voted.rows:
+            break
+        elections.append(voted.frame.where("token = head").select("item", "head"))
+        links = voted.frame.where("tokens > 1").selectExpr("token AS item", "head AS token")
+        graph = replace(voted, frame=links.distinct())
 
     # Going backwards, each join is only as large as the pass it resolves.
-    labels = elections.pop().frame
+    labels = elections.pop()
     for heads in reversed(elections):
         resolved = labels.selectExpr("item AS head", "head AS component")
-        labels = join_facts(heads.frame, resolved, ["head"], "left").selectExpr(
+        labels = join_facts(heads, resolved, ["head"], "left").selectExpr(
             "item", "coalesce(component, head) AS head"
         )
     return labels.selectExpr(f"item AS {item}", "head AS component")
-
-
-def _elect_heads(graph: DataFrame, seed: int) -> Staged:
-    return stage(
-        graph.groupBy("item").agg(
-            *named(
-                head=f"min_by(token, xxhash64({seed}, token))",
-                connects="min(token) <> max(token)",
-            )
-        )
-    )

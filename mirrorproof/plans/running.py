@@ -60,6 +60,11 @@ def group_sum(expression: str) -> Measure:
     return Measure("sum", expression, whole_group=True)
 
 
+def group_max(expression: str) -> Measure:
+    """The maximum over all of the group's records."""
+    return Measure("max", expression, whole_group=True)
+
+
 def running(
     records: DataFrame | Staged, group: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:

@@ -25,7 +25,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor reaches")
         folder = tempfile.mkdtemp(prefix="mirrorproof-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -37,7 +36,7 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed DataFrame with its measured size."""
+    """A DataFrame on shared storage with its measured size."""
 
     frame: DataFrame
     rows: int
@@ -52,13 +51,25 @@ class Staged:
         return replace(self, frame=self.frame.where(condition))
 
 
-def stage(frame: DataFrame) -> Staged:
-    """Compute ``frame`` once into a reliable checkpoint, and measure it in the same pass."""
-    shared_folder(frame.sparkSession)
+def stage(frame: DataFrame, as_table: bool = False) -> Staged:
+    """Compute ``frame`` once into a reliable checkpoint, and measure it in the same pass.
+
+    A checkpoint inherits Spark's size estimate, which joins multiply. In a loop that number soon
+    has so many digits that planning stalls, so a loop must now and then stage ``as_table``.
+    """
+    spark = frame.sparkSession
     fields = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in frame.schema)
     size = Observation()
     metrics = named(rows="count(*)", size_bytes=f"sum({RECORD_OVERHEAD_BYTES}L + {fields})")
-    saved = frame.observe(size, *metrics).checkpoint()
+    observed = frame.observe(size, *metrics)
+    if as_table:
+        table = run_folder(spark, "staged")
+        observed.write.parquet(table)
+        saved = spark.read.schema(frame.schema).parquet(table)
+    else:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        saved = observed.checkpoint()
     measured = size.get
     return Staged(saved, measured["rows"], measured["size_bytes"] or 0)
 

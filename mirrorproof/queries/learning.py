@@ -1,4 +1,4 @@
-"""Learned answers. The tests judge them by held-out accuracy and by planted faults."""
+"""Learned answers. The tests check them by held-out accuracy and by planted faults."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -12,7 +12,7 @@ from mirrorproof.operators.edits import (
     visible_columns,
 )
 from mirrorproof.operators.sides import pair_columns
-from mirrorproof.operators.verdicts import STAMPS, count_verdicts, differing_columns, judge
+from mirrorproof.operators.verdicts import STAMPS, count_verdicts, differing_columns, with_verdicts
 from mirrorproof.plans.staging import stage
 from mirrorproof.sources.saved import WRITE_NUMBER, KeyedTable, SavedTable
 from mirrorproof.streaming.job import StreamJob
@@ -45,7 +45,7 @@ class LiveVerdicts(StreamJob):
         self.differences.upsert(_net_differences(entries), number)
 
         rows = stage(changed.frame.groupBy(*ROW).agg(*named(on_source="count(source_ts) > 0")))
-        verdicts = judge(rows.frame, self.differences.read(number + 1, rows.select(*ROW)))
+        verdicts = with_verdicts(rows.frame, self.differences.read(number + 1, rows.select(*ROW)))
         self.report.upsert(verdicts.select(*ROW, "verdict", "on_source"), number)
 
     def result(self) -> DataFrame:
@@ -79,7 +79,7 @@ class CatchUp(StreamJob):
         touched = stage(batch.select(*ROW).distinct())
         differences = differing_columns(visible_columns(self.columns.read(number + 1, touched)))
         rows = self.report.read(number, touched).withColumnRenamed("verdict", "old_verdict")
-        judged = judge(rows, differences).select(*ROW, "old_verdict", "verdict")
+        judged = with_verdicts(rows, differences).select(*ROW, "old_verdict", "verdict")
         moved = stage(judged.where("verdict <> old_verdict")).frame
         self.report.upsert(moved.drop("old_verdict"), number)
 
@@ -95,7 +95,7 @@ class CatchUp(StreamJob):
         """Fill the tables as write 0. The counters come last, so they mark it as done."""
         columns = self.columns.replace(merge_states(self.snapshots), 0)
         rows = columns.where("source.ts IS NOT NULL").select(*ROW).distinct()
-        verdicts = judge(rows, differing_columns(columns)).select(*ROW, "verdict")
+        verdicts = with_verdicts(rows, differing_columns(columns)).select(*ROW, "verdict")
         self.counters.replace(count_verdicts(self.report.replace(verdicts, 0)), 0)
 
 

@@ -15,7 +15,8 @@ from tests.support import settings
 def spark(tmp_path_factory):
     session = (
         session_builder("mirrorproof tests")
-        .master("local[*]")
+        # A failed task gets a second attempt, as it would on a cluster.
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # No result may depend on the time zone, so the tests run in one far from UTC.

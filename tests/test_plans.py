@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 from itertools import accumulate
-from types import SimpleNamespace
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from mirrorproof import KeyRanges, scan
@@ -120,6 +122,12 @@ def test_components_of_a_long_chain_two_hubs_and_loners(spark):
     assert_records(groups.drop("component"), sizes.items())
 
 
+def test_a_chain_that_takes_dozens_of_passes(spark):
+    chain = spark.range(200_000).selectExpr("id AS k", "explode(array(id, id + 1)) AS t")
+    sizes = connected_items(chain, "k", "t").groupBy("component").count()
+    assert_records(sizes.drop("component"), [(200_000,)])
+
+
 def test_a_table_over_the_limit_is_not_inlined(spark):
     assert sorted_list(spark.range(4), 3) is None
     assert sorted_list(spark.range(3), 3).length == 3
@@ -144,10 +152,27 @@ def test_staging_uses_a_reliable_checkpoint_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("as_table", [False, True])
+def test_a_task_that_is_lost_midway_is_staged_and_measured_once(spark, as_table):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a lost executor, made up for the test")
+
+    shaky = spark.range(50_000, numPartitions=2).mapInArrow(lose_first_attempt, "id bigint")
+    staged = stage(shaky, as_table)
+    assert staged.rows == staged.frame.count() == 50_000
+
+
+def test_only_a_local_session_may_leave_the_shared_folder_unset():
+    def session(master: str, **conf):
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        return Mock(sparkContext=context, conf=conf)
+
+    assert Path(shared_folder(session("local[2]"))).is_dir()
+    assert shared_folder(session("yarn", **{"spark.checkpoint.dir": "hdfs:///c/"})) == "hdfs:///c"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session("yarn"))
 
 
 @pytest.mark.parametrize(
