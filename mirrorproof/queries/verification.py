@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mirrorproof.functions.columns import named
 from mirrorproof.jobs import reports
 from mirrorproof.jobs.live import verify_live
-from mirrorproof.jobs.resumable import verify_ranges
+from mirrorproof.jobs.resumable import RANGES_PER_STEP, verify_ranges
 from mirrorproof.jobs.verification import verify_table
 from mirrorproof.model import HOUR_MS
 from mirrorproof.operators import breakdowns, cutover
@@ -114,12 +114,12 @@ VERIFY_REQUEST_BATCH_SQL = f"""
 
 
 def verify_resumable(spark: SparkSession, folder: str) -> DataFrame:
-    """The counters of each key range, verified in two sittings with a stop halfway."""
+    """The counters of each key range, from a run that stops after one step and is resumed."""
     exports = Exports(spark, folder)
     ranges, out = KeyRanges(exports.ranges), run_folder(spark, "ranges")
-    half = max((ranges.frame.count() + 1) // 2, 1)
-    verify_ranges(exports.source, exports.peer, ranges, out, half, max_steps=1)
-    return verify_ranges(exports.source, exports.peer, ranges, out, half)
+    step = min(max((ranges.frame.count() + 1) // 2, 1), RANGES_PER_STEP)
+    verify_ranges(exports.source, exports.peer, ranges, out, step, max_steps=1)
+    return verify_ranges(exports.source, exports.peer, ranges, out, step)
 
 
 VERIFY_RESUMABLE_SQL = f"""
