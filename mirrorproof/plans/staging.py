@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from mirrorproof.functions.columns import named
+from mirrorproof.session import overridden
+from mirrorproof.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 RECORD_OVERHEAD_BYTES = 32
 FIELD_BYTES = 8
 
@@ -58,18 +63,48 @@ def stage(frame: DataFrame, as_table: bool = False) -> Staged:
     has so many digits that planning stalls, so a loop must now and then stage ``as_table``.
     """
     spark = frame.sparkSession
+    if as_table:
+        return _stage_table(frame, run_folder(spark, "staged"))
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return _measured(frame, lambda observed: observed.checkpoint())
+
+
+class Scratch:
+    """Staged tables that only a ``with`` block needs. Their folder is new, and goes at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, run_folder(spark, "scratch"))
+        self._numbers = count()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.files.delete(self._folder.path(), True)
+
+    def stage(self, frame: DataFrame) -> Staged:
+        """Compute ``frame`` once into a table, which can be read until the block ends."""
+        return _stage_table(frame, f"{self._folder.location}/{next(self._numbers)}")
+
+
+def _stage_table(frame: DataFrame, table: str) -> Staged:
+    spark = frame.sparkSession
+
+    def write(observed: DataFrame) -> DataFrame:
+        # Nothing reads the shuffles behind a written table again, so their files can go at once.
+        with overridden(spark, {DROP_SHUFFLES_SETTING: "true"}):
+            observed.write.parquet(table)
+        return spark.read.schema(frame.schema).parquet(table)
+
+    return _measured(frame, write)
+
+
+def _measured(frame: DataFrame, save: Callable[[DataFrame], DataFrame]) -> Staged:
     fields = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in frame.schema)
     size = Observation()
     metrics = named(rows="count(*)", size_bytes=f"sum({RECORD_OVERHEAD_BYTES}L + {fields})")
-    observed = frame.observe(size, *metrics)
-    if as_table:
-        table = run_folder(spark, "staged")
-        observed.write.parquet(table)
-        saved = spark.read.schema(frame.schema).parquet(table)
-    else:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
-        saved = observed.checkpoint()
+    saved = save(frame.observe(size, *metrics))
     measured = size.get
     return Staged(saved, measured["rows"], measured["size_bytes"] or 0)
 

@@ -1,5 +1,8 @@
 """A Spark session with the settings the jobs are meant to run under."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,3 +19,19 @@ SETTINGS = {
 def session_builder(app_name: str = "mirrorproof") -> SparkSession.Builder:
     """Start a session builder. Master, memory and parallelism are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings that hold within a ``with`` block, after which the session has its own again."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
