@@ -28,6 +28,9 @@ CLEAN_USE = 0.1
 # Matches of less weight are left out; over a long text they would add up to noise.
 MIN_WEIGHT = 0.2
 
+# Many terms are tested, so their misspellings must beat chance by this margin to count as abusive.
+STANDARD_ERRORS = 3
+
 NOVELTY_PROBES = MinHash(bands=16, band_rows=1)
 
 
@@ -132,10 +135,11 @@ def _weigh_misspellings(
             .collect()
         )
     weights = {term: list(by_edits) for term, by_edits in lexicon.weights.items()}
+    odds = chance / (1 - chance)
     for term, edits, toxic, clean in uses:
         by_edits = weights[lexicon.terms[term]]
-        unexplained = toxic - clean * chance / (1 - chance)
-        by_edits[edits] = min((unexplained + by_edits[edits]) / (toxic + clean + 1), 1.0)
+        by_chance = clean * odds + STANDARD_ERRORS * math.sqrt((toxic + clean) * odds)
+        by_edits[edits] = (max(toxic - by_chance, 0) + by_edits[edits]) / (toxic + clean + 1)
     for by_edits in weights.values():
         by_edits[1:] = np.trim_zeros([w * (w >= MIN_WEIGHT) for w in by_edits[1:]], "b")
     return Lexicon(weights, harmless)
