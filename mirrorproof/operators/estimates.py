@@ -17,9 +17,6 @@ from mirrorproof.plans.staging import stage
 # first because the sketch would skip an empty one.
 KEY_SKETCH = "hll_sketch_agg(xxhash64(row_key), 14)"
 
-# A split taken from this many sampled keys has a standard error of 0.08 percent of the rows.
-SPLIT_SAMPLE_KEYS = 400_000
-
 
 def estimate_row_count(cells: DataFrame) -> int:
     """Roughly how many rows a table has, for sizing. The same keys always give the same number."""
@@ -45,17 +42,16 @@ def estimate_row_counts(copies: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def key_splits(cells: DataFrame, slices: int, sample_keys: int = SPLIT_SAMPLE_KEYS) -> DataFrame:
+def key_splits(cells: DataFrame, slices: int) -> DataFrame:
     """The ``slices - 1`` row keys that cut a table into parts of nearly equal row counts.
 
-    Keys are sampled by hash before they are shuffled, so a wide row weighs as much as any other.
+    All distinct keys are ranked, in pieces, so a wide row weighs as much as any other.
     """
-    stride = max(estimate_row_count(cells) // sample_keys, 1)
-    sample = stage(cells.select(*ROW).where(one_in(stride, ROW, "splits")).distinct())
-    size = max(sample.rows, 1)
-    # Split n falls on the key whose rank is the first to reach n / slices of the sample.
+    keys = stage(cells.select(*ROW).distinct())
+    size = max(keys.rows, 1)
+    # Split n falls on the key whose rank is the first to reach n / slices of all keys.
     return (
-        running(sample, (), ROW, rank=sum_so_far("1"))
+        running(keys, (), ROW, rank=sum_so_far("1"))
         .selectExpr(
             "row_key",
             f"(rank - 1) * {slices} DIV {size} + 1 AS first_split",

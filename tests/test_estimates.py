@@ -115,7 +115,7 @@ def test_key_splits(spark, folder):
         assert abs(keys.index(key) + 1 - number * len(keys) / 32) <= 1 + len(keys) / 200
 
 
-def test_key_splits_from_a_sample_and_from_fewer_keys_than_slices(spark):
+def test_key_splits_from_many_keys_and_from_fewer_keys_than_slices(spark):
     splits = dict(key_splits(numbered_cells(spark, 0, 1_300_000), 4).collect())
     assert [int(splits[n]) for n in (1, 2, 3)] == pytest.approx([325e3, 650e3, 975e3], abs=6500)
     few = key_splits(numbered_cells(spark, 0, 2), 4)
