@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mirrorproof.functions.columns import named
 from mirrorproof.functions.keys import one_in
 from mirrorproof.plans.inline import sorted_list
+from mirrorproof.plans.joins import keep_keys
 from mirrorproof.plans.limits import MAX_PIECES, SAMPLES_PER_PIECE, TASK_ROWS
 from mirrorproof.plans.staging import Staged, stage
 
@@ -144,7 +145,12 @@ def _cut_points(
     if sample.rows < 2 * samples_per_piece:
         return None
 
-    thinning = math.ceil(sample.rows / (MAX_PIECES * samples_per_piece))
+    if group and sample.rows > MAX_PIECES * samples_per_piece:
+        # Groups that are too small to cut must not use up the cut points of the large ones.
+        sizes = sample.frame.groupBy(*group).agg(*named(_samples="count(*)"))
+        large = sizes.where(f"_samples >= {samples_per_piece}").select(*group)
+        sample = stage(keep_keys(sample.frame, large))
+    thinning = max(math.ceil(sample.rows / (MAX_PIECES * samples_per_piece)), 1)
     cuts = stage(
         sample.frame.where(one_in(stride * thinning, keys, "cut points"))
         .select("*", *named(_rank=f"row_number() OVER ({_window(group, order)})"))
