@@ -95,7 +95,7 @@ class Normalizer:
             content_start = _first_other_than_space(starts, output, origins)
             kept = _not_surplus(output == SPACE, origins)
             output, origins = output[kept], origins[kept]
-        if not text or (self.collapses_spaces and not len(output)):
+        if not text or content_start is None:
             return b"", np.zeros(1, np.int32)
 
         space = SPACE_MARK if self.escapes_spaces else b" "
@@ -170,11 +170,11 @@ def _left_to_right(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return taken
 
 
-def _first_other_than_space(starts: np.ndarray, output: np.ndarray, origins: np.ndarray) -> int:
-    """Where the first unit starts that does not become exactly one space."""
+def _first_other_than_space(starts: np.ndarray, output: np.ndarray, origins: np.ndarray):
+    """Where the first unit starts that does not become exactly one space; None if all do."""
     first, end = np.searchsorted(origins, starts), np.searchsorted(origins, starts, "right")
     one_space = (end - first == 1) & (np.append(output, 0)[first] == SPACE)
-    return next(iter(starts[~one_space]), 0)
+    return next(iter(starts[~one_space]), None)
 
 
 def _not_surplus(is_space: np.ndarray, origins: np.ndarray) -> np.ndarray:

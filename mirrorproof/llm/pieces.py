@@ -1,6 +1,6 @@
 """SentencePiece encoding that keeps every piece's place in the original text, and decoding."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -22,7 +22,7 @@ from mirrorproof.llm.tasks import make_importable, share, text_function
 class PieceModel:
     """The contents of a SentencePiece model file."""
 
-    serialized: bytes
+    serialized: bytes = field(repr=False)
 
     @classmethod
     def load(cls, path: str | Path) -> "PieceModel":

@@ -58,13 +58,13 @@ SHAPE_WEIGHTS = {
     Label.number: {Shape.DIGITS: -4, Shape.MIXED: -5, Shape.KEY_LIKE: -4},
 }
 CUE_WEIGHTS = {
-    Cue.TITLE: (Label.name, 14),
-    Cue.NAME: (Label.name, 14),
+    Cue.TITLE: (Label.name, 20),
+    Cue.NAME: (Label.name, 20),
     Cue.MAILBOX: (Label.name, 8),
     Cue.SECRET: (Label.secret, 14),
     Cue.NUMBER: (Label.number, 14),
 }
-EDGE_PENALTIES = {Edge.PHRASE: 3.0, Edge.SENTENCE_START: 1.5, Edge.REPEATED: 8.0, Edge.SIMILAR: 6.0}
+EDGE_PENALTIES = {Edge.PHRASE: 6.0, Edge.SENTENCE_START: 1.5, Edge.REPEATED: 8.0, Edge.SIMILAR: 6.0}
 
 
 def seed_field() -> Field:

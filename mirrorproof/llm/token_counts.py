@@ -7,7 +7,7 @@ boundaries. Here a document is encoded once, and its tokens are attributed by th
 import base64
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -46,7 +46,7 @@ Sections = tuple[np.ndarray, np.ndarray, np.ndarray]
 class ByteVocabulary:
     """A byte-level BPE vocabulary: the contents of a tiktoken rank file, and its split pattern."""
 
-    rank_file: bytes
+    rank_file: bytes = field(repr=False)
     pattern: str = SPLIT_PATTERN
 
     @classmethod
