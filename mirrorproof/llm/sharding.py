@@ -3,6 +3,7 @@
 import json
 import math
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -22,7 +23,7 @@ LOWEST = -(1 << 63)
 
 # The most probes that one round adds in all, and within one bin.
 PROBES_PER_ROUND = 4 * MAX_PIECES
-PROBES_PER_BIN = 256
+PROBES_PER_BIN = 64
 
 # A shard is sorted in pieces of about this size, one task each, whose ends need not be precise.
 PIECE_BYTES = 128 << 20
@@ -61,7 +62,8 @@ def assign_shards(
         size=F.greatest(size.cast("long"), F.lit(0)),
     )
     with Scratch(rows.sparkSession) as scratch:
-        pieces = _pieces(scratch.stage(keyed.select("major", "minor", "size")).frame, shards, tolerance)
+        keys = scratch.stage(keyed.select("major", "minor", "size")).frame
+        pieces = _pieces(keys, shards, tolerance)
     table = _inlined(pieces, f"struct<start: {KEY_TYPE}, piece: int, shard: int, base: bigint>")
     placed = (
         keyed.withColumn("place", table.floor(F.struct("major", "minor"), "start"))
@@ -107,7 +109,9 @@ class Histogram:
     """The exact rows and bytes below each probe, counted across all partitions."""
 
     def __init__(self, keys: DataFrame, probes: set[Key]):
-        table = _inlined([_as_struct(key) for key in sorted(probes)], KEY_TYPE)
+        floors = [(LOWEST, LOWEST), *sorted(probes)]
+        table = _inlined([_as_struct(key) for key in floors[1:]], KEY_TYPE)
+        # Bounds on each part of the key, unlike those on the whole, allow a hash aggregate.
         measures = named(
             low="struct(min(major), min(minor))",
             high="struct(max(major), max(minor))",
@@ -117,8 +121,8 @@ class Histogram:
         )
         counted = keys.groupBy(table.count_up_to(F.struct("major", "minor"))).agg(*measures)
         self.bins = [
-            Bin(tuple(low), tuple(high), *totals)
-            for _, low, high, *totals in sorted(counted.collect())
+            Bin(max(tuple(low), floors[number]), tuple(high), *totals)
+            for number, low, high, *totals in sorted(counted.collect())
         ]
         self.rows_below = [0, *accumulate(found.rows for found in self.bins)]
         self.bytes_below = [0, *accumulate(found.size for found in self.bins)]
@@ -132,11 +136,11 @@ class Histogram:
         below = self.bin_at(target)
         return min(below, below + 1, key=lambda edge: abs(self.bytes_below[edge] - target))
 
-    def can_improve(self, target: float, slack: float) -> bool:
-        """Whether the closest edge misses ``target`` by too much, in a bin that may be divided."""
-        found = self.bins[self.bin_at(target)]
-        miss = abs(self.bytes_below[self.edge_near(target)] - target)
-        return found.low != found.high and miss > slack
+    def misses(self, targets: list[float]) -> Iterator[tuple[Bin, float]]:
+        """For each target: the bin that holds it, and how far it is from the closest edge."""
+        for target in targets:
+            distance = abs(self.bytes_below[self.edge_near(target)] - target)
+            yield self.bins[self.bin_at(target)], distance
 
 
 def _pieces(keys: DataFrame, shards: int, tolerance: float) -> list[dict]:
@@ -158,10 +162,8 @@ def _pieces(keys: DataFrame, shards: int, tolerance: float) -> list[dict]:
 
     while unsettled := {
         found
-        for number, target in enumerate(targets)
-        if histogram.can_improve(
-            target, slack(number, found := histogram.bins[histogram.bin_at(target)])
-        )
+        for number, (found, miss) in enumerate(histogram.misses(targets))
+        if found.low != found.high and miss > slack(number, found)
     }:
         # The edges around each target are kept, so that a settled splitter stays settled.
         holding = {histogram.bin_at(target) for target in targets}
@@ -169,7 +171,7 @@ def _pieces(keys: DataFrame, shards: int, tolerance: float) -> list[dict]:
         count = min(PROBES_PER_ROUND // len(unsettled), PROBES_PER_BIN)
         histogram = Histogram(keys, edges.union(*(found.probes(count) for found in unsettled)))
 
-    cuts = [*map(histogram.edge_near, targets), len(histogram.bins)]
+    cuts = [0, *map(histogram.edge_near, targets[1:]), len(histogram.bins)]
     filled = [number for number in range(len(targets)) if cuts[number] < cuts[number + 1]]
     rows_below = [histogram.rows_below[cut] for cut in cuts]
     return [
