@@ -98,15 +98,12 @@ def _child_pairs(pairs: np.ndarray, zeros_before: np.ndarray, budget: int) -> np
 
 def _subtries(nodes: DataFrame, parts: int) -> DataFrame:
     """``mask, prefix, node``: each node under every choice of top bits that it has to meet at."""
-    spark, finished = nodes.sparkSession, []
-    leaves, masks = nodes.select(F.lit(0).cast("long").alias("mask"), "node"), [0]
+    finished, leaves, masks = [], nodes.selectExpr("0L AS mask", "node"), [0]
     while masks:
-        deeper = [(mask, extended) for mask in masks for extended in _extensions(mask, parts)]
-        deeper = spark.createDataFrame(pa.table(list(zip(*deeper)), ["mask", "extended"]))
-        # The masks depend on the number of parts alone, not on the size of the input.
-        leaves = leaves.join(F.broadcast(deeper), "mask").selectExpr(
-            "extended AS mask", "node & extended AS prefix", "node"
-        )
+        # How many masks there are depends on the number of parts, not on the size of the input.
+        deeper = ", ".join(f"{mask}L, {_extensions(mask, parts)}" for mask in masks)
+        leaves = leaves.selectExpr(f"explode(map({deeper})[mask]) AS mask", "node")
+        leaves = leaves.selectExpr("mask", "node & mask AS prefix", "node")
         sizes = leaves.where(BITS - F.bit_count("mask") > SHALLOW_LEVELS).groupBy(*SUBTRIE).count()
         large = stage(sizes.where(F.col("count") > TASK_ROWS.of(nodes)).drop("count"), True)
         if not large.rows:
@@ -117,10 +114,11 @@ def _subtries(nodes: DataFrame, parts: int) -> DataFrame:
     return reduce(DataFrame.unionByName, finished, leaves)
 
 
-def _extensions(mask: int, parts: int) -> list[int]:
-    """``mask`` together with each of ``parts`` near-equal shares of the bits that it leaves free."""
+def _extensions(mask: int, parts: int) -> str:
+    """A SQL array of ``mask`` together with each of ``parts`` shares of the bits it leaves free."""
     bits = np.int64(1) << np.arange(BITS)
-    return [mask | int(share.sum()) for share in np.array_split(bits[bits & mask == 0], parts)]
+    shares = np.array_split(bits[bits & mask == 0], parts)
+    return f"array({', '.join(f'{mask | share.sum()}L' for share in shares)})"
 
 
 def _whole_subtries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -179,6 +179,9 @@ class _Description:
         self.shapes = self._shapes(words, is_digit)
         self.cue_words = _cue_of(self.hashes)
         self.cues = self._cues()
+        # The full stop of "Dr." ends no sentence.
+        titled = (self.cues == Cue.TITLE) & (self.shapes == Shape.SENTENCE_START)
+        self.shapes[titled] = Shape.CAPITALISED
         self.claimed = np.zeros(len(self.rows), bool)
         for row, spans in enumerate(patterns):
             for span in spans:
