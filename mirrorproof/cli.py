@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mirrorproof.jobs.live import verify_live
 from mirrorproof.jobs.reports import write_report
-from mirrorproof.jobs.resumable import RANGES_PER_STEP, verify_ranges
-from mirrorproof.jobs.verification import verify_table
-from mirrorproof.operators.families import Families
+from mirrorproof.jobs.resumable import STEPS, verify_ranges, verify_window
+from mirrorproof.jobs.verification import verify_spans, verify_table
+from mirrorproof.operators.families import Families, require_present
 from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.operators.scans import count_rows
-from mirrorproof.operators.scope import Scope
+from mirrorproof.operators.scope import KeySpan, Scope
 from mirrorproof.operators.verdicts import count_verdicts
 from mirrorproof.queries.catalog import QUERIES
 from mirrorproof.session import session_builder
 from mirrorproof.sources.cells import Replicas, TableAddress
-from mirrorproof.sources.saved import SavedTable
+from mirrorproof.sources.tables import save_table
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -54,36 +54,55 @@ def _count(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count good, bad and updated rows, and save the bad and missing ones."""
-    scope = _scope(options)
-    declared = options.declared and Families(_address(options, options.declared).read(spark))
-    return verify_table(spark, _replicas(options), options.peer, options.out, scope, declared)
+    scope = _scope(spark, options)
+    return verify_table(spark, _replicas(options), options.peer, options.out, scope)
+
+
+def _span(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Verify only the rows in some spans of keys."""
+    spans = [KeySpan(*bounds) for bounds in options.keys]
+    return verify_spans(spark, _replicas(options), options.peer, spans, options.out)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Save the verdict and reason of every row, and print the totals."""
-    scope = _scope(options)
+    scope = _scope(spark, options)
     return write_report(*_replicas(options).open(spark, options.peer), options.out, scope)
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Verify range by range, carrying on from what the output folder holds."""
-    source, peer = _replicas(options).open(spark, options.peer)
+    replicas, scope = _replicas(options), _scope(spark, options)
     ranges = KeyRanges(_address(options, options.ranges).read(spark))
-    return verify_ranges(source, peer, ranges, options.out, options.step, options.max_steps)
+    steps = options.step, options.max_steps
+    return verify_ranges(spark, replicas, options.peer, ranges, options.out, scope, *steps)
+
+
+def _window(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Verify in steps, and tell from the peer's log which differing rows are merely in flight."""
+    replicas, scope = _replicas(options), _scope(spark, options)
+    tables = _declared(spark, options), _address(options, options.log).read(spark)
+    steps = options.steps, options.max_steps
+    rows = verify_window(spark, replicas, options.peer, *tables, options.out, scope, *steps)
+    if rows is None:
+        return spark.sql("SELECT false AS finished")
+    return rows.groupBy("verdict", "reason", "in_flight").count()
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Verify tables that keep taking writes, and save every row's verdict."""
-    rows = verify_live(spark, _replicas(options), options.peer, options.rechecks, options.pause)
-    return count_verdicts(SavedTable(spark, f"{options.out}/live").replace(rows))
+    """Verify tables that keep taking writes, and save every row's verdict and reason."""
+    replicas, scope = _replicas(options), _scope(spark, options)
+    rows = verify_live(spark, replicas, options.peer, scope, options.rechecks, options.pause)
+    return count_verdicts(save_table(rows, f"{options.out}/live"))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of exports."""
-    result = QUERIES[options.name].run(spark, options.folder)
+    query = QUERIES[options.name]
+    result = query.run(spark, options.folder, **({"out": options.out} if query.saves_tables else {}))
     if options.out is None:
         return result
-    saved = SavedTable(spark, f"{options.out}/{options.name}").replace(result)
+    saved = save_table(result, f"{options.out}/{options.name}")
     return saved.selectExpr("count(*) AS saved_records")
 
 
@@ -97,8 +116,20 @@ def _replicas(options: argparse.Namespace) -> Replicas:
     return Replicas(_address(options, options.source), peers)
 
 
-def _scope(options: argparse.Namespace) -> Scope:
-    return Scope.of(options.start, options.end, options.families)
+def _declared(spark: SparkSession, options: argparse.Namespace) -> Families:
+    if not options.declared:
+        raise ValueError("name the table of declared families with --declared")
+    return Families(_address(options, options.declared).read(spark))
+
+
+def _scope(spark: SparkSession, options: argparse.Namespace) -> Scope:
+    """The scope that was asked for. A misspelt family would look like a clean audit, so is refused."""
+    scope = Scope.of(options.start, options.end, options.families)
+    if scope.families and options.declared:
+        _declared(spark, options).require_declared(scope.families)
+    elif scope.families:
+        require_present(scope.families, _address(options, options.source).read_cells(spark))
+    return scope
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -124,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     scoped.add_argument("--start", type=int, help="first stamp of the source cells to verify")
     scoped.add_argument("--end", type=int, help="stamp at which to stop; needs --start")
     scoped.add_argument("--families", help="comma-separated families to verify")
+    scoped.add_argument("--declared", help="table of declared families; else the source's count")
 
     parser = argparse.ArgumentParser(prog="mirrorproof", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -134,22 +166,30 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("count", _count, table)
-    verify = command("verify", _verify, scoped)
-    verify.add_argument("--declared", help="table of declared families, to check --families")
+    command("verify", _verify, scoped)
     command("report", _report, scoped)
 
-    resume = command("resume", _resume, both)
+    span = command("span", _span, both)
+    keys = {"nargs": 2, "metavar": ("START", "STOP"), "action": "append", "required": True}
+    span.add_argument("--keys", help="a span; an empty bound leaves that end open", **keys)
+
+    resume = command("resume", _resume, scoped)
     resume.add_argument("--ranges", required=True, help="table of key ranges")
-    resume.add_argument("--step", type=int, default=RANGES_PER_STEP, help="ranges per step")
+    resume.add_argument("--step", type=int, help="ranges per step")
     resume.add_argument("--max-steps", type=int, help="stop after this many steps")
 
-    live = command("live", _live, both)
+    window = command("window", _window, scoped)
+    window.add_argument("--log", required=True, help="table of the edits since the peer's snapshot")
+    window.add_argument("--steps", type=int, default=STEPS, help="steps of the whole run")
+    window.add_argument("--max-steps", type=int, help="stop after this many steps")
+
+    live = command("live", _live, scoped)
     live.add_argument("--rechecks", type=int, default=2, help="readings after the first")
     live.add_argument("--pause", type=float, default=60, help="seconds between two readings")
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("folder", help="folder of exported tables")
-    query.add_argument("--out", help="save the result below this folder instead of printing it")
+    query.add_argument("--out", help="folder for the result and the tables that the query saves")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

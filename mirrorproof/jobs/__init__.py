@@ -1,5 +1,5 @@
 """Batch jobs: operators together with the tables they save.
 
-A job writes only below the folder it is given and never changes its inputs. Every table it
-writes is a ``SavedTable``, so running a job again is always safe.
+A job writes only below the folder it is given and never changes its inputs. Its results are plain
+Parquet tables, which a second run replaces, so running a job again is always safe.
 """

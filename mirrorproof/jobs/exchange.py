@@ -8,20 +8,19 @@ from pyspark.sql import DataFrame
 
 from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.operators.summaries import cell_sketch, key_filter, range_checksums
-from mirrorproof.sources.saved import SavedTable
+from mirrorproof.sources.tables import save_table
 
 
 def save_checksums(cells: DataFrame, ranges: KeyRanges, folder: str) -> DataFrame:
     """Save one checksum per key range in ``<folder>/checksums``."""
-    table = SavedTable(cells.sparkSession, f"{folder}/checksums")
-    return table.replace(range_checksums(cells, ranges))
+    return save_table(range_checksums(cells, ranges), f"{folder}/checksums")
 
 
 def save_key_filter(cells: DataFrame, folder: str) -> DataFrame:
     """Save a Bloom filter of the row keys in ``<folder>/key_filter``."""
-    return SavedTable(cells.sparkSession, f"{folder}/key_filter").replace(key_filter(cells))
+    return save_table(key_filter(cells), f"{folder}/key_filter")
 
 
 def save_cell_sketch(cells: DataFrame, folder: str) -> DataFrame:
     """Save a fixed-size sketch of the newest cells in ``<folder>/cell_sketch``."""
-    return SavedTable(cells.sparkSession, f"{folder}/cell_sketch").replace(cell_sketch(cells))
+    return save_table(cell_sketch(cells), f"{folder}/cell_sketch")

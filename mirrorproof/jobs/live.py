@@ -9,12 +9,14 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
 from mirrorproof.model import COLUMN, ROW
 from mirrorproof.operators.scans import newest_cells
+from mirrorproof.operators.scope import EVERYTHING, Scope
 from mirrorproof.operators.sides import pair_columns
-from mirrorproof.operators.verdicts import differing_columns, with_verdicts
+from mirrorproof.operators.verdicts import REASON, differing_columns, with_verdicts
 from mirrorproof.plans.joins import join_facts, keep_keys
 from mirrorproof.plans.staging import Staged, stage
 from mirrorproof.sources.cells import Replicas
@@ -24,45 +26,58 @@ def verify_live(
     spark: SparkSession,
     replicas: Replicas,
     peer_id: str,
+    scope: Scope = EVERYTHING,
     rechecks: int = 2,
     pause_seconds: float = 60,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """``row_key, verdict, in_flight`` for each row that the source had at the first reading.
+    """``row_key, verdict, reason, in_flight`` for each source row in scope at the first reading.
 
     ``in_flight`` marks a GOOD row that differed at first. Choose a pause above the usual
-    replication lag.
+    replication lag. As ever, the scope limits the source alone.
     """
     # One reading must give both the rows and their differences, as a second would see more.
+    source, peer = replicas.open(spark, peer_id)
+    if scope != EVERYTHING:
+        source = stage(scope.apply(source)).frame
+        peer = keep_keys(peer, source.select(*ROW).distinct())
     first = stage(
-        pair_columns(*replicas.open(spark, peer_id)).select(
+        pair_columns(source, peer).select(
             *ROW,
             *named(
                 on_source="source IS NOT NULL",
+                on_peer="peer IS NOT NULL",
                 difference="if(source <=> peer, NULL, struct(family, qualifier, source, peer))",
             ),
         )
     ).frame
-    rows = (
-        first.groupBy(*ROW)
-        .agg(*named(on_source="bool_or(on_source)", differed="count(difference) > 0"))
-        .where("on_source")
+    seen = named(
+        source_columns="count_if(on_source)",
+        on_peer="bool_or(on_peer)",
+        differed="count(difference) > 0",
     )
+    rows = first.groupBy(*ROW).agg(*seen).where("source_columns > 0")
     suspects = stage(first.where("difference IS NOT NULL").select(*ROW, "difference.*"))
     for _ in range(rechecks):
         if not suspects.rows:
             break
         sleep(pause_seconds)
-        suspects = stage(_still_differing(suspects, *replicas.open(spark, peer_id)), as_table=True)
-    judged = with_verdicts(rows, differing_columns(suspects.frame))
-    return judged.selectExpr(*ROW, "verdict", "differed AND verdict = 'GOOD' AS in_flight")
+        source, peer = replicas.open(spark, peer_id)
+        suspects = stage(_still_differing(suspects, scope.apply(source), peer), as_table=True)
+    return (
+        with_verdicts(rows, differing_columns(suspects.frame))
+        .withColumn("on_peer", F.expr("on_peer OR surplus_columns < source_columns"))
+        .select(*ROW, "verdict", *named(reason=REASON, in_flight="differed AND verdict = 'GOOD'"))
+    )
 
 
 def _still_differing(suspects: Staged, source: DataFrame, peer: DataFrame) -> DataFrame:
     """The suspect columns that the peer has not caught up with, with its current cell.
 
     It has caught up if it shows what the source showed at first or any later version of the
-    source's, which clears even a column that is never at rest, or if both have now dropped it.
+    source's, which clears even a column that is never at rest, or if both have now dropped it. A
+    source may show only its newest version, so a stamp between its first and its current one counts
+    as such a later version.
     """
     peer_now = newest_cells(keep_keys(peer, suspects.select(*COLUMN)))
     unequal = stage(
@@ -73,12 +88,13 @@ def _still_differing(suspects: Staged, source: DataFrame, peer: DataFrame) -> Da
     source_now = (
         join_facts(source, unequal, COLUMN)
         .groupBy(*COLUMN)
-        .agg(*named(holds_peer_cell="bool_or(peer <=> struct(ts, value))"))
+        .agg(*named(holds_peer_cell="bool_or(peer <=> struct(ts, value))", now_ts="max(ts)"))
     )
     moved_on = "holds_peer_cell AND (source IS NULL OR peer > source)"
+    between = "source.ts < peer.ts AND peer.ts < now_ts"
     dropped = "holds_peer_cell IS NULL AND peer IS NULL"
     return (
         unequal.frame.join(source_now, list(COLUMN), "left")
-        .where(f"({moved_on} OR {dropped}) IS NOT TRUE")
-        .drop("holds_peer_cell")
+        .where(f"({moved_on} OR {between} OR {dropped}) IS NOT TRUE")
+        .drop("holds_peer_cell", "now_ts")
     )

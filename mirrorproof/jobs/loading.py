@@ -12,7 +12,7 @@ from mirrorproof.operators.families import Families
 from mirrorproof.operators.sides import mark_sides, stack_sides
 from mirrorproof.plans.joins import join_facts
 from mirrorproof.sources.cells import as_cells
-from mirrorproof.sources.saved import SavedTable
+from mirrorproof.sources.tables import Draft, save_table
 
 KEPT_STATUSES = ("ACCEPTED", "CONFLICT", "UNDECLARED_FAMILY", "INCOMPLETE")
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in CELL)
@@ -24,31 +24,33 @@ def load_snapshots(exports: Mapping[str, DataFrame], families: Families, folder:
     Records that a store would never return go to ``<folder>/quarantine`` with their ``side`` and
     ``status``: INCOMPLETE (a null field), UNDECLARED_FAMILY, or CONFLICT (the same version also
     has a greater value, which is accepted and marked ``disputed``). Further copies of an accepted
-    record are dropped as REPEAT.
+    record are dropped as REPEAT, and ``exported_records`` says how many its version had in all.
 
     Returns the ``record_count`` and ``row_count`` of each side and status.
     """
     raw = stack_sides({side: as_cells(frame, side) for side, frame in exports.items()})
-    spark = raw.sparkSession
     status = f"""CASE WHEN NOT ({IS_COMPLETE}) THEN 'INCOMPLETE'
                       WHEN declared IS NULL THEN 'UNDECLARED_FAMILY' END"""
     checked = families.attach(raw).select("side", *CELL, *named(status=status))
     valid = checked.where("status IS NULL")
+    winners = named(
+        value="max(value)", disputed="min(value) < max(value)", exported_records="count(*)"
+    )
 
-    def accept(side: str) -> DataFrame:
-        winners = named(value="max(value)", disputed="min(value) < max(value)")
+    def accept(side: str) -> Draft:
         versions = valid.where(F.col("side") == side).groupBy(*VERSION).agg(*winners)
-        return SavedTable(spark, f"{folder}/{side}/cells").replace(versions)
+        return Draft(versions, f"{folder}/{side}/cells")
 
-    accepted = mark_sides({side: accept(side) for side in exports})
-    disputes = accepted.where("disputed").withColumnRenamed("value", "winner")
-    conflicts = (
-        join_facts(valid, disputes, ["side", *VERSION])
-        .where("value < winner")
-        .selectExpr("side", *CELL, "'CONFLICT' AS status")
+    drafts = {side: accept(side) for side in exports}
+    disputes = mark_sides({side: draft.frame for side, draft in drafts.items()}).where("disputed")
+    disputes = disputes.selectExpr("side", *VERSION, "value AS winner")
+    refused = (
+        join_facts(checked, disputes, ["side", *VERSION], "left")
+        .where("status IS NOT NULL OR value < winner")
+        .selectExpr("side", *CELL, "coalesce(status, 'CONFLICT') AS status")
     )
-    refused = checked.where("status IS NOT NULL").union(conflicts)
-    return _account_for(raw, accepted, SavedTable(spark, f"{folder}/quarantine").replace(refused))
+    quarantine = save_table(refused, f"{folder}/quarantine")
+    return _account_for(mark_sides({s: draft.publish() for s, draft in drafts.items()}), quarantine)
 
 
 def convert_table(records: DataFrame, mapping: CellMapping, folder: str) -> DataFrame:
@@ -56,20 +58,18 @@ def convert_table(records: DataFrame, mapping: CellMapping, folder: str) -> Data
 
     Records without a key or a time are saved in ``<folder>/quarantine``.
     """
-    spark = records.sparkSession
-    SavedTable(spark, f"{folder}/quarantine").replace(mapping.rejected(records))
-    return SavedTable(spark, f"{folder}/cells").replace(mapping.cells(records))
+    cells = Draft(mapping.cells(records), f"{folder}/cells")
+    save_table(mapping.rejected(records), f"{folder}/quarantine")
+    return cells.publish()
 
 
-def _account_for(raw: DataFrame, accepted: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Tally what was saved against what was read; the rest of each row were repeats."""
-    records = (
-        raw.selectExpr("side", *ROW, "'READ' AS status")
-        .union(accepted.selectExpr("side", *ROW, "'ACCEPTED' AS status"))
-        .union(quarantine.select("side", *ROW, "status"))
-    )
+def _account_for(accepted: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Tally what was saved. A version's records that are in neither table were repeats."""
+    records = accepted.selectExpr(
+        "side", *ROW, "'ACCEPTED' AS status", "exported_records - 1 AS repeats"
+    ).union(quarantine.selectExpr("side", *ROW, "status", "-int(status = 'CONFLICT')"))
     tallies = {status: f"count_if(status = '{status}')" for status in KEPT_STATUSES}
-    tallies["REPEAT"] = "sum(if(status = 'READ', 1, -1))"
+    tallies["REPEAT"] = "sum(repeats)"
     return (
         records.groupBy("side", *ROW)
         .agg(*named(**tallies))

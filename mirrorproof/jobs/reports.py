@@ -19,7 +19,8 @@ from mirrorproof.operators.verdicts import (
 )
 from mirrorproof.plans.joins import keep_keys
 from mirrorproof.plans.staging import stage
-from mirrorproof.sources.saved import KeyedTable, SavedTable
+from mirrorproof.sources.saved import KeyedTable
+from mirrorproof.sources.tables import save_table
 
 
 def write_report(
@@ -30,14 +31,13 @@ def write_report(
     Returns the ``row_count`` of each verdict and reason, counted from what was saved.
     """
     rows = explain_rows(source, peer, scope).drop("on_peer")
-    table = SavedTable(source.sparkSession, f"{folder}/report")
-    report = table.replace(rows, partition_by=["verdict"])
+    report = save_table(rows, f"{folder}/report", partition_by=["verdict"])
     return report.groupBy("verdict", "reason").agg(*named(row_count="count(*)"))
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report that ``write_report`` last completed in ``folder``."""
-    return SavedTable(spark, f"{folder}/report").read()
+    return spark.read.parquet(f"{folder}/report")
 
 
 class TrackedReport:

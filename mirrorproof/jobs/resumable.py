@@ -1,57 +1,122 @@
-"""A verification in steps of some key ranges each, which carries on after a stop."""
+"""Verifications that go step by step, and carry on after a stop."""
 
-from collections.abc import Sequence
-from itertools import count, islice
+import math
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from mirrorproof.model import COUNTERS
+from mirrorproof.functions.columns import named
+from mirrorproof.jobs.runs import Run, sides_of_step
+from mirrorproof.model import COLUMN, COUNTERS, ROW
+from mirrorproof.operators.edits import IS_PUT
+from mirrorproof.operators.families import Families
 from mirrorproof.operators.ranges import KeyRanges
-from mirrorproof.operators.verdicts import classify_rows, count_verdicts
+from mirrorproof.operators.scope import EVERYTHING, Scope
+from mirrorproof.operators.verdicts import (
+    classify_rows,
+    count_verdicts,
+    explain_differences,
+    find_differences,
+)
+from mirrorproof.plans.running import running, sum_so_far
+from mirrorproof.plans.staging import stage
+from mirrorproof.sources.cells import Replicas
 from mirrorproof.sources.saved import SavedTable
+from mirrorproof.sources.tables import save_table
 
-RANGES_PER_STEP = 64
+# Every task that splits the inputs writes a file per step, so there should not be very many.
+STEPS = 16
 
 
 def verify_ranges(
-    source: DataFrame,
-    peer: DataFrame,
+    spark: SparkSession,
+    replicas: Replicas,
+    peer_id: str,
     ranges: KeyRanges,
     folder: str,
-    ranges_per_step: int = RANGES_PER_STEP,
+    scope: Scope = EVERYTHING,
+    ranges_per_step: int | None = None,
     max_steps: int | None = None,
 ) -> DataFrame:
-    """Verify the ranges that have no counters in ``<folder>/counters`` yet; return all saved ones.
+    """Verify the ranges that are not finished yet, and return the counters of all finished ones.
 
-    A step takes neighbouring ranges, so both scans get plain key bounds and skip the other files
-    of a table that is laid out by key. A step's counters are saved together or not at all.
-    ``max_steps`` ends the run early, for instance to fit a maintenance window.
+    They are saved in ``<folder>/counters``. A step takes neighbouring ranges, by default so many
+    that there are ``STEPS``, and is saved whole or not at all. ``max_steps`` ends the run early,
+    for instance to fit a maintenance window. A restart with other tables, ranges or another scope
+    is refused.
     """
-    if ranges_per_step < 1:
+    summary = ranges.frame.selectExpr("count(*)", "bit_xor(xxhash64(range_id, start_key))")
+    total, digest = summary.first()
+    size = max(math.ceil(total / STEPS), 1) if ranges_per_step is None else ranges_per_step
+    if size < 1:
         raise ValueError("a step must take at least one range")
-    table = SavedTable(source.sparkSession, f"{folder}/counters")
-    every = ranges.frame.selectExpr("range_id", "binary(start_key) AS start_key")
-    for _ in islice(count(), max_steps):
-        pending = every.join(table.read(), "range_id", "left_anti") if table.exists() else every
-        upcoming = pending.orderBy("start_key").take(ranges_per_step + 1)
-        step, following = upcoming[:ranges_per_step], upcoming[ranges_per_step:]
-        if step or not table.exists():
-            inside = _key_bounds(step, following, source.schema["row_key"].dataType)
-            verdicts = ranges.assign(classify_rows(source.where(inside), peer.where(inside)))
-            counters = ranges.for_every_range(count_verdicts(verdicts, ["range_id"]), COUNTERS)
-            finished = F.col("range_id").isin([taken.range_id for taken in step])
-            table.append(counters.where(finished).drop("server"))
-        if not following:
-            break
-    return table.read()
-
-
-def _key_bounds(step: Sequence[Row], following: Sequence[Row], key_type: DataType) -> Column:
-    if not step:
-        return F.lit(False)
-    inside = F.col("row_key") >= F.lit(step[0].start_key).cast(key_type)
-    if following:
-        inside &= F.col("row_key") < F.lit(following[0].start_key).cast(key_type)
-    return inside
+    run = Run(spark, replicas, peer_id, folder, scope, ranges=(total, digest))
+    progress = SavedTable(spark, f"{folder}/progress")
+
+    ranked = running(stage(ranges.frame), (), ["start_key"], rank=sum_so_far("1"))
+    plan = ranked.selectExpr("range_id", "start_key", f"(rank - 1) DIV {size} AS step")
+    pending = plan.join(progress.read(), "range_id", "left_anti") if progress.exists() else plan
+    pending = stage(pending).frame
+    steps = sorted(row.step for row in pending.select("step").distinct().collect())
+    if steps[:max_steps]:
+        starts = plan.groupBy(F.col("step").alias("range_id"))
+        step_ranges = KeyRanges(starts.agg(*named(start_key="min(start_key)", server="''")))
+        stepped = step_ranges.assign(run.cells).withColumnRenamed("range_id", "step").drop("server")
+        split = run.split(stepped.where(F.col("step") >= steps[0]), f"by-{size}-ranges")
+        for step in steps[:max_steps]:
+            verdicts = ranges.assign(classify_rows(*sides_of_step(split, step), scope))
+            due = pending.where(F.col("step") == step).select("range_id")
+            counted = due.join(count_verdicts(verdicts, ["range_id"]), "range_id", "left")
+            progress.append(counted.fillna(0))
+    none = pending.limit(0).select("range_id", *named(**dict.fromkeys(COUNTERS, "0L")))
+    return save_table(progress.read() if progress.exists() else none, f"{folder}/counters")
+
+
+def verify_window(
+    spark: SparkSession,
+    replicas: Replicas,
+    peer_id: str,
+    families: Families,
+    arrivals: DataFrame,
+    folder: str,
+    scope: Scope = EVERYTHING,
+    steps: int = STEPS,
+    max_steps: int | None = None,
+) -> DataFrame | None:
+    """Verify a scope while the peer keeps receiving writes; None if stopped by ``max_steps``.
+
+    Saves ``row_key, verdict, reason, in_flight`` of every differing row in
+    ``<folder>/differences`` and returns them. ``arrivals`` is the peer's log from its snapshot on,
+    for as long as a write may take. A row is in flight if the peer owes it cells, and each has a put
+    there. The log is read after the last step, so a restart also sees what arrived meanwhile.
+
+    An undeclared family is refused, and so is a restart with another peer or scope.
+    """
+    if steps < 1:
+        raise ValueError("a run needs at least one step")
+    families.require_declared(scope.families or ())
+    run = Run(spark, replicas, peer_id, folder, scope, steps=steps)
+    progress = SavedTable(spark, f"{folder}/progress")
+    remaining = range(len(progress.paths()), steps)
+    if due := remaining[:max_steps]:
+        stepped = run.cells.withColumn("step", F.pmod(F.xxhash64(*ROW), F.lit(steps)))
+        split = run.split(stepped, "by-key-hash")
+        for step in due:
+            progress.append(_differing_and_owed(*sides_of_step(split, step), scope))
+    if due != remaining:
+        return None
+
+    found = progress.read()
+    puts = arrivals.where(IS_PUT).groupBy(*COLUMN).agg(*named(put_ts="max(ts)"))
+    owed = found.where("verdict IS NULL").join(puts, list(COLUMN), "left")
+    flights = owed.groupBy(*ROW).agg(*named(in_flight="bool_and((put_ts >= source_ts) IS TRUE)"))
+    rows = found.where("verdict IS NOT NULL").select(*ROW, "verdict", "reason")
+    return save_table(rows.join(flights, "row_key", "left").fillna(False), f"{folder}/differences")
+
+
+def _differing_and_owed(source: DataFrame, peer: DataFrame, scope: Scope) -> DataFrame:
+    """The differing rows, and without a verdict the cells that the peer has not caught up with."""
+    differences = stage(find_differences(source, peer, scope)).frame
+    rows = explain_differences(source, peer, differences).where("verdict <> 'GOOD'")
+    owed = differences.where("peer_ts IS NULL OR peer_ts < source_ts").select(*COLUMN, "source_ts")
+    return rows.drop("on_peer").unionByName(owed, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Jobs that bring a copy of the peer up to date: by its own log, or by repair."""
+"""Jobs that bring a copy up to date: by the peer's log, by repair, or by rolling back."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from mirrorproof.model import ROW
 from mirrorproof.operators.edits import rejected_edits, replay, settled_at
 from mirrorproof.operators.families import Families
-from mirrorproof.operators.repairs import apply_repairs, plan_repairs
+from mirrorproof.operators.repairs import apply_repairs, apply_rollback, plan_repairs, plan_rollback
 from mirrorproof.plans.staging import stage
-from mirrorproof.sources.saved import SavedTable
+from mirrorproof.sources.tables import save_table
 
 
 class RepairError(RuntimeError):
@@ -21,8 +21,8 @@ def merge_edits(peer: DataFrame, edits: DataFrame, folder: str) -> DataFrame:
 
     Edits that cannot be replayed are saved in ``<folder>/rejected``.
     """
-    SavedTable(peer.sparkSession, f"{folder}/rejected").replace(rejected_edits(edits))
-    return SavedTable(peer.sparkSession, f"{folder}/cells").replace(replay(peer, edits))
+    save_table(rejected_edits(edits), f"{folder}/rejected")
+    return save_table(replay(peer, edits), f"{folder}/cells")
 
 
 def repair_copy(source: DataFrame, peer: DataFrame, families: Families, folder: str) -> DataFrame:
@@ -30,14 +30,27 @@ def repair_copy(source: DataFrame, peer: DataFrame, families: Families, folder:
 
     They are tried on a copy of the peer, ``<folder>/cells``, which must then need no more.
     """
-    spark = source.sparkSession
-    writes = SavedTable(spark, f"{folder}/writes").replace(plan_repairs(source, peer, families))
-    repaired = SavedTable(spark, f"{folder}/cells").replace(apply_repairs(peer, writes))
+    writes = save_table(plan_repairs(source, peer, families), f"{folder}/writes")
+    repaired = save_table(apply_repairs(peer, writes), f"{folder}/cells")
     if left := plan_repairs(source, repaired, families).count():
         raise RepairError(f"the repaired copy in {folder} still needs {left} writes")
     return writes
 
 
+def roll_back(
+    source: DataFrame, peer: DataFrame, edits: DataFrame, families: Families, folder: str
+) -> DataFrame:
+    """Save the writes that the source needs to take over again in ``<folder>/writes``; return them.
+
+    They are tried on a copy of the source, ``<folder>/cells``, which must then need no more.
+    """
+    writes = save_table(plan_rollback(source, peer, edits, families), f"{folder}/writes")
+    restored = save_table(apply_rollback(source, writes), f"{folder}/cells")
+    if left := plan_rollback(restored, peer, edits, families).count():
+        raise RepairError(f"the restored copy in {folder} still needs {left} writes")
+    return writes
+
+
 def recheck_rows(
     source: DataFrame, peer: DataFrame, edits: DataFrame, checks_ms: Sequence[int], folder: str
 ) -> DataFrame:
@@ -47,5 +60,5 @@ def recheck_rows(
     """
     rows = stage(settled_at(source, peer, edits, checks_ms)).frame
     lasting = rows.where("settled_check IS NULL").select(*ROW)
-    SavedTable(source.sparkSession, f"{folder}/unsettled").replace(lasting)
+    save_table(lasting, f"{folder}/unsettled")
     return rows

@@ -1,14 +1,19 @@
-"""The everyday jobs: verify a table against one peer, fully or by sample."""
+"""The everyday jobs: verify a table against one peer, fully, in parts or by sample."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
-from mirrorproof.functions.columns import named
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from mirrorproof.model import COUNTERS, VERDICTS
 from mirrorproof.operators.estimates import extrapolate, sample_verdicts
 from mirrorproof.operators.families import Families
-from mirrorproof.operators.scope import EVERYTHING, Scope
+from mirrorproof.operators.scope import EVERYTHING, KeySpan, Scope
 from mirrorproof.operators.verdicts import explain_rows, verdict_counters
 from mirrorproof.sources.cells import Replicas
-from mirrorproof.sources.saved import SavedTable
+from mirrorproof.sources.tables import save_table
 
 
 def verify_table(
@@ -27,19 +32,56 @@ def verify_table(
     """
     if families and scope.families:
         families.require_declared(scope.families)
-    source, peer = replicas.open(spark, peer_id)
+    rows = explain_rows(*replicas.open(spark, peer_id), scope)
+    counts = _save_problems(rows, folder, verdict_counters())
+    totals = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
+    return save_table(spark.range(1, numPartitions=1).select(*totals), f"{folder}/totals")
 
-    # Counting on the way to the sink spares a second pass, and saving all the good rows.
-    counters = Observation()
-    rows = explain_rows(source, peer, scope).observe(counters, *verdict_counters())
-    problems = rows.where("verdict = 'BAD' OR NOT on_peer").drop("on_peer")
-    SavedTable(spark, f"{folder}/problems").replace(problems)
-    counts = {name: f"{count}L" for name, count in counters.get.items()}
-    totals = spark.range(1, numPartitions=1).select(*named(**counts))
-    return SavedTable(spark, f"{folder}/totals").replace(totals)
+
+def verify_spans(
+    spark: SparkSession, replicas: Replicas, peer_id: str, spans: Sequence[KeySpan], folder: str
+) -> DataFrame:
+    """Verify only the rows in some spans of keys, and save what ``verify_table`` would.
+
+    The totals have one record per span, with its ``missing_rows`` beside the counters. Spans may
+    overlap: a row is compared once, and counts in each span that holds it.
+    """
+    if not spans:
+        raise ValueError("name at least one span of keys")
+    source, peer = replicas.open(spark, peer_id)
+    inside = {span: span.condition(source.schema["row_key"].dataType) for span in spans}
+    anywhere = reduce(operator.or_, inside.values())
+    tests = {name: F.col("verdict") == verdict for name, verdict in zip(COUNTERS, VERDICTS)}
+    tests["missing_rows"] = ~F.col("on_peer")
+    measures = [
+        F.count_if(condition & test).alias(f"{name}_{number}")
+        for number, condition in enumerate(inside.values())
+        for name, test in tests.items()
+    ]
+    rows = explain_rows(source.where(anywhere), peer.where(anywhere))
+    counts = _save_problems(rows, folder, measures)
+    totals = [
+        F.struct(
+            *(F.lit(key).alias(name) for name, key in vars(span).items()),
+            *(F.lit(counts[f"{name}_{number}"]).cast("long").alias(name) for name in tests),
+        )
+        for number, span in enumerate(inside)
+    ]
+    listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*totals)))
+    return save_table(listed, f"{folder}/totals")
 
 
 def spot_check(source: DataFrame, peer: DataFrame, folder: str, every: int) -> DataFrame:
     """Estimate the counters from one row in ``every``; saves those rows in ``<folder>/sample``."""
-    sample = SavedTable(source.sparkSession, f"{folder}/sample")
-    return extrapolate(sample.replace(sample_verdicts(source, peer, every)), every)
+    return extrapolate(save_table(sample_verdicts(source, peer, every), f"{folder}/sample"), every)
+
+
+def _save_problems(rows: DataFrame, folder: str, measures: Sequence[Column]) -> dict[str, int]:
+    """Save the bad and missing rows, and return the ``measures`` of all rows.
+
+    Counting on the way to the sink spares a second pass, and saving all the good rows.
+    """
+    counters = Observation()
+    problems = rows.observe(counters, *measures).where("verdict = 'BAD' OR NOT on_peer")
+    save_table(problems.drop("on_peer"), f"{folder}/problems")
+    return counters.get

@@ -2,17 +2,19 @@
 
 A row is described by the earliest column on which it differs: the symptom, the family, the place
 (server and range) and the day. A pattern fixes the symptom and any of the rest. It is notable if
-it covers enough rows, and far more than its share of the table's writes would explain. Each row
-joins the most surprising notable pattern that it fits, or else the remainder of its symptom.
+it covers enough rows, far more than its share of the table would explain, and too many for luck
+among all the patterns that were tried. Each row joins the most surprising notable pattern that it
+fits, or else the remainder of its symptom.
 """
 
+import math
 from itertools import product
 
 from pyspark.sql import DataFrame
 
 from mirrorproof.functions.columns import named
 from mirrorproof.functions.stamps import floor_to
-from mirrorproof.model import DAY_MS, ROW
+from mirrorproof.model import COLUMN, DAY_MS, ROW
 from mirrorproof.operators.diffs import COLUMN_STATES, cell_diff
 from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.operators.ranking import top_places
@@ -21,7 +23,11 @@ from mirrorproof.plans.joins import join_facts
 from mirrorproof.plans.staging import stage
 
 TRAITS = ("family", "server", "range_id", "day_ms")
-SYMPTOMS = ("MISSING_ROW", "EXTRA_ROW", *COLUMN_STATES)
+ROW_SYMPTOMS = ("MISSING_ROW", "EXTRA_ROW")
+SYMPTOMS = (*ROW_SYMPTOMS, *COLUMN_STATES)
+
+# The chance that faults without any cause give rise to a pattern is at most this.
+FALSE_ALARM_RATE = 0.001
 
 # The combinations of traits that a pattern may fix; the first fixes none.
 SHAPES = [
@@ -53,7 +59,7 @@ def assign_patterns(
     fits = stage(_generalise(profiles, "symptom", "rows", f"{profile} AS profile")).frame
 
     rated = _rate_patterns(fits, source, ranges)
-    notable = rated.where(f"fitting >= {min_rows} AND lift >= {min_lift}")
+    notable = rated.where(f"fitting >= {min_rows} AND lift >= {min_lift} AND surprise > 0")
     chosen = stage(
         join_facts(fits, notable, ["symptom", "pattern"])
         .groupBy("symptom", "profile", "rows")
@@ -134,24 +140,42 @@ def _generalise(profiles: DataFrame, *columns: str) -> DataFrame:
 def _rate_patterns(fits: DataFrame, source: DataFrame, ranges: KeyRanges) -> DataFrame:
     """Per symptom and pattern: the rows ``fitting`` it, their ``lift`` and ``surprise``.
 
-    Chance would spread a symptom's rows like the source's activity, in which a row counts once
-    per family and day. The surprise is the Poisson log-likelihood ratio against that.
+    Chance would spread a symptom's rows like the ``_exposure``. The surprise is the Poisson
+    log-likelihood ratio against that, less what the luckiest of all candidates could reach.
     """
-    active = source.select(*ROW, "family", floor_to("ts", DAY_MS).alias("ts")).distinct()
-    activity = _with_place_and_day(active, ranges).groupBy(*TRAITS).agg(*named(n="count(*)"))
-    baseline = stage(_generalise(activity, "n").groupBy("pattern").agg(*named(active="sum(n)")))
-    all_active = baseline.frame.agg(*named(n="coalesce(max(active), 1)")).first().n
+    exposure = _with_place_and_day(_exposure(source), ranges).groupBy("whole_row", *TRAITS).count()
+    baseline = _generalise(exposure, "whole_row", "count").groupBy("whole_row", "pattern")
+    baseline = stage(baseline.agg(*named(exposed="sum(count)")))
+    overall = baseline.frame.where(f"pattern = {REMAINDER}")
+    luck = math.log(max(baseline.rows, 1) * len(SYMPTOMS) / FALSE_ALARM_RATE)
 
     counts = fits.groupBy("symptom", "pattern").agg(*named(fitting="sum(rows)"))
-    symptoms = counts.where(f"pattern = {REMAINDER}").selectExpr("symptom", "fitting AS total")
-    expected = f"(total / {all_active} * coalesce(active, 1))"
+    symptoms = (
+        counts.where(f"pattern = {REMAINDER}")
+        .selectExpr("symptom", "fitting AS total", f"symptom IN {ROW_SYMPTOMS} AS whole_row")
+        .join(overall, "whole_row", "left")
+        .selectExpr("symptom", "whole_row", "total / coalesce(exposed, 1) AS rate")
+    )
+    expected = "(rate * coalesce(exposed, 1))"
     counts = join_facts(counts, symptoms, ["symptom"])
-    return join_facts(counts, baseline, ["pattern"], "left").select(
+    return join_facts(counts, baseline, ["whole_row", "pattern"], "left").select(
         "symptom",
         "pattern",
         "fitting",
         *named(
             lift=f"fitting / {expected}",
-            surprise=f"fitting * ln(fitting / {expected}) - fitting + {expected}",
+            surprise=f"fitting * ln(fitting / {expected}) - fitting + {expected} - {luck}",
         ),
     )
+
+
+def _exposure(source: DataFrame) -> DataFrame:
+    """What could have gone wrong, described as it would be if it had.
+
+    A ``whole_row`` counts once, by its earliest column. Otherwise a row counts once for each family
+    and day in which it has a newest cell.
+    """
+    newest = source.groupBy(*COLUMN).agg(*named(ts="max(ts)"))
+    days = stage(newest.select(*ROW, "family", floor_to("ts", DAY_MS).alias("ts")).distinct()).frame
+    rows = days.groupBy(*ROW).agg(*named(ts="min(ts)", whole_row="true"))
+    return days.selectExpr("*", "false AS whole_row").unionByName(rows, allowMissingColumns=True)

@@ -84,12 +84,22 @@ def merge_states(states: DataFrame) -> DataFrame:
     return states.groupBy(*COLUMN).agg(*named(**greatest))
 
 
+def family_deletes(states: DataFrame) -> DataFrame:
+    """Of merged states: the ``wiped_ts`` up to which a row's whole family is deleted."""
+    return states.where("qualifier IS NULL").selectExpr(*ROW_FAMILY, "deleted_ts AS wiped_ts")
+
+
+def covered_columns(states: DataFrame, wiped: DataFrame) -> DataFrame:
+    """Merged states with the ``covered_ts`` that deletes reach, and no peer cell up to there."""
+    covered = "greatest(deleted_ts, wiped_ts)"
+    return join_facts(states.where("qualifier IS NOT NULL"), wiped, ROW_FAMILY, "left").select(
+        *COLUMN, "source", *named(peer=f"if(peer.ts <= {covered}, NULL, peer)", covered_ts=covered)
+    )
+
+
 def visible_columns(states: DataFrame) -> DataFrame:
     """Merged states as paired columns, without the peer cells that a delete covers."""
-    wiped = states.where("qualifier IS NULL").selectExpr(*ROW_FAMILY, "deleted_ts AS wiped_ts")
-    return join_facts(states.where("qualifier IS NOT NULL"), wiped, ROW_FAMILY, "left").selectExpr(
-        *COLUMN, "source", "if(peer.ts <= greatest(deleted_ts, wiped_ts), NULL, peer) AS peer"
-    )
+    return covered_columns(states, family_deletes(states)).drop("covered_ts")
 
 
 def explain_absent_cells(

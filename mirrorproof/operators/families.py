@@ -41,3 +41,18 @@ class Families:
         if self._rows is None:
             return keep_keys(cells, self.frame.where("replicated").select("family"))
         return cells.where(F.col("family").isin([r.family for r in self._rows if r.replicated]))
+
+    def replicated_names(self) -> tuple[str, ...]:
+        """The names of those families, in order, as the families of a scope."""
+        if self._rows is None:
+            raise ValueError("there are too many families to list them in a scope")
+        return tuple(sorted(row.family for row in self._rows if row.replicated))
+
+
+def require_present(names: Sequence[str], cells: DataFrame) -> None:
+    """Raise if one of ``names`` has no cell. Stands in for a list of the declared families.
+
+    The scan for a name stops at its first cell.
+    """
+    if unknown := [name for name in names if cells.where(F.col("family") == name).isEmpty()]:
+        raise ValueError(f"unknown families: {unknown}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
-from mirrorproof.model import COLUMN_NAME, ROW
+from mirrorproof.model import COLUMN, COLUMN_NAME, ROW, VERSION
 from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.operators.ranking import top_places
 from mirrorproof.operators.scans import distinct_versions
@@ -29,20 +29,39 @@ def count_rows_by_range(source: DataFrame, peer: DataFrame, ranges: KeyRanges) -
 def family_profile(copies: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, columns, versions, value bytes and the span of stamps, per ``side`` and family.
 
-    Each level is counted straight from the scan, where a row's records lie together and combine
-    well. Rolling one level up into the next would carry every figure through every shuffle.
+    Versions are rolled up into columns, rows and families with only the lengths of their values.
+    The few versions whose values differ in length ride along as ``disputed`` records of their own,
+    and only their values are then read again to find the greatest.
     """
     cells, key = stack_sides(copies), ["side", "family"]
-    rows = cells.groupBy(key).agg(*named(row_count="count(DISTINCT row_key)"))
-    columns = cells.groupBy(key).agg(*named(column_count="count(DISTINCT row_key, qualifier)"))
-    figures = named(
-        version_count="count(*)",
-        value_bytes="sum(octet_length(value))",
-        min_ts="min(ts)",
-        max_ts="max(ts)",
+    lengths = named(shortest="min(octet_length(value))", longest="max(octet_length(value))")
+    versions = cells.groupBy("side", *VERSION).agg(*lengths)
+    dispute = f"array(NULL, struct({', '.join(VERSION)}))"
+    level = versions.selectExpr(
+        "*",
+        f"explode(slice({dispute}, 1, 1 + int(shortest < longest))) AS disputed",
+        "if(shortest < longest, 0, longest) AS value_bytes",
+    ).withColumns({"version_count": F.lit(1), "min_ts": F.col("ts"), "max_ts": F.col("ts")})
+    totals = named(
+        version_count="sum(version_count)",
+        value_bytes="sum(value_bytes)",
+        min_ts="min(min_ts)",
+        max_ts="max(max_ts)",
+    )
+    columns = level.groupBy("side", *COLUMN, "disputed").agg(*totals)
+    rows = columns.groupBy(*key, *ROW, "disputed").agg(*named(column_count="count(*)"), *totals)
+    counts = named(row_count="count(*)", column_count="sum(column_count)")
+    families = stage(rows.groupBy(*key, "disputed").agg(*counts, *totals)).frame
+
+    disputed = families.where("disputed IS NOT NULL").select("side", "disputed.*")
+    settled = distinct_versions(keep_keys(cells, disputed), within=["side"])
+    settled = settled.groupBy(key).agg(*named(settled_bytes="sum(octet_length(value))"))
+    return (
+        families.where("disputed IS NULL")
+        .join(settled, key, "left")
+        .withColumn("value_bytes", F.expr("value_bytes + coalesce(settled_bytes, 0)"))
+        .drop("disputed", "settled_bytes")
     )
-    versions = distinct_versions(cells, within=["side"]).groupBy(key).agg(*figures)
-    return rows.join(columns, key).join(versions, key)
 
 
 def widest_rows(source: DataFrame, peer: DataFrame, places: int) -> DataFrame:

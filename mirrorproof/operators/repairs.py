@@ -1,9 +1,16 @@
-"""Planning and applying the writes that bring a peer level with its source."""
+"""Planning and applying the writes that bring a peer level with its source, or back."""
 
 from pyspark.sql import DataFrame
 
 from mirrorproof.functions.columns import named
 from mirrorproof.model import CELL, COLUMN, VERSION
+from mirrorproof.operators.edits import (
+    cells_as_states,
+    covered_columns,
+    edits_as_states,
+    family_deletes,
+    merge_states,
+)
 from mirrorproof.operators.families import Families
 from mirrorproof.operators.sides import pair_columns, presence
 from mirrorproof.plans.components import connected_items
@@ -35,6 +42,34 @@ def apply_repairs(peer: DataFrame, repairs: DataFrame) -> DataFrame:
     return kept.select(*CELL).union(repairs.select(*CELL))
 
 
+def plan_rollback(
+    source: DataFrame, peer: DataFrame, edits: DataFrame, families: Families
+) -> DataFrame:
+    """The writes that the source needs from the peer and its log if clients switch back.
+
+    INSERT adds a column and ADVANCE a newer version. DELETE, which has no value, removes a column's
+    versions up to its stamp. A source cell that the peer merely lacks or has damaged is left alone.
+    """
+    states = cells_as_states(source, peer).unionByName(edits_as_states(edits))
+    states = merge_states(families.replicated(states))
+    action = """
+        CASE WHEN source IS NULL AND peer IS NOT NULL THEN 'INSERT'
+             WHEN peer.ts > source.ts THEN 'ADVANCE'
+             WHEN source.ts <= covered_ts THEN 'DELETE' END"""
+    return (
+        covered_columns(states, family_deletes(merge_states(edits_as_states(edits))))
+        .select(*COLUMN, *named(action=action, ts="coalesce(peer.ts, covered_ts)"), "peer.value")
+        .where("action IS NOT NULL")
+    )
+
+
+def apply_rollback(source: DataFrame, writes: DataFrame) -> DataFrame:
+    """The source's records after the planned writes. Only a delete displaces any."""
+    deletes = writes.where("action = 'DELETE'").selectExpr(*COLUMN, "ts AS deleted_ts")
+    kept = join_facts(source, deletes, COLUMN, "left").where("(ts <= deleted_ts) IS NOT TRUE")
+    return kept.select(*CELL).union(writes.where("action <> 'DELETE'").select(*CELL))
+
+
 def repair_groups(source: DataFrame, peer: DataFrame) -> DataFrame:
     """Group the rows that miss writes from the same client batches, through chains of any length.
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 @dataclass(frozen=True)
@@ -62,3 +63,21 @@ class Scope:
 
 
 EVERYTHING = Scope()
+
+
+@dataclass(frozen=True)
+class KeySpan:
+    """The rows with ``start_key <= row_key < stop_key``. An empty bound leaves that end open."""
+
+    start_key: str = ""
+    stop_key: str = ""
+
+    def __post_init__(self):
+        if self.stop_key and self.stop_key.encode() < self.start_key.encode():
+            raise ValueError(f"the stop key {self.stop_key!r} lies before {self.start_key!r}")
+
+    def condition(self, key_type: DataType) -> Column:
+        """True for the rows in the span. Plain comparisons, so they reach the file scan."""
+        start, stop = (F.lit(key).cast(key_type) for key in (self.start_key, self.stop_key))
+        inside = F.col("row_key") >= start
+        return inside & (F.col("row_key") < stop) if self.stop_key else inside

@@ -41,12 +41,26 @@ def differing_columns(paired: DataFrame) -> DataFrame:
 
 
 def find_differences(source: DataFrame, peer: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
-    """The differing columns of the source's cells in ``scope`` and the peer's whole rows."""
+    """The differing columns of the source's cells in ``scope`` and the peer's whole rows.
+
+    Only the peer's rows in scope are shuffled. A family outside the scope merely shifts positions,
+    so each row has one record for it, with the number of columns that it ``stands_for``.
+    """
+    if scope == EVERYTHING:
+        return differing_columns(pair_columns(source, peer))
     source = scope.apply(source)
-    if scope.limits_time:
-        # A time range holds a small share of the rows, and the peer's other rows play no part.
-        peer = keep_keys(peer, source.select(*ROW).distinct())
-    return differing_columns(pair_columns(source, peer))
+    peer = keep_keys(peer, source.select(*ROW).distinct())
+    if scope.families is None:
+        return differing_columns(pair_columns(source, peer))
+    listed = F.col("family").isin(*scope.families)
+    compared = differing_columns(pair_columns(source, peer.where(listed)))
+    others = (
+        peer.where(~listed)
+        .groupBy(*ROW, "family")
+        .agg(*named(peer_ts="max(ts)", stands_for="count(DISTINCT qualifier)"))
+        .withColumn("qualifier", F.lit("").cast(peer.schema["qualifier"].dataType))
+    )
+    return compared.withColumn("stands_for", F.lit(1)).unionByName(others, allowMissingColumns=True)
 
 
 def row_findings(differences: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
@@ -63,11 +77,12 @@ def row_findings(differences: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
     max_lag_ms        the widest gap among those
     """
     order = [name for name in COLUMN_NAME if name not in row]
-    shift = sum_so_far("int(peer_ts IS NULL) - int(source_ts IS NULL)")
+    width = "stands_for" if "stands_for" in differences.columns else "1"
+    surplus = f"(int(peer_ts IS NULL) - int(source_ts IS NULL)) * {width}"
     evidence = "min(struct(family, qualifier, source_ts, peer_ts))"
     stale, ahead = "shift = 0 AND source_ts > peer_ts", "shift = 0 AND source_ts < peer_ts"
     return (
-        running(stage(differences), row, order, shift=shift)
+        running(stage(differences), row, order, shift=sum_so_far(surplus))
         .groupBy(*row)
         .agg(
             *named(
@@ -75,7 +90,7 @@ def row_findings(differences: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
                 backward_verdict=f"if(bool_or({ahead}), 'BAD', 'UPDATED')",
                 first_difference=evidence,
                 first_stale=f"{evidence} FILTER (WHERE {stale})",
-                surplus_columns="count(source_ts) - count(peer_ts)",
+                surplus_columns=f"sum({surplus})",
                 lagging_columns="count_if(source_ts > peer_ts)",
                 max_lag_ms="max(if(source_ts > peer_ts, source_ts - peer_ts, NULL))",
             )
@@ -106,8 +121,12 @@ def explain_rows(source: DataFrame, peer: DataFrame, scope: Scope = EVERYTHING)
     The reason is NONE, MISSING_ROW, CELL_COUNT, or else what differs at the first differing
     position: COLUMN, TIMESTAMP or VALUE.
     """
-    rows = presence(scope.apply(source), peer).where("on_source")
-    judged = with_verdicts(rows, find_differences(source, peer, scope))
+    return explain_differences(scope.apply(source), peer, find_differences(source, peer, scope))
+
+
+def explain_differences(source: DataFrame, peer: DataFrame, differences: DataFrame) -> DataFrame:
+    """``explain_rows`` for a source that is already scoped, and whose differences are known."""
+    judged = with_verdicts(presence(source, peer).where("on_source"), differences)
     return judged.selectExpr("row_key", "verdict", f"{REASON} AS reason", "on_peer")
 
 

@@ -3,6 +3,6 @@
 Beside a query stands, where SQL can state it, a ``*_SQL`` constant: the same result written for
 DuckDB as directly as possible and with no regard for scale. The tests compare the two.
 
-A query that saves tables writes them to a new folder under ``spark.checkpoint.dir``. Call the
-job behind it to choose the folder.
+A query that saves tables also takes the folder ``out`` for them. Without one, it uses a new folder
+under ``spark.checkpoint.dir``.
 """

@@ -29,6 +29,11 @@ class Query:
     purpose: str
     sql: str | None
 
+    @property
+    def saves_tables(self) -> bool:
+        """Whether ``run`` takes a folder ``out`` for tables of its own."""
+        return "out" in inspect.signature(self.run).parameters
+
 
 QUERIES = {
     name: Query(function, inspect.getdoc(function), getattr(module, f"{name.upper()}_SQL", None))

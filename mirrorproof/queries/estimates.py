@@ -20,24 +20,24 @@ def approx_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return estimate_row_counts(Exports(spark, folder).copies)
 
 
-def approx_missing_rows(spark: SparkSession, folder: str) -> DataFrame:
+def approx_missing_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """At least 97 percent of the missing rows and no others, from a summary of the peer's keys."""
     exports = Exports(spark, folder)
-    summary = save_key_filter(exports.peer, run_folder(spark, "peer-keys"))
+    summary = save_key_filter(exports.peer, out or run_folder(spark, "peer-keys"))
     return keys_outside(exports.source, summary)
 
 
-def approx_replica_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def approx_replica_overlap(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The share of newest cells that each two copies have in common, to within 0.03."""
-    out = run_folder(spark, "overlap")
+    out = out or run_folder(spark, "overlap")
     copies = Exports(spark, folder).copies
     return sketch_similarities({s: save_cell_sketch(c, f"{out}/{s}") for s, c in copies.items()})
 
 
-def verify_sample(spark: SparkSession, folder: str) -> DataFrame:
+def verify_sample(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The three counters, estimated from a tenth of the rows."""
     exports = Exports(spark, folder)
-    return spot_check(exports.source, exports.peer, run_folder(spark, "sample"), SAMPLE_EVERY)
+    return spot_check(exports.source, exports.peer, out or run_folder(spark, "sample"), SAMPLE_EVERY)
 
 
 def approx_key_splits(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,10 +16,10 @@ from mirrorproof.sources.exports import Exports
 BUCKET_ROWS = 16
 
 
-def range_checksums(spark: SparkSession, folder: str) -> DataFrame:
+def range_checksums(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The key ranges that are in sync, judged from one saved checksum per range and side."""
     exports = Exports(spark, folder)
-    ranges, out = KeyRanges(exports.ranges), run_folder(spark, "checksums")
+    ranges, out = KeyRanges(exports.ranges), out or run_folder(spark, "checksums")
     return compare_checksums(
         save_checksums(exports.source, ranges, f"{out}/source"),
         save_checksums(exports.peer, ranges, f"{out}/peer"),

@@ -178,11 +178,11 @@ FAMILY_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def load_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def load_snapshots(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Save clean snapshots of source and peer, and tally what became of their records."""
     exports = Exports(spark, folder)
     raw = {side: exports.address(f"{side}_cells").read(spark) for side in ("source", "peer")}
-    return loading.load_snapshots(raw, Families(exports.families), run_folder(spark, "snapshots"))
+    return loading.load_snapshots(raw, Families(exports.families), out or run_folder(spark, "snapshots"))
 
 
 LOAD_SNAPSHOTS_SQL = " UNION ALL ".join(
@@ -201,10 +201,10 @@ LOAD_SNAPSHOTS_SQL = " UNION ALL ".join(
 )
 
 
-def table_to_cells(spark: SparkSession, folder: str) -> DataFrame:
+def table_to_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The orders table saved in the cell schema, shown with its values as text."""
     orders = Exports(spark, folder).address("orders").read(spark)
-    cells = loading.convert_table(orders, ORDERS_AS_CELLS, run_folder(spark, "orders"))
+    cells = loading.convert_table(orders, ORDERS_AS_CELLS, out or run_folder(spark, "orders"))
     return cells.selectExpr(*VERSION, "string(value) AS value")
 
 

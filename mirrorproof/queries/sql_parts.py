@@ -22,6 +22,11 @@ SHIPMENTS = f"""(
     FROM (FROM peer_edits QUALIFY row_number() OVER (PARTITION BY edit_id ORDER BY arrived_ms) = 1)
     WHERE server IS NOT NULL AND ts >= {FIRST_WRITE_MS})"""
 
+USABLE_CHANGES = """(
+    FROM (FROM peer_edits QUALIFY row_number() OVER (PARTITION BY edit_id ORDER BY arrived_ms) = 1)
+    WHERE kind = 'DELETE_FAMILY'
+        OR qualifier IS NOT NULL AND (kind = 'DELETE_COLUMN' OR kind = 'PUT' AND value IS NOT NULL))"""
+
 
 def only(cells: str, condition: str) -> str:
     """The records that meet a condition."""
@@ -43,6 +48,13 @@ def same_column(left: str, right: str) -> str:
     return " AND ".join(f"{left}.{key} = {right}.{key}" for key in COLUMN)
 
 
+def covers(edit: str, cell: str) -> str:
+    """The condition that an aliased edit is a delete that covers an aliased version."""
+    return f"""{edit}.row_key = {cell}.row_key AND {edit}.family = {cell}.family
+        AND {edit}.ts >= {cell}.ts AND ({edit}.kind = 'DELETE_FAMILY'
+            OR {edit}.kind = 'DELETE_COLUMN' AND {edit}.qualifier = {cell}.qualifier)"""
+
+
 def in_ranges(records: str) -> str:
     """The records with the ``range_id`` and ``server`` of their key."""
     return f"""(SELECT r.*, k.range_id, k.server

@@ -16,9 +16,9 @@ from mirrorproof.streaming.job import replay_through
 from mirrorproof.streaming.verification import CatchUp, LiveVerdicts
 
 
-def stream_latest_cells(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The table of newest cells that is kept current while source cells arrive."""
-    job = LatestCells(spark, run_folder(spark, "latest-cells"))
+    job = LatestCells(spark, out or run_folder(spark, "latest-cells"))
     return with_hex_values(replay_through(job, Exports(spark, folder).source))
 
 
@@ -27,9 +27,9 @@ STREAM_LATEST_CELLS_SQL = f"""
     FROM {sql.newest("source_cells")}"""
 
 
-def stream_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_row_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The row count and its growth per day, kept current while source cells arrive."""
-    job = RowCounts(spark, run_folder(spark, "row-counts"))
+    job = RowCounts(spark, out or run_folder(spark, "row-counts"))
     return replay_through(job, Exports(spark, folder).source)
 
 
@@ -40,30 +40,30 @@ STREAM_ROW_COUNTS_SQL = f"""
     GROUP BY day_ms"""
 
 
-def stream_verify(spark: SparkSession, folder: str) -> DataFrame:
+def stream_verify(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every row's verdict, kept current while the cells of source and peer arrive."""
     exports = Exports(spark, folder)
-    job = LiveVerdicts(spark, run_folder(spark, "live-verdicts"))
+    job = LiveVerdicts(spark, out or run_folder(spark, "live-verdicts"))
     return replay_through(job, exports.source, exports.peer)
 
 
 STREAM_VERIFY_SQL = f"SELECT row_key, verdict FROM {sql.verdicts()}"
 
 
-def stream_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+def stream_catch_up(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The counters against the frozen source, kept current while the peer's log arrives."""
     exports = Exports(spark, folder)
-    job = CatchUp(exports.source, exports.peer, run_folder(spark, "catch-up"))
+    job = CatchUp(exports.source, exports.peer, out or run_folder(spark, "catch-up"))
     return replay_through(job, exports.edits)
 
 
 STREAM_CATCH_UP_SQL = f"SELECT {sql.COUNTERS} FROM {sql.verdicts(peer=sql.replayed())}"
 
 
-def stream_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
+def stream_delivery_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The last week's source versions that took over a minute to reach the peer, or never did."""
     exports = Exports(spark, folder)
-    out, scope = run_folder(spark, "delivery-check"), Scope(LOG_START_MS, EXPORT_MS)
+    out, scope = out or run_folder(spark, "delivery-check"), Scope(LOG_START_MS, EXPORT_MS)
     job = DeliveryCheck(spark, out, Families(exports.families), scope, SLOW_DELIVERY_MS)
     return replay_through(job, exports.source, exports.edits)
 
@@ -79,9 +79,9 @@ STREAM_DELIVERY_CHECK_SQL = f"""
     HAVING lag_ms IS NULL OR lag_ms > {SLOW_DELIVERY_MS}"""
 
 
-def stream_lag_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lag_windows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Replication lag per server and hour, kept current while deliveries arrive."""
-    job = LagWindows(spark, run_folder(spark, "lag-windows"), FIRST_WRITE_MS, SLOW_DELIVERY_MS)
+    job = LagWindows(spark, out or run_folder(spark, "lag-windows"), FIRST_WRITE_MS, SLOW_DELIVERY_MS)
     return replay_through(job, Exports(spark, folder).edits)
 
 

@@ -3,21 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorproof.jobs.reports import TrackedReport
-from mirrorproof.jobs.upkeep import merge_edits, recheck_rows, repair_copy
+from mirrorproof.jobs.upkeep import merge_edits, recheck_rows, repair_copy, roll_back
 from mirrorproof.model import HOUR_MS
-from mirrorproof.operators import deliveries, edits, repairs
+from mirrorproof.operators import audits, deliveries, edits, repairs
 from mirrorproof.operators.families import Families
 from mirrorproof.operators.scans import with_hex_values
 from mirrorproof.plans.staging import run_folder
 from mirrorproof.queries import sql_parts as sql
-from mirrorproof.queries.migration import FIRST_WRITE_MS, LOG_END_MS, LOG_START_MS, RECHECKS_MS
+from mirrorproof.queries.migration import (
+    EXPORT_MS,
+    FIRST_WRITE_MS,
+    LOG_END_MS,
+    LOG_START_MS,
+    RECHECKS_MS,
+)
 from mirrorproof.sources.exports import Exports
 
 
-def apply_peer_edits(spark: SparkSession, folder: str) -> DataFrame:
+def apply_peer_edits(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The peer's columns after its log has been merged into a saved copy of its snapshot."""
     exports = Exports(spark, folder)
-    merged = merge_edits(exports.peer, exports.edits, run_folder(spark, "merge"))
+    merged = merge_edits(exports.peer, exports.edits, out or run_folder(spark, "merge"))
     return with_hex_values(edits.column_histories(merged))
 
 
@@ -29,10 +35,10 @@ APPLY_PEER_EDITS_SQL = f"""
           FROM merged GROUP BY ALL) USING (row_key, family, qualifier)"""
 
 
-def upsert_report(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """A saved report, brought up to date by verifying only the rows that the log touched."""
     exports = Exports(spark, folder)
-    report = TrackedReport(exports.source, exports.peer, run_folder(spark, "report"))
+    report = TrackedReport(exports.source, exports.peer, out or run_folder(spark, "report"))
     return report.refresh(exports.edits)
 
 
@@ -42,10 +48,10 @@ UPSERT_REPORT_SQL = f"""
     FROM {sql.verdicts()} earlier JOIN {sql.verdicts(peer=sql.replayed())} later USING (row_key)"""
 
 
-def recheck_until_settled(spark: SparkSession, folder: str) -> DataFrame:
+def recheck_until_settled(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The six-hourly check at which each differing row settles: passing lag, or lasting if null."""
     exports = Exports(spark, folder)
-    out = run_folder(spark, "recheck")
+    out = out or run_folder(spark, "recheck")
     rows = recheck_rows(exports.source, exports.peer, exports.edits, RECHECKS_MS, out)
     return rows.withColumnRenamed("settled_check", "settled_round")
 
@@ -99,10 +105,10 @@ BACKLOG_BY_HOUR_SQL = f"""
     GROUP BY ALL"""
 
 
-def repair_peer(spark: SparkSession, folder: str) -> DataFrame:
+def repair_peer(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The writes that bring the peer level with the source, proven on a saved copy."""
     exports = Exports(spark, folder)
-    families, out = Families(exports.families), run_folder(spark, "repair")
+    families, out = Families(exports.families), out or run_folder(spark, "repair")
     return with_hex_values(repair_copy(exports.source, exports.peer, families, out))
 
 
@@ -116,6 +122,62 @@ REPAIR_PEER_SQL = f"""
     WHERE p.ts IS NULL OR p.ts < s.ts OR p.ts = s.ts AND p.value <> s.value"""
 
 
+def rollback_writes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The writes that the source needs if the switch is undone, proven on a saved copy."""
+    exports = Exports(spark, folder)
+    families, out = Families(exports.families), out or run_folder(spark, "rollback")
+    return with_hex_values(roll_back(exports.source, exports.peer, exports.edits, families, out))
+
+
+ROLLBACK_WRITES_SQL = f"""
+    WITH source AS (
+        SELECT *, (SELECT max(d.ts) FROM peer_edits d WHERE {sql.covers("d", "c")}) AS covered_ts
+        FROM {sql.newest("source_cells")} c),
+    writes AS (
+        SELECT row_key, family, qualifier,
+            CASE WHEN s.ts IS NULL THEN 'INSERT' WHEN p.ts > s.ts THEN 'ADVANCE'
+                 WHEN covered_ts IS NOT NULL THEN 'DELETE' END AS action,
+            if(action = 'DELETE', covered_ts, p.ts) AS ts,
+            if(action = 'DELETE', NULL, hex(p.value)) AS value_hex
+        FROM source s FULL JOIN {sql.newest(sql.replayed())} p USING (row_key, family, qualifier))
+    FROM {sql.replicated("writes")} WHERE action IS NOT NULL"""
+
+
+def audit_applied_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes that reached the peer before its export, but were lost, damaged or ignored."""
+    exports = Exports(spark, folder)
+    return audits.unapplied_edits(exports.peer, exports.edits, EXPORT_MS)
+
+
+AUDIT_APPLIED_EDITS_SQL = f"""
+    WITH arrived AS (FROM {sql.USABLE_CHANGES} WHERE arrived_ms < {EXPORT_MS}),
+    judged AS (
+        SELECT edit_id, e.row_key, e.family, e.qualifier, e.ts,
+            CASE WHEN EXISTS (FROM peer_cells c WHERE {sql.covers("e", "c")}) THEN 'NOT_DELETED'
+                 WHEN kind <> 'PUT' OR EXISTS (FROM arrived d WHERE {sql.covers("d", "e")}) THEN NULL
+                 WHEN p.ts IS NULL OR p.ts < e.ts THEN 'NOT_STORED'
+                 WHEN p.ts = e.ts AND p.value <> e.value THEN 'ALTERED' END AS finding
+        FROM arrived e LEFT JOIN {sql.newest("peer_cells")} p ON {sql.same_column("e", "p")})
+    FROM judged WHERE finding IS NOT NULL"""
+
+
+def write_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The source writes that met a client's direct change on the peer, and whose update is lost."""
+    return audits.write_conflicts(Exports(spark, folder).edits)
+
+
+WRITE_CONFLICTS_SQL = f"""
+    WITH changes AS {sql.USABLE_CHANGES}
+    SELECT s.edit_id, s.row_key, s.family, s.qualifier, s.ts,
+        count(*) AS rival_edits, max(r.ts) AS rival_ts,
+        if(bool_or(r.ts > s.ts OR r.ts = s.ts AND (r.kind <> 'PUT' OR r.value > s.value)),
+           'source', 'peer') AS loser
+    FROM changes s JOIN changes r ON r.row_key = s.row_key AND r.family = s.family
+    WHERE s.kind = 'PUT' AND s.server IS NOT NULL AND r.server IS NULL
+        AND r.arrived_ms < s.arrived_ms AND (r.kind = 'DELETE_FAMILY' OR r.qualifier = s.qualifier)
+    GROUP BY s.edit_id, s.row_key, s.family, s.qualifier, s.ts"""
+
+
 def repair_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that must be repaired together because they miss writes of the same batches."""
     exports = Exports(spark, folder)

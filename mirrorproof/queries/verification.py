@@ -1,43 +1,49 @@
 """Verifications: of the whole table, of a scope, and broken down in various ways."""
 
+from dataclasses import astuple
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorproof.functions.columns import named
 from mirrorproof.jobs import reports
 from mirrorproof.jobs.live import verify_live
-from mirrorproof.jobs.resumable import RANGES_PER_STEP, verify_ranges
-from mirrorproof.jobs.verification import verify_table
+from mirrorproof.jobs.resumable import verify_ranges, verify_window
+from mirrorproof.jobs.verification import verify_spans, verify_table
 from mirrorproof.model import HOUR_MS
 from mirrorproof.operators import breakdowns, cutover
 from mirrorproof.operators.families import Families
 from mirrorproof.operators.ranges import KeyRanges
 from mirrorproof.operators.requests import verify_requests
-from mirrorproof.operators.scope import Scope
+from mirrorproof.operators.scope import EVERYTHING, Scope
 from mirrorproof.operators.verdicts import classify_rows, count_verdicts
 from mirrorproof.plans.staging import run_folder
 from mirrorproof.queries import sql_parts as sql
 from mirrorproof.queries.migration import (
     AUDIT_SCOPE,
     EXPORT_MS,
+    IN_FLIGHT_UNTIL_MS,
     LAST_FULL_RUN_MS,
     LAST_MIDNIGHTS_MS,
+    LIVE_WINDOW_END_MS,
+    RECHECKED_SPANS,
 )
 from mirrorproof.sources.exports import MAIN_PEER, Exports
 
 
-def verify_summary(spark: SparkSession, folder: str) -> DataFrame:
+def verify_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The good, bad and updated rows of the whole source against the peer."""
     replicas = Exports(spark, folder).replicas
-    return verify_table(spark, replicas, MAIN_PEER, run_folder(spark, "verify"))
+    return verify_table(spark, replicas, MAIN_PEER, out or run_folder(spark, "verify"))
 
 
 VERIFY_SUMMARY_SQL = f"SELECT {sql.COUNTERS} FROM {sql.verdicts()}"
 
 
-def verify_scoped(spark: SparkSession, folder: str) -> DataFrame:
+def verify_scoped(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The counters of the source's audited week and families against the whole peer."""
-    replicas = Exports(spark, folder).replicas
-    return verify_table(spark, replicas, MAIN_PEER, run_folder(spark, "verify"), AUDIT_SCOPE)
+    replicas, out = Exports(spark, folder).replicas, out or run_folder(spark, "verify")
+    return verify_table(spark, replicas, MAIN_PEER, out, AUDIT_SCOPE)
 
 
 VERIFY_SCOPED_SQL = f"""
@@ -68,10 +74,10 @@ VERIFY_SINCE_SQL = f"""
     FROM {sql.verdicts(sql.only("source_cells", f"ts >= {LAST_FULL_RUN_MS}"))}"""
 
 
-def write_report(spark: SparkSession, folder: str) -> DataFrame:
+def write_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Save every row's verdict and reason, and return the totals of the saved report."""
     exports = Exports(spark, folder)
-    return reports.write_report(exports.source, exports.peer, run_folder(spark, "report"))
+    return reports.write_report(exports.source, exports.peer, out or run_folder(spark, "report"))
 
 
 WRITE_REPORT_SQL = f"""
@@ -113,13 +119,14 @@ VERIFY_REQUEST_BATCH_SQL = f"""
     FROM checked LEFT JOIN counted USING (request_id)"""
 
 
-def verify_resumable(spark: SparkSession, folder: str) -> DataFrame:
+def verify_resumable(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The counters of each key range, from a run that stops after one step and is resumed."""
     exports = Exports(spark, folder)
-    ranges, out = KeyRanges(exports.ranges), run_folder(spark, "ranges")
-    step = min(max((ranges.frame.count() + 1) // 2, 1), RANGES_PER_STEP)
-    verify_ranges(exports.source, exports.peer, ranges, out, step, max_steps=1)
-    return verify_ranges(exports.source, exports.peer, ranges, out, step)
+    ranges, out = KeyRanges(exports.ranges), out or run_folder(spark, "ranges")
+    step = ranges.frame.count() // 2 + 1
+    run = partial(verify_ranges, spark, exports.replicas, MAIN_PEER, ranges, out, EVERYTHING, step)
+    run(max_steps=1)
+    return run()
 
 
 VERIFY_RESUMABLE_SQL = f"""
@@ -129,11 +136,55 @@ VERIFY_RESUMABLE_SQL = f"""
 
 def verify_live_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's verdict after a second reading of both tables has cleared writes in flight."""
-    return verify_live(spark, Exports(spark, folder).replicas, MAIN_PEER, 1, pause_seconds=0)
+    replicas = Exports(spark, folder).replicas
+    return verify_live(spark, replicas, MAIN_PEER, rechecks=1, pause_seconds=0)
 
 
 # Holds for tables at rest, where nothing is in flight.
-VERIFY_LIVE_CLUSTERS_SQL = f"SELECT row_key, verdict, false AS in_flight FROM {sql.verdicts()}"
+VERIFY_LIVE_CLUSTERS_SQL = f"""
+    SELECT row_key, verdict, reason, false AS in_flight FROM {sql.verdicts()}"""
+
+
+def verify_live_window(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The last two days' differing rows and whether they are in flight, with a stop and restart."""
+    exports, out = Exports(spark, folder), out or run_folder(spark, "window")
+    families = Families(exports.families)
+    scope = Scope(LAST_FULL_RUN_MS, LIVE_WINDOW_END_MS, families.replicated_names())
+    arrivals = exports.edits.where(_ARRIVES_IN_TIME)
+    run = partial(verify_window, spark, exports.replicas, MAIN_PEER, families, arrivals, out, scope)
+    run(steps=2, max_steps=1)
+    return run(steps=2)
+
+
+_ARRIVES_IN_TIME = f"arrived_ms >= {EXPORT_MS} AND arrived_ms < {IN_FLIGHT_UNTIL_MS}"
+
+VERIFY_LIVE_WINDOW_SQL = f"""
+    WITH source AS (FROM {sql.replicated("source_cells")}
+                    WHERE ts >= {LAST_FULL_RUN_MS} AND ts < {LIVE_WINDOW_END_MS}),
+    owed AS (
+        SELECT row_key, EXISTS (FROM peer_edits e
+            WHERE kind = 'PUT' AND e.value IS NOT NULL AND {sql.same_column("s", "e")}
+                AND e.ts >= s.ts AND {_ARRIVES_IN_TIME}) AS arrives
+        FROM {sql.newest("source")} s
+        WHERE NOT EXISTS (FROM peer_cells p WHERE {sql.same_column("s", "p")} AND p.ts >= s.ts))
+    SELECT row_key, verdict, reason, coalesce(bool_and(arrives), false) AS in_flight
+    FROM {sql.verdicts("source")} LEFT JOIN owed USING (row_key)
+    WHERE verdict <> 'GOOD' GROUP BY ALL"""
+
+
+def verify_key_span(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The counters and missing rows of some stretches of keys, such as one that was copied anew."""
+    replicas, out = Exports(spark, folder).replicas, out or run_folder(spark, "spans")
+    return verify_spans(spark, replicas, MAIN_PEER, RECHECKED_SPANS, out)
+
+
+VERIFY_KEY_SPAN_SQL = f"""
+    SELECT start_key, stop_key, {sql.COUNTERS},
+        count(*) FILTER (reason = 'MISSING_ROW') AS missing_rows
+    FROM (VALUES {", ".join(str(astuple(span)) for span in RECHECKED_SPANS)})
+        AS spans(start_key, stop_key)
+    LEFT JOIN {sql.verdicts()} ON start_key <= row_key AND (stop_key = '' OR row_key < stop_key)
+    GROUP BY ALL"""
 
 
 def verify_both_directions(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import BinaryType, LongType, StringType
 
 from mirrorproof.model import CELL
+from mirrorproof.sources.saved import WRITE_NUMBER, SavedTable
 
 # Text must be in the default collation, the only one that compares like its bytes.
 BYTES = (StringType(), BinaryType())
@@ -57,13 +59,16 @@ class TableAddress:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it is now. For file formats, files added later are not seen."""
+        """The table as it is now, which may be one that a stream keeps.
+
+        For file formats, files added later are not seen.
+        """
         reader = spark.read.options(**self.options)
         try:
             if self.format == CATALOG:
                 spark.catalog.refreshTable(self.location)
                 return reader.table(self.location)
-            return reader.format(self.format).load(self.location)
+            return self._load(spark, reader.format(self.format))
         except Exception as error:
             cause = str(error).partition("\n\tat ")[0]
             raise TableError(f"cannot read {self.location} as {self.format}: {cause}") from error
@@ -72,6 +77,15 @@ class TableAddress:
         """The table, checked against the cell schema."""
         return as_cells(self.read(spark), self.location)
 
+    def _load(self, spark: SparkSession, reader: DataFrameReader) -> DataFrame:
+        try:
+            return reader.load(self.location)
+        except AnalysisException:
+            kept = SavedTable(spark, self.location)
+            if self.format == "parquet" and kept.exists():
+                return kept.read().drop(WRITE_NUMBER)
+            raise
+
 
 @dataclass(frozen=True)
 class Replicas:

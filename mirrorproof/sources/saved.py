@@ -1,4 +1,4 @@
-"""Parquet tables that jobs write again and again without ever deleting anything.
+"""Tables that grow write by write: the state of streams, upserts and resumable runs.
 
 Every write goes to a new subfolder and counts once Spark has marked it complete. A reader never
 sees half a write, a failed run leaves the last good table in place, and repeating a write doubles
@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,19 @@ from pyspark.sql.types import StructType
 
 from mirrorproof.plans.joins import keep_keys
 from mirrorproof.plans.staging import Staged
+from mirrorproof.sources.folders import Folder
 
 WRITE_NAME = re.compile(r"v(?P<first>\d+)-(?P<last>\d+)-[0-9a-f]+")
-MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# Files are sorted by key and have short pages, so that Parquet's page index finds single keys.
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "parquet.page.row.count.limit": "256",
+}
+
+# Up to this many keys are named to the scan. Spark tests each only in a list of at most ten.
+MAX_NAMED_KEYS = 1000
+KEYS_PER_LIST = 10
 
 # The column in which a keyed table notes the write that each record came with.
 WRITE_NUMBER = "_write"
@@ -52,19 +63,12 @@ class SavedTable:
         """The table as it is, or as it was ahead of write number ``before``."""
         return self._load(self._current(before))
 
-    def replace(
-        self, frame: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def replace(self, frame: DataFrame, number: int | None = None) -> DataFrame:
         """Make ``frame`` the whole table and return it as read back.
 
         A stream passes its batch as the ``number``, so that a repeated batch supersedes itself.
         """
-        write = self._write(frame, 0, self._numbered(number), partition_by)
-        saved = self._load([write])
-        if partition_by and not saved.inputFiles():
-            # Without records there are no partitions, and so no file to carry the schema.
-            saved.write.mode("append").parquet(write.path)
-        return saved
+        return self._load([self._write(frame, 0, self._numbered(number))])
 
     def append(self, frame: DataFrame) -> None:
         """Add the records of ``frame``, all of them or none."""
@@ -82,25 +86,20 @@ class SavedTable:
 
     def _current(self, before: int | None = None) -> list[Write]:
         """The latest complete writes that together cover every number once, newest first."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self.folder)
-        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        entries = files.listStatus(root) if files.exists(root) else ()
-        names = filter(None, (WRITE_NAME.fullmatch(e.getPath().getName()) for e in entries))
+        root = Folder(self.spark, self.folder)
+        names = filter(None, map(WRITE_NAME.fullmatch, root.names()))
         writes = (Write(int(n["last"]), int(n["first"]), f"{self.folder}/{n[0]}") for n in names)
         chain = []
         for write in sorted(writes, reverse=True):
             wanted = before is None or write.last < before
-            if wanted and files.exists(hadoop_path(write.path, "_SUCCESS")):
+            if wanted and root.holds(write.path.rpartition("/")[2], "_SUCCESS"):
                 chain.append(write)
                 before = write.first
         return chain
 
-    def _write(
-        self, frame: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()
-    ) -> Write:
+    def _write(self, frame: DataFrame, first: int, last: int) -> Write:
         path = f"{self.folder}/v{first:06d}-{last:06d}-{uuid.uuid4().hex[:8]}"
-        frame.write.option(MARK_SUCCESS, "true").parquet(path, partitionBy=partition_by or None)
+        frame.write.options(**WRITE_OPTIONS).parquet(path)
         self._schema = frame.schema
         return Write(last, first, path)
 
@@ -135,13 +134,13 @@ class KeyedTable(SavedTable):
     ) -> DataFrame:
         """The table, or only the records matching ``keys``, which holds some key columns.
 
-        The other records are dropped ahead of the merge, so they are not shuffled for it. A
+        Pages without such a key are skipped, and other records are dropped ahead of the merge. A
         caller that does not mind superseded records can do without the merge.
         """
         writes = self._current(before)
         records = self._load(writes)
         if keys is not None:
-            records = keep_keys(_within_bounds(records, keys.frame), keys)
+            records = keep_keys(_near_keys(records, keys), keys)
         return (self.merge(records) if merged and len(writes) > 1 else records).drop(WRITE_NUMBER)
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
@@ -156,11 +155,9 @@ class KeyedTable(SavedTable):
             changes = self.merge(self._load(folded).unionByName(latest))
         self._write(changes, min((write.first for write in folded), default=number), number)
 
-    def _write(
-        self, frame: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()
-    ) -> Write:
+    def _write(self, frame: DataFrame, first: int, last: int) -> Write:
         numbered = frame.withColumn(WRITE_NUMBER, F.lit(last))
-        return super()._write(numbered, first, last, partition_by)
+        return super()._write(numbered.sortWithinPartitions(*self.key), first, last)
 
     def _last_written(self, records: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in records.columns if name not in self.key))
@@ -168,9 +165,28 @@ class KeyedTable(SavedTable):
         return latest.select(*self.key, "latest.*")
 
 
-def _within_bounds(records: DataFrame, keys: DataFrame) -> DataFrame:
-    """Limit numeric keys to their span. Ids and hours grow with time, so this skips old files."""
-    for name in (name for name, kind in keys.dtypes if kind == "bigint"):
-        least, greatest = keys.agg(F.min(name), F.max(name)).first()
-        records = records.where(F.col(name).between(least, greatest))
-    return records
+def _near_keys(records: DataFrame, keys: Staged) -> DataFrame:
+    """Give the scan filters that every one of the ``keys`` passes, so that it can skip the rest.
+
+    Few keys are named. Of many, numeric ones are limited to their span: ids and hours grow with
+    time, so this still skips the old files.
+    """
+    if keys.rows > MAX_NAMED_KEYS:
+        for name in (name for name, kind in keys.frame.dtypes if kind == "bigint"):
+            least, greatest = keys.frame.agg(F.min(name), F.max(name)).first()
+            records = records.where(F.col(name).between(least, greatest))
+        return records
+    spelled = keys.frame.selectExpr(*(_literal(*column) for column in keys.frame.dtypes))
+    for name, literals in zip(keys.frame.columns, zip(*spelled.collect())):
+        if None not in literals:
+            lists = batched(sorted(set(literals)), KEYS_PER_LIST)
+            records = records.where(" OR ".join(f"{name} IN ({', '.join(some)})" for some in lists))
+    return records if keys.rows else records.limit(0)
+
+
+def _literal(name: str, kind: str) -> str:
+    """SQL that spells a value as SQL; null for invalid UTF-8, which a pushed filter would garble."""
+    if kind not in ("string", "binary"):
+        return f"string({name})"
+    spelled = f"""concat("{kind}(X'", hex({name}), "')")"""
+    return f"if(is_valid_utf8({name}), {spelled}, NULL)" if kind == "string" else spelled

@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from mirrorproof.functions.columns import named
 from mirrorproof.model import COLUMN, COUNTERS, ROW, VERDICTS
 from mirrorproof.operators.edits import (
+    ROW_FAMILY,
     cells_as_states,
+    covered_columns,
     edits_as_states,
+    family_deletes,
     merge_states,
-    visible_columns,
 )
 from mirrorproof.operators.sides import pair_columns
 from mirrorproof.operators.verdicts import STAMPS, count_verdicts, differing_columns, with_verdicts
@@ -20,31 +22,41 @@ from mirrorproof.streaming.job import StreamJob
 DIFFERENCE = (*COLUMN, "source_ts", "peer_ts")
 
 
+class Differences(KeyedTable):
+    """The columns that differ, from which alone a verdict follows."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/differences", DIFFERENCE, _net_differences)
+
+    def update(self, paired: DataFrame, number: int) -> DataFrame:
+        """Take in the new state of some paired columns, and return those with their stamps."""
+        changed = stage(paired.selectExpr(*COLUMN, *STAMPS, "NOT source <=> peer AS differs"))
+        entries = changed.frame.where("differs").selectExpr(*DIFFERENCE, "1L AS weight")
+        if self.exists(number):
+            earlier = self.read(number, changed.select(*COLUMN), merged=False)
+            entries = entries.union(earlier.selectExpr(*DIFFERENCE, "-weight"))
+        self.upsert(_net_differences(entries), number)
+        return changed.frame
+
+
 class LiveVerdicts(StreamJob):
     """Keeps every source row's verdict in ``<folder>/report`` while both copies' cells arrive.
 
-    A streaming aggregate holds the newest cells and yields the columns that a batch changes. The
-    columns that differ, from which alone a verdict follows, are kept in a table. So a batch never
-    reads a whole row again, even if it touches the widest one every time.
+    A streaming aggregate holds the newest cells and yields the columns that a batch changes. So a
+    batch never reads a whole row again, even if it touches the widest one every time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.differences = KeyedTable(spark, f"{folder}/differences", DIFFERENCE, _net_differences)
+        self.differences = Differences(spark, folder)
         self.report = KeyedTable(spark, f"{folder}/report", ROW, _latest_verdicts)
 
     def combine(self, source: DataFrame, peer: DataFrame) -> DataFrame:
         return pair_columns(source, peer)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        changed = stage(batch.selectExpr(*COLUMN, *STAMPS, "NOT source <=> peer AS differs"))
-        entries = changed.frame.where("differs").selectExpr(*DIFFERENCE, "1L AS weight")
-        if self.differences.exists(number):
-            earlier = self.differences.read(number, changed.select(*COLUMN), merged=False)
-            entries = entries.union(earlier.selectExpr(*DIFFERENCE, "-weight"))
-        self.differences.upsert(_net_differences(entries), number)
-
-        rows = stage(changed.frame.groupBy(*ROW).agg(*named(on_source="count(source_ts) > 0")))
+        changed = self.differences.update(batch, number)
+        rows = stage(changed.groupBy(*ROW).agg(*named(on_source="count(source_ts) > 0")))
         verdicts = with_verdicts(rows.frame, self.differences.read(number + 1, rows.select(*ROW)))
         self.report.upsert(verdicts.select(*ROW, "verdict", "on_source"), number)
 
@@ -56,13 +68,15 @@ class CatchUp(StreamJob):
     """Follows the peer's log, and saves the counters against a frozen source after each batch.
 
     A family delete reaches columns that it does not name, which state looked up by column could
-    not find. The columns are therefore kept in a table, and a batch reads its rows from there.
+    not find. The columns are therefore kept in a table, from which a batch reads those it reaches.
     """
 
     def __init__(self, source: DataFrame, peer: DataFrame, folder: str):
         super().__init__(source.sparkSession, folder)
         self.snapshots = cells_as_states(source, peer)
         self.columns = KeyedTable(self.spark, f"{folder}/columns", COLUMN, merge_states)
+        self.wiped = KeyedTable(self.spark, f"{folder}/wiped", ROW_FAMILY, _latest_wipes)
+        self.differences = Differences(self.spark, folder)
         self.report = KeyedTable(self.spark, f"{folder}/report", ROW)
         self.counters = SavedTable(self.spark, f"{folder}/counters")
 
@@ -75,9 +89,9 @@ class CatchUp(StreamJob):
         return edits_as_states(edits)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.columns.upsert(merge_states(batch), number)
-        touched = stage(batch.select(*ROW).distinct())
-        differences = differing_columns(visible_columns(self.columns.read(number + 1, touched)))
+        changed = self.differences.update(self._reached_columns(batch, number), number)
+        touched = stage(changed.select(*ROW).distinct())
+        differences = self.differences.read(number + 1, touched)
         rows = self.report.read(number, touched).withColumnRenamed("verdict", "old_verdict")
         judged = with_verdicts(rows, differences).select(*ROW, "old_verdict", "verdict")
         moved = stage(judged.where("verdict <> old_verdict")).frame
@@ -91,11 +105,25 @@ class CatchUp(StreamJob):
     def result(self) -> DataFrame:
         return self.counters.read()
 
+    def _reached_columns(self, batch: DataFrame, number: int) -> DataFrame:
+        """Save a batch's states, and return the columns that it names or wipes as they are now."""
+        states = stage(merge_states(batch))
+        edited, wipes = states.where("qualifier IS NOT NULL"), stage(family_deletes(states.frame))
+        self.columns.upsert(edited.frame, number)
+        self.wiped.upsert(wipes.frame, number)
+        by_name, by_family = (
+            self.columns.read(number + 1, keys, merged=False)
+            for keys in (edited.select(*COLUMN), wipes.select(*ROW_FAMILY))
+        )
+        wiped = self.wiped.read(number + 1, stage(states.frame.select(*ROW_FAMILY).distinct()))
+        return covered_columns(merge_states(by_name.union(by_family)), wiped)
+
     def _verify_snapshots(self) -> None:
         """Fill the tables as write 0. The counters come last, so they mark it as done."""
         columns = self.columns.replace(merge_states(self.snapshots), 0)
+        entries = differing_columns(columns).selectExpr(*DIFFERENCE, "1L AS weight")
         rows = columns.where("source.ts IS NOT NULL").select(*ROW).distinct()
-        verdicts = with_verdicts(rows, differing_columns(columns)).select(*ROW, "verdict")
+        verdicts = with_verdicts(rows, self.differences.replace(entries, 0)).select(*ROW, "verdict")
         self.counters.replace(count_verdicts(self.report.replace(verdicts, 0)), 0)
 
 
@@ -104,6 +132,10 @@ def _net_differences(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*DIFFERENCE).agg(*named(weight="sum(weight)")).where("weight <> 0")
 
 
+def _latest_wipes(records: DataFrame) -> DataFrame:
+    return records.groupBy(*ROW_FAMILY).agg(*named(wiped_ts="max(wiped_ts)"))
+
+
 def _latest_verdicts(records: DataFrame) -> DataFrame:
     """A row stays a source row even if a later batch brings only the peer's side of it."""
     merged = named(verdict=f"max_by(verdict, {WRITE_NUMBER})", on_source="bool_or(on_source)")

@@ -1,6 +1,7 @@
 """Helpers for writing small tables and comparing results."""
 
 import re
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -77,6 +78,21 @@ def assert_matches_sql(result, folder, statement: str) -> None:
     assert_records(result, expected)
 
 
+def records_read(spark, work) -> int:
+    """How many records the tasks of ``work()`` read from files and checkpoints."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def settings(spark, values: dict):
     """Spark settings that hold within a ``with`` block."""

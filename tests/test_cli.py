@@ -4,10 +4,9 @@ import json
 
 import pytest
 
-from mirrorproof import SavedTable
 from mirrorproof.cli import main
 from mirrorproof.queries.catalog import QUERIES
-from mirrorproof.queries.migration import AUDIT_SCOPE
+from mirrorproof.queries.migration import AUDIT_SCOPE, RECHECKED_SPANS
 from tests.support import assert_matches_sql, run_sql
 
 
@@ -56,10 +55,42 @@ def test_live(run, awkward, tables):
     assert run("live", *tables, "--pause=0") == expected(awkward, "verify_summary")
 
 
+def test_live_and_resumed_runs_take_a_scope(run, awkward, tables):
+    scope = f"--start={AUDIT_SCOPE.start_ms}", f"--end={AUDIT_SCOPE.end_ms}", "--families=info,money"
+    assert run("live", *tables, *scope, "--pause=0") == expected(awkward, "verify_scoped")
+    ranges = run("resume", *tables, *scope, f"--ranges={awkward}/key_ranges.parquet", "--step=99")
+    assert [tuple(map(sum, zip(*ranges)))[1:]] == expected(awkward, "verify_scoped")
+
+
+def test_span(run, awkward, tables):
+    keys = [part for span in RECHECKED_SPANS for part in ("--keys", span.start_key, span.stop_key)]
+    assert run("span", *tables, *keys) == expected(awkward, "verify_key_span")
+    assert main(["span", *tables, "--keys", "b", "a"]) == 2
+
+
+def test_window(run, awkward, tables):
+    options = f"--log={awkward}/peer_edits.parquet", f"--declared={awkward}/column_families.parquet"
+    assert run("window", *tables, *options, "--steps=1", "--max-steps=0") == [(False,)]
+    [(_, bad, updated)] = expected(awkward, "verify_summary")
+    assert sum(row[-1] for row in run("window", *tables, *options, "--steps=1")) == bad + updated
+
+
+def test_loaded_and_converted_tables_are_verified_by_their_paths(run, samples, tmp_path):
+    for _ in range(2):
+        for name in ("load_snapshots", "table_to_cells"):
+            run("query", name, samples / "sf0.001", "--out", tmp_path / name)
+    loaded = (tmp_path / f"load_snapshots/{side}/cells" for side in ("source", "peer"))
+    [counters] = run("verify", *loaded, "--out", tmp_path)
+    assert min(counters) > 0
+    orders = tmp_path / "table_to_cells/cells"
+    [(count,)] = run_sql(samples / "sf0.001", "SELECT count(*) FROM orders")[1]
+    assert run("verify", orders, orders, "--out", tmp_path) == [(count, 0, 0)]
+
+
 def test_a_query_is_printed_or_saved(run, spark, awkward, tmp_path):
     assert run("query", "missing_rows", awkward) == expected(awkward, "missing_rows")
     run("query", "missing_rows", awkward, "--out", tmp_path)
-    saved = SavedTable(spark, tmp_path / "missing_rows").read()
+    saved = spark.read.parquet(str(tmp_path / "missing_rows"))
     assert_matches_sql(saved, awkward, QUERIES["missing_rows"].sql)
 
 
@@ -74,8 +105,10 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     [
         (["--known-peer=5=elsewhere"], "unknown peer"),
         (["--start=9", "--end=3"], "before the start"),
+        (["--families=info,inof"], "unknown families: ['inof']"),
     ],
 )
-def test_refusals_end_with_status_2(spark, tables, capsys, options, complaint):
-    assert main(["verify", *tables, *options]) == 2
+@pytest.mark.parametrize("command", ["verify", "report", "live"])
+def test_refusals_end_with_status_2(spark, tables, capsys, command, options, complaint):
+    assert main([command, *tables, *options]) == 2
     assert complaint in capsys.readouterr().err

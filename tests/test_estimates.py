@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from mirrorproof import KeyRanges, SavedTable
+from mirrorproof import KeyRanges
 from mirrorproof.jobs.exchange import save_key_filter
 from mirrorproof.jobs.verification import spot_check
 from mirrorproof.operators import summaries
@@ -99,12 +99,12 @@ def test_sampled_counters(spark, folder):
 
 
 def test_a_spot_check_saves_true_verdicts_of_keys_chosen_by_the_key_alone(spark, awkward, tmp_path):
-    exports, sample = Exports(spark, awkward), SavedTable(spark, tmp_path / "sample")
+    exports, sample = Exports(spark, awkward), str(tmp_path / "sample")
     spot_check(exports.source, exports.peer, str(tmp_path), every=3)
-    first = records(sample.read())
+    first = records(spark.read.parquet(sample))
     assert first and first <= Counter(exact(awkward, rows.CLASSIFY_ROWS_SQL))
     spot_check(exports.source.union(exports.source), exports.standby, str(tmp_path), every=3)
-    assert_records(sample.read().select("row_key"), [(key,) for key, _ in first])
+    assert_records(spark.read.parquet(sample).select("row_key"), [(key,) for key, _ in first])
 
 
 def test_key_splits(spark, folder):

@@ -1,6 +1,8 @@
 """What the batch jobs save, and how they behave when stopped or run again."""
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
+from functools import partial
 
 import pytest
 
@@ -8,7 +10,6 @@ from mirrorproof import (
     Families,
     KeyRanges,
     Replicas,
-    SavedTable,
     Scope,
     TableAddress,
     TableError,
@@ -19,11 +20,14 @@ from mirrorproof import (
 from mirrorproof.jobs.live import verify_live
 from mirrorproof.jobs.loading import convert_table, load_snapshots
 from mirrorproof.jobs.reports import TrackedReport
-from mirrorproof.jobs.resumable import verify_ranges
-from mirrorproof.jobs.upkeep import merge_edits, recheck_rows, repair_copy
+from mirrorproof.jobs.resumable import verify_ranges, verify_window
+from mirrorproof.jobs.runs import RunMismatch
+from mirrorproof.jobs.upkeep import merge_edits, recheck_rows, repair_copy, roll_back
+from mirrorproof.jobs.verification import verify_spans
 from mirrorproof.operators.conversion import CellMapping
+from mirrorproof.operators.scope import KeySpan
 from mirrorproof.sources.cells import as_cells
-from tests.support import assert_records, cells, frame, parse_cells
+from tests.support import assert_records, cells, frame, parse_cells, records_read
 
 SOURCE = {"good": "a:x@1=v", "late": "a:x@1=v a:x@2=w", "lost": "a:x@1=v", "newer": "a:x@1=v"}
 PEER = {"good": "a:x@1=v", "late": "a:x@1=v", "newer": "a:x@3=z", "own": "a:x@1=v"}
@@ -52,7 +56,7 @@ def out(tmp_path):
 
 @pytest.fixture
 def saved(spark, out):
-    return lambda name: SavedTable(spark, f"{out}/{name}").read()
+    return lambda name: spark.read.parquet(f"{out}/{name}")
 
 
 @pytest.fixture
@@ -108,15 +112,78 @@ def test_a_tracked_report_verifies_again_only_the_rows_in_the_log(spark, source,
     assert_records(TrackedReport(source, frame(spark, []), out).refresh(edits), expected)
 
 
-def test_finished_ranges_are_neither_verified_again_nor_counted_twice(spark, source, peer, out):
-    starts = [(4, "", None), (3, "h", None), (2, "lo", None), (1, "z", None)]
-    ranges = KeyRanges(frame(spark, starts, "key_ranges"))
-    early = [(4, 1, 0, 0), (3, 0, 1, 0)]
-    assert_records(verify_ranges(source, peer, ranges, out, 2, max_steps=1), early)
+def key_ranges(spark, *starts: str) -> KeyRanges:
+    return KeyRanges(frame(spark, [(-n, key, None) for n, key in enumerate(starts)], "key_ranges"))
+
+
+def test_finished_ranges_are_neither_verified_again_nor_counted_twice(spark, source, replicas, out):
+    run = partial(verify_ranges, spark, replicas, "5", key_ranges(spark, "", "h", "lo", "z"), out)
+    early = [(0, 1, 0, 0), (-1, 0, 1, 0)]
+    assert_records(run(ranges_per_step=2, max_steps=1), early)
     # The peer is perfect by the restart, which only the unfinished ranges may reflect.
+    source.write.mode("overwrite").parquet(replicas.peers["5"].location)
     for _ in range(2):
-        counters = verify_ranges(source, source, ranges, out, 1)
-        assert_records(counters, [*early, (2, 2, 0, 0), (1, 0, 0, 0)])
+        assert_records(run(ranges_per_step=1), [*early, (-2, 2, 0, 0), (-3, 0, 0, 0)])
+
+
+def test_a_restart_on_other_terms_is_refused(spark, replicas, out):
+    ranges = key_ranges(spark, "", "h")
+    assert_records(verify_ranges(spark, replicas, "5", ranges, out, max_steps=0), [])
+    for changed, arguments in {
+        "peer": (replace(replicas, peers={"5": replicas.source}), "5", ranges, out),
+        "ranges": (replicas, "5", key_ranges(spark, "", "i"), out),
+        "scope": (replicas, "5", ranges, out, Scope(2)),
+    }.items():
+        with pytest.raises(RunMismatch, match=f"differs in: {changed}$"):
+            verify_ranges(spark, *arguments)
+
+
+def test_more_steps_read_no_more_of_an_unsorted_table(spark, tmp_path):
+    columns = "string(id % 1000) AS row_key, 'a' AS family, string(id) AS qualifier, id AS ts"
+    table = TableAddress(str(tmp_path / "table"))
+    spark.sql(f"SELECT {columns}, X'' AS value FROM range(8000)").write.parquet(table.location)
+    run = partial(verify_ranges, spark, Replicas(table, {"1": table}), "1", key_ranges(spark, *"02345678"))
+    in_two, in_eight = (
+        records_read(spark, partial(run, str(tmp_path / str(size)), ranges_per_step=size))
+        for size in (4, 1)
+    )
+    assert 16_000 <= in_two == pytest.approx(in_eight, rel=0.02)
+
+
+def test_a_window_is_resumed_and_tells_writes_in_flight(spark, replicas, families, out, saved):
+    arrivals = log(
+        spark, ("PUT", "late", "a", "x", 2, b"w", 9), ("PUT", "lost", "a", "x", 0, b"v", 9)
+    )
+    run = partial(verify_window, spark, replicas, "5", families, arrivals, out, steps=3)
+    assert run(max_steps=2) is None
+    with pytest.raises(RunMismatch, match="scope"):
+        run(Scope(2))
+    with pytest.raises(ValueError, match="undeclared families"):
+        run(Scope.of(families="b"))
+    for _ in range(2):
+        run()
+    assert_records(
+        saved("differences"),
+        [
+            ("late", "BAD", "TIMESTAMP", True),
+            ("lost", "UPDATED", "MISSING_ROW", False),
+            ("newer", "UPDATED", "TIMESTAMP", False),
+        ],
+    )
+
+
+def test_a_span_holds_its_start_but_not_its_stop(spark, replicas, out, saved):
+    spans = [KeySpan("lost", "newer"), KeySpan("lo"), KeySpan("", "good"), KeySpan("late", "late")]
+    assert_records(
+        verify_spans(spark, replicas, "5", spans, out),
+        [
+            ("lost", "newer", 0, 0, 1, 1),
+            ("lo", "", 0, 0, 2, 1),
+            ("", "good", 0, 0, 0, 0),
+            ("late", "late", 0, 0, 0, 0),
+        ],
+    )
+    assert_records(saved("problems"), [("lost", "UPDATED", "MISSING_ROW")])
 
 
 def test_writes_in_flight_are_cleared_by_a_later_reading(spark, replicas):
@@ -132,13 +199,34 @@ def test_writes_in_flight_are_cleared_by_a_later_reading(spark, replicas):
     assert_records(
         verify_live(spark, replicas, "5", rechecks=1, sleep=time_passes),
         [
-            ("good", "GOOD", False),
-            ("late", "GOOD", True),
-            ("busy", "GOOD", True),
-            ("raced", "GOOD", True),
-            ("slow", "BAD", False),
-            ("lost", "UPDATED", False),
-            ("newer", "UPDATED", False),
+            ("good", "GOOD", "NONE", False),
+            ("late", "GOOD", "NONE", True),
+            ("busy", "GOOD", "NONE", True),
+            ("raced", "GOOD", "NONE", True),
+            ("slow", "BAD", "TIMESTAMP", False),
+            ("lost", "UPDATED", "MISSING_ROW", False),
+            ("newer", "UPDATED", "TIMESTAMP", False),
+        ],
+    )
+
+
+def test_a_busy_column_is_cleared_if_the_source_shows_only_its_newest_version(spark):
+    def show(view, **rows):
+        cells(spark, **rows).createOrReplaceTempView(view)
+
+    def time_passes(_):
+        show("live_source", busy="a:x@9=i", stuck="a:x@9=i", half="a:x@5=e a:y@5=e", old="a:x@1=a")
+        show("live_peer", busy="a:x@8=h", stuck="a:x@4=d", half="a:x@5=e")
+
+    show("live_source", busy="a:x@5=e", stuck="a:x@5=e", half="a:x@5=e a:y@5=e", old="a:x@1=a")
+    show("live_peer", busy="a:x@4=d", stuck="a:x@4=d")
+    source, peer = (TableAddress(view, "catalog") for view in ("live_source", "live_peer"))
+    assert_records(
+        verify_live(spark, Replicas(source, {"1": peer}), "1", Scope(2), 1, sleep=time_passes),
+        [
+            ("busy", "GOOD", "NONE", True),
+            ("stuck", "BAD", "TIMESTAMP", False),
+            ("half", "UPDATED", "CELL_COUNT", False),
         ],
     )
 
@@ -211,6 +299,30 @@ def test_a_repair_keeps_the_peers_own_data(spark, families, out, saved):
     assert_records(saved("cells"), parse_cells(k=mended))
 
 
+def test_a_rollback_takes_the_peers_news_but_not_its_losses(spark, families, out, saved):
+    source = cells(spark, k="a:old@1=v a:lost@9=v a:hurt@9=v a:gone@1=v a:gone@3=v a:back@2=v")
+    peer = cells(spark, k="a:old@7=w a:hurt@9=z a:gone@3=v local:x@9=v")
+    edits = log(
+        spark,
+        ("DELETE_FAMILY", "k", "a", None, 3, None, 0),
+        ("DELETE_COLUMN", "k", "a", "gone", 5, None, 0),
+        ("PUT", "k", "a", "back", 4, b"w", 0),
+        ("PUT", "k", "a", "new", 4, b"w", 0),
+        ("PUT", "k", "a", "covered", 3, b"w", 0),
+    )
+    assert_records(
+        roll_back(source, peer, edits, families, out).drop("row_key", "family"),
+        [
+            ("old", "ADVANCE", 7, b"w"),
+            ("back", "ADVANCE", 4, b"w"),
+            ("new", "INSERT", 4, b"w"),
+            ("gone", "DELETE", 5, None),
+        ],
+    )
+    restored = "a:old@1=v a:old@7=w a:lost@9=v a:hurt@9=v a:back@2=v a:back@4=w a:new@4=w"
+    assert_records(saved("cells"), parse_cells(k=restored))
+
+
 def test_a_settled_row_stays_settled_and_lasting_ones_are_saved(spark, source, peer, out, saved):
     edits = log(
         spark,

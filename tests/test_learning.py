@@ -122,6 +122,14 @@ def test_planted_faults_come_out_as_the_leading_patterns(spark):
     ]
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_rows_lost_at_random_form_no_pattern(spark, samples, size):
+    exports = Exports(spark, str(samples / size))
+    peer = exports.source.where("pmod(xxhash64(row_key), 20) > 0")
+    [remainder] = mismatch_patterns(exports.source, peer, KeyRanges(exports.ranges)).collect()
+    assert remainder[:6] == (1, "MISSING_ROW", None, None, None, None)
+
+
 @pytest.mark.parametrize("exports", ["awkward", "empty"])
 def test_patterns_count_every_differing_row_once(spark, request, exports):
     folder = request.getfixturevalue(exports)

@@ -4,12 +4,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql.functions import col
 
 from mirrorproof import Replicas, SavedTable, TableAddress, TableError
+from mirrorproof.model import COLUMN
 from mirrorproof.plans.staging import stage
 from mirrorproof.sources import saved
 from mirrorproof.sources.cells import as_cells
 from mirrorproof.sources.saved import KeyedTable
+from mirrorproof.sources.tables import save_table
 from tests.support import assert_records, cells, frame, parse_cells
 
 PAIRS = "key bigint, note string"
@@ -75,11 +78,40 @@ def test_a_write_that_fails_or_is_cut_short_stays_invisible(spark, tmp_path):
 
 
 def test_an_empty_split_table_can_be_read_by_a_later_run(spark, tmp_path):
-    SavedTable(spark, tmp_path).replace(frame(spark, [], PAIRS), partition_by=["note"])
-    later = SavedTable(spark, tmp_path).read()
+    save_table(frame(spark, [], PAIRS), tmp_path / "table", partition_by=["note"])
+    later = spark.read.parquet(str(tmp_path / "table"))
     assert (later.columns, later.count()) == (["key", "note"], 0)
 
 
+def test_a_result_is_replaced_only_by_a_complete_one_and_nothing_is_deleted(spark, tmp_path):
+    table = str(tmp_path / "table")
+    first = save_table(frame(spark, [(1, "old")], PAIRS), table)
+    with pytest.raises(PySparkException):
+        save_table(first.selectExpr("key", "string(raise_error('lost')) AS note"), table)
+    save_table(first.selectExpr("key + 1 AS key", "note"), table)
+    assert_records(spark.read.parquet(table), [(2, "old")])
+    assert_records(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), [(2, "old")])
+    assert_records(spark.read.parquet(f"{tmp_path}/_history/table-before-*"), [(1, "old")])
+
+
+def test_cells_that_a_stream_keeps_can_be_opened_by_their_folder(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, COLUMN)
+    for written in ("a:x@1=v", "a:y@2=w"):
+        table.upsert(cells(spark, k=written))
+    assert_records(TableAddress(str(tmp_path)).read(spark), parse_cells(k="a:x@1=v a:y@2=w"))
+
+
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_keys_with_any_bytes_are_found_again(spark, tmp_path, kind):
+    raw = [b"", b"it's", b"\\", b"\xff\xfe", "é".encode() * 90, *(b"%d" % n for n in range(30))]
+    rows = frame(spark, zip(raw, range(99)), "key binary, n int").withColumn("key", col("key").cast(kind))
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.replace(rows)
+    for wanted in ([3], [0, 1, 2, *range(4, 28)], []):
+        keys = stage(rows.where(col("n").isin(wanted)).select("key"))
+        assert_records(table.read(keys=keys).select("n"), zip(wanted))
+
+
 def test_upserts_fold_and_can_be_repeated_and_read_as_of_any_number(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(saved, "FOLD_EVERY", 2)
     table, history = KeyedTable(spark, tmp_path, ["key"]), [{}]

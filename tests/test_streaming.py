@@ -1,7 +1,10 @@
 """Streams keep their results current, and end with the exact one even after a crash."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from mirrorproof import Families, Scope
 from mirrorproof.operators.scans import with_hex_values
@@ -12,7 +15,7 @@ from mirrorproof.sources.exports import Exports
 from mirrorproof.streaming.cells import LatestCells, RowCounts
 from mirrorproof.streaming.deliveries import DeliveryCheck, LagWindows
 from mirrorproof.streaming.verification import CatchUp, LiveVerdicts
-from tests.support import assert_matches_sql, assert_records, cells, frame
+from tests.support import assert_matches_sql, assert_records, cells, frame, records_read
 
 # How to make each job, the tables it reads, and the statement of its result.
 JOBS = {
@@ -89,6 +92,42 @@ def test_a_batch_that_is_saved_but_not_acknowledged_counts_once(
     feed(restarted, *(table.limit(0) for table in tables))
     assert_matches_sql(with_hex_values(restarted.result()), awkward, statement)
 
+    # Records that come again in a later batch change nothing either.
+    feed(restarted, *(table.where("hash(*) % 3 = 0") for table in tables))
+    assert_matches_sql(with_hex_values(restarted.result()), awkward, statement)
+
+
+def test_a_batch_of_one_record_reads_a_small_share_of_the_state(spark, tmp_path):
+    key = "if(id % 3 = 0, 'wide', string(xxhash64(id))) AS row_key, 'a' AS family"
+    source = spark.sql(f"SELECT {key}, string(id) AS qualifier, 2L AS ts, X'' AS value FROM range(150000)")
+    stale = source.withColumn("ts", F.expr("if(row_key = 'wide', ts, 1L)"))
+    cell = cells(spark, wide="a:9@3=v")
+    edit = frame(spark, [(1, "PUT", "wide", "a", "9", 3, b"v", None, 3)], "peer_edits")
+
+    counts, verdicts = RowCounts(spark, f"{tmp_path}/a"), LiveVerdicts(spark, f"{tmp_path}/b")
+    catch_up = CatchUp(source, stale, f"{tmp_path}/c")
+    counts.apply(counts.combine(source), 1)
+    verdicts.apply(verdicts.combine(source, stale), 1)
+    feed(catch_up, edit.limit(0))
+    for job, inputs in ((counts, [cell]), (verdicts, [cell, cell]), (catch_up, [edit])):
+        assert 0 < records_read(spark, partial(job.apply, job.combine(*inputs), 2)) < 15_000
+    assert_records(catch_up.result(), [(0, 100_000, 1)])
+
+
+def test_a_late_record_moves_its_row_to_an_earlier_day(spark, tmp_path):
+    job = RowCounts(spark, str(tmp_path))
+    feed(job, cells(spark, a="f:x@86400000=v", b="f:x@86400000=v", c="f:x@172800000=v"))
+    feed(job, cells(spark, a="f:x@86400000=v", c="f:x@86399999=v"))
+    assert_records(job.result(), [(0, 1, 1), (86_400_000, 2, 3)])
+
+
+def test_an_earlier_delivery_that_is_read_later_takes_the_change_to_its_hour(spark, tmp_path):
+    job = LagWindows(spark, str(tmp_path), not_before_ms=5, slow_ms=10)
+    for batch in ([(1, 5, 3_600_000), (2, 5, 15), (3, 4, 9)], [(1, 5, 16), (2, 5, 15)]):
+        edits = [(n, "PUT", "k", "a", "x", ts, b"", "north", at) for n, ts, at in batch]
+        feed(job, frame(spark, edits, "peer_edits"))
+    assert_records(job.result(), [("north", 0, 2, 1, 11)])
+
 
 def test_a_flag_is_corrected_when_the_delivery_turns_up(spark, tmp_path):
     families = Families(frame(spark, [("a", 1, None, True)], "column_families"))
