@@ -58,7 +58,7 @@ class LeakSearch:
         return firsts, hashes[firsts]
 
     def overlap(self, part: np.ndarray, nearby: np.ndarray) -> float:
-        """The overlap of the words of a question or answer with those ``nearby``; 0 if it is empty."""
+        """The overlap of a question or answer with the words ``nearby``; 0 if it is empty."""
         run = min(self.run_words, len(part))
         if not run:
             return 0.0
@@ -68,7 +68,7 @@ class LeakSearch:
 
 @dataclass(frozen=True)
 class Benchmark:
-    """Test ``items`` and the names of their columns. Without an ``answer``, see COMPLETION_SHARE."""
+    """Test ``items`` and their columns. Without an ``answer``, ``COMPLETION_SHARE`` applies."""
 
     items: DataFrame
     identifier: str = "item_id"
@@ -85,8 +85,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and leaked item: the id, ``item_id``, ``score`` and both overlaps.
 
-    Every retrieved item is verified, however many there are. It has leaked if ``min_overlap`` of its
-    question, or of question and answer together, is there; ``question_overlap`` and
+    Every retrieved item is verified, however many there are. It has leaked if ``min_overlap`` of
+    its question, or of question and answer together, is there; ``question_overlap`` and
     ``answer_overlap`` say which. Null texts are empty, and an item with fewer words than a term
     matches nothing. Repeated items count once, while repeated documents each get their rows.
     """
@@ -140,7 +140,8 @@ class ItemIndex:
         row, item, score = row[first], item[first], np.maximum.reduceat(score[order], bounds[:-1])
 
         hits = zip(item, passage[first], passage[last])
-        question, answer, both = np.reshape([self._overlaps(words, *hit) for hit in hits], (-1, 3)).T
+        overlaps = [self._overlaps(words, *hit) for hit in hits]
+        question, answer, both = np.reshape(overlaps, (-1, 3)).T
         leaked = np.maximum(question, both) >= self.search.min_overlap
         leaks = structs(
             item_id=self.ids.take(item),

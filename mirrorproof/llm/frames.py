@@ -1,4 +1,4 @@
-"""Adding results to a caller's table, and removing rows from it, whatever its columns are called."""
+"""Adding results to a caller's table and removing rows from it, whatever its columns are named."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -7,13 +7,16 @@ from functools import cached_property
 import numpy as np
 
 from mirrorproof.llm.arrays import bounds_of, run_bounds, unroll
-from mirrorproof.llm.words import Words
+from mirrorproof.llm.words import Words, code_points
 
 # The shortest term that may be matched with 0, 1 and 2 edits, and how far such a match is trusted.
 SHORTEST_TERMS = (1, 4, 7)
 TRUST = (1.0, 0.8, 0.5)
 MAX_EDITS = len(TRUST) - 1
 
+# Among letters, the digits 0 to 9 also match these look-alikes, without an edit.
+DIGITS_AS_LETTERS = "oizeasgtbg"
+
 # An automaton has one bit per prefix of its word, in 64 bits.
 MAX_TERM_LENGTH = 60
 
@@ -166,6 +169,10 @@ class Trie:
         """For each word and each letter of the alphabet, bit ``i`` if it is the word's i-th."""
         walker, place = unroll(lengths)
         codes = words.folded[words.starts[chosen][walker] + place]
+        is_digit = codes - np.uint32(ord("0")) < len(DIGITS_AS_LETTERS)
+        disguised = is_digit & (np.bincount(walker, ~is_digit) > 0)[walker]
+        codes = np.append(codes, code_points(DIGITS_AS_LETTERS)[codes[disguised] - ord("0")])
+        walker, place = np.append(walker, walker[disguised]), np.append(place, place[disguised])
         letter = np.searchsorted(self.alphabet, codes, "right") - 1
         bits = (self.alphabet[letter] == codes).astype(np.uint64) << (place + 1).astype(np.uint64)
         positions = np.zeros(len(chosen) * len(self.alphabet), np.uint64)

@@ -49,8 +49,8 @@ class MinHash:
         count = self.bands * self.band_rows
         drawn = scramble(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(self.seed * count))
         factors, offsets = (drawn >> 32).astype(np.uint32) | 1, drawn.astype(np.uint32)
-        least = [np.minimum.reduceat(a * shingles + b, bounds[:-1]) for a, b in zip(factors, offsets)]
-        return np.column_stack(least)
+        permuted = (a * shingles + b for a, b in zip(factors, offsets))
+        return np.column_stack([np.minimum.reduceat(values, bounds[:-1]) for values in permuted])
 
     def fingerprint(self, text: Column | str) -> Column:
         """The signature of a whole text as bytes. Null counts as the empty text."""
@@ -74,7 +74,7 @@ class MinHash:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of values on which two fingerprints agree: an estimate of the Jaccard similarity."""
+    """The share of values on which two fingerprints agree, which estimates their similarity."""
     width = F.lit(VALUE_BYTES)
     places = F.sequence(F.lit(1), F.length(left), width)
     agreeing = F.filter(places, lambda at: left.substr(at, width) == right.substr(at, width))
@@ -116,7 +116,7 @@ def near_duplicate_classes(
 
 
 def jaccard_roots(texts: list[str], shingle_words: int, threshold: float) -> np.ndarray:
-    """For each text, the first one that a chain of similarities of ``threshold`` or more reaches."""
+    """For each text, the first one reached by a chain of similarities of ``threshold`` or up."""
     shingles, bounds = Words.of(texts).ngrams(shingle_words)
     order = np.argsort(shingles, kind="stable")
     shingles, rows = shingles[order], unroll(np.diff(bounds))[0][order]

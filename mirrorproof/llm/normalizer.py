@@ -37,7 +37,7 @@ class CharacterMap:
         self.terminators = np.flatnonzero(self.replacements == 0)
 
     def longest_rules(self, source: np.ndarray, starts: np.ndarray):
-        """For each start: the length of the longest rule there, or 0, and its replacement's place."""
+        """For each start: the length of its longest rule, or 0, and its replacement's place."""
         lengths, places = np.zeros((2, len(starts)), np.int64)
         walkers, nodes, depth = np.arange(len(starts)), np.full(len(starts), self.offset[0]), 0
         # No rule holds a zero byte, so one at the end stops every walk.

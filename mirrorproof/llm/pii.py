@@ -29,9 +29,9 @@ SELF_TAUGHT_PENALTY = 100.0
 def find_pii(documents: DataFrame, model: Field, text: str = "text") -> DataFrame:
     """Add the ``spans`` of personal data in each whole text, without a shuffle.
 
-    A span has one of the ``KINDS``, a start and an exclusive end in code points. They are ordered by
-    start, then as the kinds are listed. Spans of different kinds may overlap, and the model never
-    removes one that a pattern found. A null or empty text has none.
+    A span has one of the ``KINDS``, a start and an exclusive end in code points. They are ordered
+    by start, then as the kinds are listed. Spans of different kinds may overlap, and the model
+    never removes one that a pattern found. A null or empty text has none.
     """
     shared = share(documents.sparkSession, model)
 
@@ -86,7 +86,7 @@ def fit_pii(
         return minimize(loss, seed.flat(), penalty, steps)
 
     marked = F.transform(spans, lambda span: F.struct(*(span[name] for name in SPAN_TYPE.names)))
-    examples = annotated.select(text_or_empty(text).alias("text"), marked.cast(SPANS).alias("spans"))
+    examples = annotated.select(text_or_empty(text), marked.cast(SPANS)).toDF("text", "spans")
     with Scratch(annotated.sparkSession) as scratch:
         sample = scratch.stage(bounded_sample(examples, "text", max_examples))
         return seed.with_parameters(fit_in_shards(sample, fit, seed.flat()))
@@ -101,7 +101,9 @@ def bootstrap_pii(documents: DataFrame, text: str = "text", max_examples: int =
     texts = documents.select(text_or_empty(text).alias("text"))
     with Scratch(documents.sparkSession) as scratch:
         marked = scratch.stage(find_pii(bounded_sample(texts, "text", max_examples), seed_field()))
-        return fit_pii(marked.frame, max_examples=max_examples, penalty=SELF_TAUGHT_PENALTY, steps=10)
+        return fit_pii(
+            marked.frame, max_examples=max_examples, penalty=SELF_TAUGHT_PENALTY, steps=10
+        )
 
 
 def tag(model: Field, texts: list[str]) -> list[list[Span]]:

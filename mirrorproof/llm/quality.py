@@ -59,7 +59,7 @@ class HashedTexts:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``weights`` that all grades share, and the ascending ``thresholds`` of grades 1 and up."""
+    """The ``weights`` that all grades share, and the rising ``thresholds`` of grades 1 and up."""
 
     weights: np.ndarray
     thresholds: np.ndarray

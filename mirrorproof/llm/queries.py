@@ -129,8 +129,8 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the tokens of every line of every document, so that they add up to the document's."""
     counted = count_by_delimiter(Corpus(spark, folder).documents, byte_vocabulary())
-    lines = counted.select("doc_id", "n_tokens", F.posexplode("section_tokens").alias("line", "part"))
-    return lines.selectExpr(
+    lines = F.posexplode("section_tokens").alias("line", "part")
+    return counted.select("doc_id", "n_tokens", lines).selectExpr(
         "doc_id",
         "line",
         "part.start AS start_char",
@@ -142,7 +142,7 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Put the documents into eight shards of near-equal bytes, in the order of their texts' hash."""
+    """Put the documents into eight shards of near-equal bytes, ordered by a hash of the text."""
     text = text_or_empty("text")
     measured = Corpus(spark, folder).documents.select(
         "doc_id",
@@ -151,7 +151,13 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.xxhash64(text).alias("text_hash"),
     )
     return assign_shards(measured, SHARDS, F.col("text_hash"), F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -169,7 +175,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     return find_pii(documents, bootstrap_pii(documents)).select(
         "doc_id",

@@ -43,7 +43,7 @@ def assign_shards(
     tolerance: float = 0.01,
     identifier: str = "doc_id",
 ) -> DataFrame:
-    """Add each row's ``shard``, and its ``slot`` there, which counts from 0 in the order of the key.
+    """Add each row's ``shard``, and its ``slot`` there, counted from 0 in the order of the key.
 
     ``sort_key`` is an integer, such as a hash of the text, with null first. A null or negative
     ``size`` counts as 0. Every boundary between shards lies within ``tolerance`` times a shard's
@@ -77,7 +77,7 @@ def assign_shards(
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Save the result of ``assign_shards`` as ``<folder>/shard=N``, without another exchange.
 
-    Taken in the order of their names, a shard's files hold its rows by slot. The folder must be new.
+    In the order of their names, a shard's files hold its rows by slot. The folder must be new.
     """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 

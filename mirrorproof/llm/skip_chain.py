@@ -1,7 +1,7 @@
 """The skip-chain graph of a text (Sutton and McCallum, 2004), and the weights it starts from.
 
-Chain edges join the words of a phrase. Skip edges join the mentions of a word, however far apart, in
-any case and with or without digits after it. Mentions also share their potentials: together they
+Chain edges join the words of a phrase. Skip edges join the mentions of a word, however far apart,
+in any case and with or without digits after it. Mentions also share their potentials: together they
 pay once for what the word looks like, while a cue at any of them counts in full.
 """
 
@@ -19,9 +19,7 @@ from mirrorproof.llm.words import Words, code_points, hash_stretches
 Label = IntEnum("Label", "none name secret number", start=0)
 Edge = IntEnum("Edge", "PHRASE SENTENCE_START REPEATED SIMILAR", start=0)
 Cue = IntEnum("Cue", "NONE TITLE NAME SECRET NUMBER MAILBOX FILLER ROLE", start=0)
-Shape = IntEnum(
-    "Shape", "LOWER CAPITALISED SENTENCE_START MAILBOX DIGITS MIXED KEY_LIKE", start=0
-)
+Shape = IntEnum("Shape", "LOWER CAPITALISED SENTENCE_START MAILBOX DIGITS MIXED KEY_LIKE", start=0)
 
 # Words that announce personal data, words that may stand between, and impersonal mailboxes.
 CUE_WORDS = {
@@ -178,6 +176,7 @@ class _Description:
         is_digit = words.folded - np.uint32(ord("0")) < 10
         self.shapes = self._shapes(words, is_digit)
         self.cue_words = _cue_of(self.hashes)
+        self.announces = (self.cue_words > Cue.NONE) & (self.cue_words < Cue.MAILBOX)
         self.cues = self._cues()
         # The full stop of "Dr." ends no sentence.
         titled = (self.cues == Cue.TITLE) & (self.shapes == Shape.SENTENCE_START)
@@ -193,10 +192,10 @@ class _Description:
         self.keys = stems ^ scramble(np.arange(1, len(texts) + 1, dtype=np.uint64))[self.rows]
 
     def can_take_label(self) -> np.ndarray:
+        """Which words become nodes. A cue word does not, unless it is given as a secret."""
         secrets = self.keys[self.cues == Cue.SECRET]
         notable = (self.shapes != Shape.LOWER) | self.glued | np.isin(self.keys, secrets)
-        announces = (self.cue_words > Cue.NONE) & (self.cue_words < Cue.MAILBOX)
-        return notable & ~self.claimed & (~announces | (self.cues == Cue.SECRET))
+        return notable & ~self.claimed & (~self.announces | (self.cues == Cue.SECRET))
 
     def continue_at(self, nodes: np.ndarray) -> np.ndarray:
         """Whether each node carries on the phrase of the node before it."""
@@ -210,6 +209,7 @@ class _Description:
         return adjacent & (self.glued[nodes] | spaced & (capitals | digits))
 
     def also_in_lower_case(self, nodes: np.ndarray) -> np.ndarray:
+        """Whether each node's text also uses it as an ordinary word."""
         plain = np.sort(self.keys[(self.shapes == Shape.LOWER) & ~self.claimed])
         keys = self.keys[nodes]
         return np.append(plain, np.uint64(0))[np.searchsorted(plain, keys)] == keys
@@ -234,11 +234,12 @@ class _Description:
         cues = np.zeros(len(self.rows), np.int64)
         assigned = self._gap_holds("=:")
         same_text = np.append(~self.opens_text, False)
-        position = np.flatnonzero((self.cue_words > Cue.NONE) & (self.cue_words < Cue.MAILBOX))
+        no_title = (self.cue_words == Cue.TITLE) & (self.shapes == Shape.LOWER)
+        position = np.flatnonzero(self.announces & ~no_title)
         cue = self.cue_words[position]
         for fillers in range(3):
             position, cue = position[same_text[position + 1]] + 1, cue[same_text[position + 1]]
-            # "name" and "key" are everyday words, so it takes a colon or the like to make them cues.
+            # "name" and "key" are everyday words, and cues only before a colon or the like.
             introduced = assigned[position] | (fillers > 0) & (self.shapes[position] != Shape.LOWER)
             counts = introduced | (cue == Cue.NUMBER) | (cue == Cue.TITLE) & (fillers == 0)
             cues[position[counts]] = cue[counts]
@@ -248,7 +249,8 @@ class _Description:
 
     def _claim(self, text: str, origin: int, kind: str, start: int, end: int) -> None:
         mailbox_end = text.index("@", start) if kind == "email" else start
-        first, domain, last = np.searchsorted(self.ends, origin + [start, mailbox_end, end], "right")
+        edges = origin + np.array([start, mailbox_end, end])
+        first, domain, last = np.searchsorted(self.ends, edges, "right")
         self.claimed[first:last] = True
         for word in range(first, domain):
             spelled = text[self.starts[word] - origin : self.ends[word] - origin]
@@ -257,7 +259,7 @@ class _Description:
                 self.shapes[word], self.cues[word] = Shape.MAILBOX, Cue.MAILBOX
 
     def _gap_holds(self, characters: str) -> np.ndarray:
-        """Whether the gap before each word has one of the ``characters`` in its first two places."""
+        """Whether the gap before each word has one of the ``characters`` first or second."""
         return np.isin(self.gap, code_points(characters), kind="sort").any(axis=0)
 
 

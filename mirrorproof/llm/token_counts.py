@@ -183,7 +183,8 @@ def _attribute(
     counts, starts, ends = sections
     origins, rows = bounds_of(list(map(len, texts))), unroll(counts)[0]
     lengths = np.diff(origins)[rows]
-    starts, ends = _disjoint(*(origins[rows] + np.clip(edge, 0, lengths) for edge in (starts, ends)))
+    clipped = (origins[rows] + np.clip(edge, 0, lengths) for edge in (starts, ends))
+    starts, ends = _disjoint(*clipped)
 
     # The interval join: token spans are sorted, so each section meets one range of them.
     filled = np.flatnonzero(starts < ends)

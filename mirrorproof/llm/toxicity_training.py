@@ -156,6 +156,7 @@ def _near_terms(lexicon: Lexicon, texts: list[str]) -> pa.ListArray:
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the score to the labels by logistic regression, from three numbers per example."""
     measured = score_toxicity(examples, model).select("evidence", "n_words", "label").toArrow()
+    measured = measured.sort_by([(name, "ascending") for name in measured.column_names])
     evidence, n_words, labels = (column.to_numpy() for column in measured.columns)
     features, toxic = score_features(evidence, n_words), labels > 0
 

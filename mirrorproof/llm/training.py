@@ -22,7 +22,7 @@ REMEMBERED_STEPS = 8
 
 
 def bounded_sample(frame: DataFrame, key: str, at_most: int) -> DataFrame:
-    """Up to ``at_most`` distinct rows, drawn by a hash of ``key`` so that a retry draws the same."""
+    """Up to ``at_most`` distinct rows, drawn by a hash of ``key`` so a retry draws the same."""
     lot = F.xxhash64(F.lit("training sample"), key) / 2.0**64 + 0.5
     # Thinning first keeps the input of the final top-k in proportion to the sample.
     share = (1.2 * at_most + 100) / max(frame.count(), 1)
@@ -76,7 +76,7 @@ def fit_in_shards(
 
 
 def minimize(loss: Objective, prior: np.ndarray, penalty: float, steps: int) -> np.ndarray:
-    """L-BFGS on a loss and its gradient, plus ``penalty`` on the squared distance from ``prior``."""
+    """L-BFGS on a loss and its gradient, plus ``penalty`` on the squared distance to ``prior``."""
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         value, gradient = loss(weights)

@@ -70,10 +70,11 @@ def response_records(
         F.sha1(body).alias("sha1"),
         *(F.lit(None).cast("string").alias(name) for name in RECORD if "refers_to" in name),
     )
-    records = records.withColumn("payload_digest", _base32(F.col("sha1")))
-    return records.withColumn("record_id", _uuid("capture_id", "date", "target_uri", "sha1")).select(
-        *RECORD
-    )
+    derived = {
+        "payload_digest": _base32(F.col("sha1")),
+        "record_id": _uuid("capture_id", "date", "target_uri", "sha1"),
+    }
+    return records.withColumns(derived).select(*RECORD)
 
 
 def deduplicate(records: DataFrame, min_payload_bytes: int = 0) -> DataFrame:

@@ -19,7 +19,7 @@ VARIANTS = ["as shipped", "nmt_nfkc", "nfkc_cf", "spaces kept", "suffix", "symbo
 
 @pytest.fixture(scope="module", params=VARIANTS)
 def models(request):
-    """Our model and the library's, for the shipped vocabulary under other normalisation settings."""
+    """Our model and the library's, for the shipped vocabulary under various normalisations."""
     serialized, variant = piece_model().serialized, request.param
     if variant != "as shipped":
         schema = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")

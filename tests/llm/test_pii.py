@@ -17,7 +17,7 @@ from mirrorproof.llm.crf import Field, Graph
 from mirrorproof.llm.pii import SPANS, bootstrap_pii, find_pii, fit_pii, redact_pii, tag
 from mirrorproof.llm.pii_patterns import pattern_spans
 from mirrorproof.llm.skip_chain import Edge, seed_field
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, shuffles
+from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, shuffles, slopes
 
 FRAGMENTS = [*"a0.@-+ (_é\n", "1", "25", "256", "0007", "4111 1111", "1111", "x@y.z", "1.2.", "+49"]
 
@@ -87,11 +87,8 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_loops(ends, error):
 def test_the_gradient_is_that_of_the_loss():
     field, graph = small_field([(0, 1), (1, 2), (2, 3), (0, 3)])
     labels, point = np.array([0, 0, 2, 1, 1]), field.flat()
-    slopes = [
-        np.subtract(*(field.with_parameters(point + s * step).loss(graph, labels)[0] for s in (1, -1)))
-        for step in 1e-3 * np.eye(len(point))
-    ]
-    assert field.loss(graph, labels)[1] == pytest.approx(np.array(slopes) / 2e-3, abs=5e-3)
+    measured = slopes(lambda at: field.with_parameters(at).loss(graph, labels)[0], point, 1e-3)
+    assert field.loss(graph, labels)[1] == pytest.approx(measured, abs=5e-3)
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import pytest
 
 from mirrorproof.llm import training
 from mirrorproof.llm.quality import HashedTexts, fit_quality, grade_quality, ordinal_loss
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, shuffles
+from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, shuffles, slopes
 from tests.support import frame
 
 RATINGS = "doc_id bigint, grade int"
@@ -24,11 +24,8 @@ def test_the_gradient_is_that_of_the_loss():
     rng = random.Random(12)
     features = HashedTexts.of(["", *(graded_text(rng, n % 4) for n in range(11))], 16)
     rated, point = np.arange(12) % 4, np.random.default_rng(0).normal(size=19) / 9
-    slopes = [
-        np.subtract(*(ordinal_loss(point + s * step, 16, features, rated)[0] for s in (1, -1))) / 2e-6
-        for step in 1e-6 * np.eye(19)
-    ]
-    assert ordinal_loss(point, 16, features, rated)[1] == pytest.approx(slopes, abs=1e-5)
+    measured = slopes(lambda at: ordinal_loss(at, 16, features, rated)[0], point, 1e-6)
+    assert ordinal_loss(point, 16, features, rated)[1] == pytest.approx(measured, abs=1e-5)
 
 
 @pytest.mark.parametrize("shard_bytes", [10**9, 80_000])
@@ -62,8 +59,9 @@ def test_no_ratings_give_the_middle_grade_and_wrong_ones_are_refused(spark):
 def test_the_sample_is_bounded_and_independent_of_order_and_repeats(spark):
     table = documents(spark, map(str, range(500)))
     ratings = frame(spark, [(n, 1) for n in range(500)], RATINGS)
+    doubled = table.union(table), ratings.union(ratings).repartition(3)
     samples = [
         sorted(training.labelled_texts(*tables, "grade", "doc_id", "text", 40).collect())
-        for tables in ((table, ratings), (table.union(table), ratings.union(ratings).repartition(3)))
+        for tables in ((table, ratings), doubled)
     ]
     assert len(samples[0]) == 40 and samples[0] == samples[1]

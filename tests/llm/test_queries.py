@@ -77,7 +77,8 @@ def test_leaks_are_the_documents_that_hold_an_item(spark, folder, texts):
 
 
 def test_revisits(spark, folder):
-    assert_matches_sql(queries.archive_revisits(spark, folder), folder, queries.ARCHIVE_REVISITS_SQL)
+    result = queries.archive_revisits(spark, folder)
+    assert_matches_sql(result, folder, queries.ARCHIVE_REVISITS_SQL)
 
 
 def test_lines_cover_each_document(spark, folder, texts):

@@ -35,7 +35,8 @@ def plain_simhash(text: str | None) -> int:
 def clustered(count: int) -> list[int]:
     rng = random.Random(5)
     centres = [0, 2**64 - 1, rng.getrandbits(64)]
-    flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(count))
+    bits = [1 << bit for bit in range(64)]
+    flips = (sum(rng.sample(bits, rng.randint(0, 5))) for _ in range(count))
     return sorted({rng.choice(centres) ^ flip for flip in flips} | {1 << 63, 1})
 
 

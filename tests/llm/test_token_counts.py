@@ -61,7 +61,8 @@ def test_each_rule_on_sections_with_gaps_and_in_any_order(spark, encoding, rule)
 def test_sections_are_clipped_and_overlaps_go_to_the_first(spark):
     sections = [(3, 99), (-5, 7), (None, 9), (2, None), None, (9, 4)]
     rows = [(0, "one two three", sections), (1, "one two", None), (2, None, [(0, 5)])]
-    counted = count_by_sections(spark.createDataFrame(rows, SECTIONED), byte_vocabulary(), "sections")
+    table = spark.createDataFrame(rows, SECTIONED)
+    counted = count_by_sections(table, byte_vocabulary(), "sections")
     assert by_id(counted, "n_tokens", "unattributed_tokens", "section_tokens.tokens") == [
         (3, 0, [1, 2, 0, 0, 0, 0]),
         (2, 2, []),

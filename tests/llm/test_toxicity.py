@@ -60,9 +60,9 @@ def test_the_longest_term_is_matched_and_anything_else_is_refused():
 
 
 def test_misspellings_are_found_with_their_spans_but_harmless_words_are_not():
-    hits = assess("😀 NUMSKUL, tw3rp and a sticker")["hits"]
+    hits = assess("😀 NUMSKUL, twurp and a sticker, d1mw17 57 5717637")["hits"]
     found = [(hit["term"], hit["start"], hit["end"], hit["edits"]) for hit in hits]
-    assert found == [("numbskull", 2, 9, 2), ("twerp", 11, 16, 1)]
+    assert found == [("numbskull", 2, 9, 2), ("twerp", 11, 16, 1), ("dimwit", 32, 38, 0)]
 
 
 @pytest.mark.parametrize(

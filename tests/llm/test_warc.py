@@ -47,11 +47,12 @@ def test_records_come_back_exactly_and_each_is_a_gzip_member(spark, tmp_path):
             members.append(inflater.decompress(rest))
             assert inflater.eof
             rest = inflater.unused_data
-    assert [len(list(warc_format.parse(member))) for member in members if member] == [1] * len(bodies)
+    records_in_each = [len(list(warc_format.parse(member))) for member in members if member]
+    assert records_in_each == [1] * len(bodies)
 
 
 def test_the_latest_capture_is_the_original_even_of_a_hot_payload(spark, tmp_path, any_limits):
-    rows = [(n, f"http://example.com/{n}", "hot" if n % 3 else f"page {n % 20}") for n in range(150)]
+    rows = [(n, f"http://example.com/{n}", "hot" if n % 3 else f"p{n % 20}") for n in range(150)]
     rows += [(200, None, None), (201, None, ""), (202, None, "é")]
     frame(spark, rows, PAGES).toPandas().to_parquet(tmp_path / "pages.parquet")
     result = queries.archive_revisits(spark, str(tmp_path), str(tmp_path / "out"))
@@ -87,7 +88,7 @@ def test_merging_a_later_crawl_points_old_revisits_at_the_new_original(spark):
     first = warc.deduplicate(captures(spark, [(1, "u", "same"), (2, "u", "same")]))
     assert records(warc.deduplicate(first)) == records(first)
     merged = warc.deduplicate(first.union(captures(spark, [(3, "new", "same")])))
-    assert_records(merged.select("capture_id", "refers_to_uri"), [(1, "new"), (2, "new"), (3, None)])
+    assert_records(merged["capture_id", "refers_to_uri"], [(1, "new"), (2, "new"), (3, None)])
     assert_records(outcome(first.where("capture_id = 1")), [(1, "revisit", None, None)])
 
 

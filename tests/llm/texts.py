@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -59,6 +61,12 @@ def smallest_relatives(count: int, linked) -> list[int]:
     return labels
 
 
+def slopes(function, point: np.ndarray, step: float) -> list[float]:
+    """A gradient by central differences."""
+    moves = step * np.eye(len(point))
+    return [(function(point + move) - function(point - move)) / (2 * step) for move in moves]
+
+
 def shuffles(result) -> int:
     """The number of exchanges that Spark plans for a DataFrame."""
     return result._jdf.queryExecution().executedPlan().toString().count("Exchange ")
