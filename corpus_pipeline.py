@@ -38,11 +38,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and count ``n_chars`` anew (null for a null text)."""
-    return redact_pii(docs, bootstrap_pii(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = redact_pii(docs, bootstrap_pii(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the ``ids``, their byte ``offsets``, ``n_tokens``, and whether decoding is ``lossless``."""
+    """Add the ``ids``, their ``offsets``, ``n_tokens``, and whether decoding is ``lossless``."""
     encoded = encode_pieces(docs, piece_model(), with_decoded=True)
     summary = {
         "n_tokens": F.size("ids").cast("long"),
