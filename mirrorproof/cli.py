@@ -99,7 +99,8 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of exports."""
     query = QUERIES[options.name]
-    result = query.run(spark, options.folder, **({"out": options.out} if query.saves_tables else {}))
+    destination = {"out": options.out} if query.saves_tables else {}
+    result = query.run(spark, options.folder, **destination)
     if options.out is None:
         return result
     saved = save_table(result, f"{options.out}/{options.name}")
@@ -123,7 +124,7 @@ def _declared(spark: SparkSession, options: argparse.Namespace) -> Families:
 
 
 def _scope(spark: SparkSession, options: argparse.Namespace) -> Scope:
-    """The scope that was asked for. A misspelt family would look like a clean audit, so is refused."""
+    """The scope asked for. A misspelt family is refused: it would look like a clean audit."""
     scope = Scope.of(options.start, options.end, options.families)
     if scope.families and options.declared:
         _declared(spark, options).require_declared(scope.families)

@@ -87,8 +87,8 @@ def verify_window(
 
     Saves ``row_key, verdict, reason, in_flight`` of every differing row in
     ``<folder>/differences`` and returns them. ``arrivals`` is the peer's log from its snapshot on,
-    for as long as a write may take. A row is in flight if the peer owes it cells, and each has a put
-    there. The log is read after the last step, so a restart also sees what arrived meanwhile.
+    for as long as a write may take. A row is in flight if the peer owes it cells, and each has a
+    put there. The log is read after the last step, so a restart sees what arrived meanwhile.
 
     An undeclared family is refused, and so is a restart with another peer or scope.
     """

@@ -14,7 +14,7 @@ from mirrorproof.plans.staging import stage
 def unapplied_edits(peer: DataFrame, edits: DataFrame, snapshot_ms: int) -> DataFrame:
     """The edits that arrived before the peer's snapshot but do not show in it, with a ``finding``.
 
-    A delete is NOT_DELETED if the snapshot holds a version that it covers. A put that no such delete
+    A delete is NOT_DELETED if the snapshot holds a version that it covers. A put that no delete
     covers is NOT_STORED if its column is absent or older, and ALTERED if its value is another.
     """
     arrived = stage(_first_usable(edits.where(f"arrived_ms < {snapshot_ms}"))).frame

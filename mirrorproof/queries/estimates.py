@@ -36,8 +36,8 @@ def approx_replica_overlap(spark: SparkSession, folder: str, out: str | None = N
 
 def verify_sample(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The three counters, estimated from a tenth of the rows."""
-    exports = Exports(spark, folder)
-    return spot_check(exports.source, exports.peer, out or run_folder(spark, "sample"), SAMPLE_EVERY)
+    exports, out = Exports(spark, folder), out or run_folder(spark, "sample")
+    return spot_check(exports.source, exports.peer, out, SAMPLE_EVERY)
 
 
 def approx_key_splits(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,7 +182,8 @@ def load_snapshots(spark: SparkSession, folder: str, out: str | None = None) ->
     """Save clean snapshots of source and peer, and tally what became of their records."""
     exports = Exports(spark, folder)
     raw = {side: exports.address(f"{side}_cells").read(spark) for side in ("source", "peer")}
-    return loading.load_snapshots(raw, Families(exports.families), out or run_folder(spark, "snapshots"))
+    out = out or run_folder(spark, "snapshots")
+    return loading.load_snapshots(raw, Families(exports.families), out)
 
 
 LOAD_SNAPSHOTS_SQL = " UNION ALL ".join(

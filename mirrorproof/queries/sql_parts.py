@@ -24,8 +24,8 @@ SHIPMENTS = f"""(
 
 USABLE_CHANGES = """(
     FROM (FROM peer_edits QUALIFY row_number() OVER (PARTITION BY edit_id ORDER BY arrived_ms) = 1)
-    WHERE kind = 'DELETE_FAMILY'
-        OR qualifier IS NOT NULL AND (kind = 'DELETE_COLUMN' OR kind = 'PUT' AND value IS NOT NULL))"""
+    WHERE kind = 'DELETE_FAMILY' OR kind = 'DELETE_COLUMN' AND qualifier IS NOT NULL
+        OR kind = 'PUT' AND qualifier IS NOT NULL AND value IS NOT NULL)"""
 
 
 def only(cells: str, condition: str) -> str:

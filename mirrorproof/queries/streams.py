@@ -81,7 +81,8 @@ STREAM_DELIVERY_CHECK_SQL = f"""
 
 def stream_lag_windows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Replication lag per server and hour, kept current while deliveries arrive."""
-    job = LagWindows(spark, out or run_folder(spark, "lag-windows"), FIRST_WRITE_MS, SLOW_DELIVERY_MS)
+    out = out or run_folder(spark, "lag-windows")
+    job = LagWindows(spark, out, FIRST_WRITE_MS, SLOW_DELIVERY_MS)
     return replay_through(job, Exports(spark, folder).edits)
 
 

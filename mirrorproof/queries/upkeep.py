@@ -154,7 +154,8 @@ AUDIT_APPLIED_EDITS_SQL = f"""
     judged AS (
         SELECT edit_id, e.row_key, e.family, e.qualifier, e.ts,
             CASE WHEN EXISTS (FROM peer_cells c WHERE {sql.covers("e", "c")}) THEN 'NOT_DELETED'
-                 WHEN kind <> 'PUT' OR EXISTS (FROM arrived d WHERE {sql.covers("d", "e")}) THEN NULL
+                 WHEN kind <> 'PUT' OR EXISTS (FROM arrived d WHERE {sql.covers("d", "e")})
+                    THEN NULL
                  WHEN p.ts IS NULL OR p.ts < e.ts THEN 'NOT_STORED'
                  WHEN p.ts = e.ts AND p.value <> e.value THEN 'ALTERED' END AS finding
         FROM arrived e LEFT JOIN {sql.newest("peer_cells")} p ON {sql.same_column("e", "p")})

@@ -185,7 +185,7 @@ def _near_keys(records: DataFrame, keys: Staged) -> DataFrame:
 
 
 def _literal(name: str, kind: str) -> str:
-    """SQL that spells a value as SQL; null for invalid UTF-8, which a pushed filter would garble."""
+    """SQL that spells a value as SQL; null for invalid UTF-8, which a pushed filter garbles."""
     if kind not in ("string", "binary"):
         return f"string({name})"
     spelled = f"""concat("{kind}(X'", hex({name}), "')")"""

@@ -1,12 +1,12 @@
 """What all streaming jobs share: saved progress, repeatable batches, and replay of an export."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from mirrorproof.session import overridden
+
 INSTALMENTS = 3
 
 STATE_ON_DISK = {
@@ -54,7 +54,7 @@ class StreamJob(ABC):
             .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _state_defaults(self.spark):
+        with overridden(self.spark, _state_defaults(self.spark)):
             return writer.start()
 
 
@@ -74,19 +74,11 @@ def replay_through(job: StreamJob, *tables: DataFrame, instalments: int = INSTAL
     return job.result()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings that a stream fixes at its first start, for as far as the session leaves them open.
 
     Spark's own defaults would hold the state on the heap, in 200 parts on a cluster of any size.
     """
     cores = spark.sparkContext.defaultParallelism
     defaults = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -75,7 +75,8 @@ def test_a_stamp_exactly_at_the_time_to_live_is_retained(spark, families):
 
 
 def test_a_start_key_belongs_to_its_own_range(spark, ranges):
-    source, peer = cells(spark, l="a:x@1=v a:y@1=v", m="a:x@1=v"), cells(spark, m="a:@1=", n="a:@1=")
+    source = cells(spark, l="a:x@1=v a:y@1=v", m="a:x@1=v")
+    peer = cells(spark, m="a:@1=", n="a:@1=")
     assert_records(
         profiles.count_rows_by_range(source, peer, ranges),
         [(1, "north", 1, 0, 1), (2, "south", 1, 2, -1), (3, None, 0, 0, 0)],
@@ -147,7 +148,8 @@ def test_a_family_outside_the_scope_shifts_by_its_width_but_takes_one_record(spa
 
 
 def test_a_family_on_its_own_is_not_shifted_by_another(spark):
-    source, peer = cells(spark, k="a:x@1=v b:x@2=v c:x@1=v"), cells(spark, k="b:x@1=v c:x@1=v d:@1=")
+    source = cells(spark, k="a:x@1=v b:x@2=v c:x@1=v")
+    peer = cells(spark, k="b:x@1=v c:x@1=v d:@1=")
     assert_records(classify_rows(source, peer).select("verdict"), [("UPDATED",)])
     assert_records(
         breakdowns.verify_by_family(source, peer), [("a", 0, 0, 1), ("b", 0, 1, 0), ("c", 1, 0, 0)]
@@ -227,7 +229,8 @@ def test_a_key_of_the_peers_own_neither_joins_nor_breaks_a_run(spark):
 @pytest.mark.parametrize("keys, bucket", [(16, ("", 16, 1)), (17, ("k0", 10, 1))])
 def test_the_seventeenth_key_narrows_a_bucket(spark, keys, bucket):
     source = cells(spark, **{f"k{n:02d}": "a:x@1=v" for n in range(keys)})
-    assert_records(locating.narrow_divergence(source, source.where("row_key > 'k00'"), 16), [bucket])
+    peer = source.where("row_key > 'k00'")
+    assert_records(locating.narrow_divergence(source, peer, 16), [bucket])
 
 
 def test_an_hour_with_exactly_half_absent_is_no_outage(spark, ranges, families):
@@ -291,7 +294,7 @@ def test_a_profile_counts_the_bytes_of_the_greatest_value_not_the_longest(spark)
 
 def test_a_change_is_pending_from_its_stamp_until_just_before_it_arrives(spark):
     spans = [(HOUR_MS, 2 * HOUR_MS), (5, 2 * HOUR_MS + 1), (HOUR_MS + 1, HOUR_MS + 9)]
-    changes = frame(spark, [("n", *span) for span in spans], "server string, ts bigint, arrived_ms bigint")
+    changes = frame(spark, spans, "ts bigint, arrived_ms bigint").selectExpr("*", "'n' AS server")
     backlog = deliveries.backlog_by_hour(changes, 0, 9 * HOUR_MS)
     assert_records(backlog, [("n", HOUR_MS, 2, 5), ("n", 2 * HOUR_MS, 1, 5)])
 

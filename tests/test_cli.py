@@ -56,7 +56,8 @@ def test_live(run, awkward, tables):
 
 
 def test_live_and_resumed_runs_take_a_scope(run, awkward, tables):
-    scope = f"--start={AUDIT_SCOPE.start_ms}", f"--end={AUDIT_SCOPE.end_ms}", "--families=info,money"
+    week = f"--start={AUDIT_SCOPE.start_ms}", f"--end={AUDIT_SCOPE.end_ms}"
+    scope = *week, "--families=info,money"
     assert run("live", *tables, *scope, "--pause=0") == expected(awkward, "verify_scoped")
     ranges = run("resume", *tables, *scope, f"--ranges={awkward}/key_ranges.parquet", "--step=99")
     assert [tuple(map(sum, zip(*ranges)))[1:]] == expected(awkward, "verify_scoped")

@@ -142,7 +142,8 @@ def test_more_steps_read_no_more_of_an_unsorted_table(spark, tmp_path):
     columns = "string(id % 1000) AS row_key, 'a' AS family, string(id) AS qualifier, id AS ts"
     table = TableAddress(str(tmp_path / "table"))
     spark.sql(f"SELECT {columns}, X'' AS value FROM range(8000)").write.parquet(table.location)
-    run = partial(verify_ranges, spark, Replicas(table, {"1": table}), "1", key_ranges(spark, *"02345678"))
+    ranges = key_ranges(spark, *"02345678")
+    run = partial(verify_ranges, spark, Replicas(table, {"1": table}), "1", ranges)
     in_two, in_eight = (
         records_read(spark, partial(run, str(tmp_path / str(size)), ranges_per_step=size))
         for size in (4, 1)

@@ -104,7 +104,8 @@ def test_cells_that_a_stream_keeps_can_be_opened_by_their_folder(spark, tmp_path
 @pytest.mark.parametrize("kind", ["string", "binary"])
 def test_keys_with_any_bytes_are_found_again(spark, tmp_path, kind):
     raw = [b"", b"it's", b"\\", b"\xff\xfe", "é".encode() * 90, *(b"%d" % n for n in range(30))]
-    rows = frame(spark, zip(raw, range(99)), "key binary, n int").withColumn("key", col("key").cast(kind))
+    rows = frame(spark, zip(raw, range(99)), "key binary, n int")
+    rows = rows.withColumn("key", col("key").cast(kind))
     table = KeyedTable(spark, tmp_path, ["key"])
     table.replace(rows)
     for wanted in ([3], [0, 1, 2, *range(4, 28)], []):

@@ -99,7 +99,8 @@ def test_a_batch_that_is_saved_but_not_acknowledged_counts_once(
 
 def test_a_batch_of_one_record_reads_a_small_share_of_the_state(spark, tmp_path):
     key = "if(id % 3 = 0, 'wide', string(xxhash64(id))) AS row_key, 'a' AS family"
-    source = spark.sql(f"SELECT {key}, string(id) AS qualifier, 2L AS ts, X'' AS value FROM range(150000)")
+    rest = "string(id) AS qualifier, 2L AS ts, X'' AS value"
+    source = spark.sql(f"SELECT {key}, {rest} FROM range(150000)")
     stale = source.withColumn("ts", F.expr("if(row_key = 'wide', ts, 1L)"))
     cell = cells(spark, wide="a:9@3=v")
     edit = frame(spark, [(1, "PUT", "wide", "a", "9", 3, b"v", None, 3)], "peer_edits")
