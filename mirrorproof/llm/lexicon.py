@@ -23,6 +23,9 @@ MAX_TERM_LENGTH = 60
 # Automata that walk the trie together.
 WORDS_PER_WALK = 4096
 
+# Each worker remembers up to this many words that matched nothing, and does not walk them again.
+REMEMBERED_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -69,6 +72,10 @@ class Lexicon:
         if not whole or max(lengths, default=0) > MAX_TERM_LENGTH:
             raise ValueError(f"a term must be one word of up to {MAX_TERM_LENGTH} characters")
 
+    def __reduce__(self):
+        """Only the words travel to the executors, not the tables that are built from them."""
+        return Lexicon, (self.weights, self.harmless)
+
     @cached_property
     def terms(self) -> list[str]:
         """The terms in the order that numbers them."""
@@ -76,17 +83,19 @@ class Lexicon:
 
     def find(self, words: Words) -> Matches:
         """The closest match of every word that has one. Equal words share one automaton."""
-        distinct, kinds = np.unique(words.hashes, return_inverse=True)
+        slots = (words.hashes % REMEMBERED_WORDS).astype(np.int64)
+        suspects = np.flatnonzero(self._cleared[slots] != words.hashes)
+        distinct, kinds = np.unique(words.hashes[suspects], return_inverse=True)
         examples = np.empty(len(distinct), np.int64)
-        examples[kinds] = np.arange(len(kinds))
-        suspect = ~np.isin(distinct, self._harmless_hashes, assume_unique=True)
-        found = self.all_matches(words, examples[suspect])
+        examples[kinds] = suspects
+        harmless = np.isin(distinct, self._harmless_hashes, assume_unique=True)
+        found = self.all_matches(words, examples[~harmless])
         found = found.where(found.weights > 0).closest()
-        match_of_kind = np.full(len(distinct), -1)
-        match_of_kind[kinds[found.words]] = np.arange(len(found.words))
-        hits = np.flatnonzero(match_of_kind[kinds] >= 0)
-        found = found.where(match_of_kind[kinds[hits]])
-        return Matches(hits, found.terms, found.edits, found.weights)
+
+        is_hit = np.isin(examples, found.words)[kinds]
+        self._cleared[slots[suspects[~is_hit]]] = words.hashes[suspects[~is_hit]]
+        found = found.where(np.searchsorted(found.words, examples[kinds[is_hit]]))
+        return Matches(suspects[is_hit], found.terms, found.edits, found.weights)
 
     def all_matches(self, words: Words, chosen: np.ndarray) -> Matches:
         """Every term that one of the ``chosen`` words is within the allowed edits of."""
@@ -106,6 +115,10 @@ class Lexicon:
             row[: len(self.weights[term])] = self.weights[term]
         return table
 
+    @cached_property
+    def _cleared(self) -> np.ndarray:
+        return np.zeros(REMEMBERED_WORDS, np.uint64)
+
     @cached_property
     def _harmless_hashes(self) -> np.ndarray:
         return np.unique(Words.of(list(self.harmless)).hashes)

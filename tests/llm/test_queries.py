@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from mirrorproof.llm import queries
+from mirrorproof.llm.__main__ import main
 from mirrorproof.llm.corpus import piece_model
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import plain_simhash
@@ -76,8 +77,10 @@ def test_leaks_are_the_documents_that_hold_an_item(spark, folder, texts):
     assert_records(queries.benchmark_leaks(spark, folder)["doc_id", "contaminated"], expected)
 
 
-def test_revisits(spark, folder):
-    result = queries.archive_revisits(spark, folder)
+def test_revisits_from_the_command_line(spark, folder, tmp_path):
+    main(["archive_revisits", folder, str(tmp_path)])
+    assert list(tmp_path.glob("archives/*.warc.gz"))
+    result = spark.read.parquet(str(tmp_path / "archive_revisits"))
     assert_matches_sql(result, folder, queries.ARCHIVE_REVISITS_SQL)
 
 
