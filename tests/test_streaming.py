@@ -98,12 +98,12 @@ def test_a_batch_that_is_saved_but_not_acknowledged_counts_once(
 
 
 def test_a_batch_of_one_record_reads_a_small_share_of_the_state(spark, tmp_path):
-    key = "if(id % 3 = 0, 'wide', string(xxhash64(id))) AS row_key, 'a' AS family"
+    key = "if(id % 3 = 0, '5th', string(xxhash64(id))) AS row_key, 'a' AS family"
     rest = "string(id) AS qualifier, 2L AS ts, X'' AS value"
     source = spark.sql(f"SELECT {key}, {rest} FROM range(150000)")
-    stale = source.withColumn("ts", F.expr("if(row_key = 'wide', ts, 1L)"))
-    cell = cells(spark, wide="a:9@3=v")
-    edit = frame(spark, [(1, "PUT", "wide", "a", "9", 3, b"v", None, 3)], "peer_edits")
+    stale = source.withColumn("ts", F.expr("if(row_key = '5th', ts, 1L)"))
+    cell = frame(spark, [("5th", "a", "9", 3, b"v")])
+    edit = frame(spark, [(1, "PUT", "5th", "a", "9", 3, b"v", None, 3)], "peer_edits")
 
     counts, verdicts = RowCounts(spark, f"{tmp_path}/a"), LiveVerdicts(spark, f"{tmp_path}/b")
     catch_up = CatchUp(source, stale, f"{tmp_path}/c")
