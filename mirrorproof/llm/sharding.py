@@ -21,8 +21,8 @@ Key = tuple[int, int]
 KEY_TYPE = "struct<major: bigint, minor: bigint>"
 LOWEST = -(1 << 63)
 
-# The most probes that one round adds in all, and within one bin.
-PROBES_PER_ROUND = 4 * MAX_PIECES
+# The most probes that one pass adds in all, and within one bin.
+PROBES_PER_PASS = 4 * MAX_PIECES
 PROBES_PER_BIN = 64
 
 # A shard is sorted in pieces of about this size, one task each, whose ends need not be precise.
@@ -168,7 +168,7 @@ def _pieces(keys: DataFrame, shards: int, tolerance: float) -> list[dict]:
         # The edges around each target are kept, so that a settled splitter stays settled.
         holding = {histogram.bin_at(target) for target in targets}
         edges = {found.low for first in holding for found in histogram.bins[first : first + 2]}
-        count = min(PROBES_PER_ROUND // len(unsettled), PROBES_PER_BIN)
+        count = min(PROBES_PER_PASS // len(unsettled), PROBES_PER_BIN)
         histogram = Histogram(keys, edges.union(*(found.probes(count) for found in unsettled)))
 
     cuts = [0, *map(histogram.edge_near, targets[1:]), len(histogram.bins)]
