@@ -1,7 +1,8 @@
 """Helpers for writing small tables and comparing results."""
 
+import json
 import re
-import uuid
+import tempfile
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -78,19 +79,31 @@ def assert_matches_sql(result, folder, statement: str) -> None:
     assert_records(result, expected)
 
 
+def task_metrics(spark, work) -> list[dict]:
+    """The metrics of the tasks that ``work()`` runs, from an event log kept for just that long."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    plain = context.conf().clone().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "work", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            work()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (Path(folder) / "work").read_bytes().splitlines())
+        return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def records_read(spark, work) -> int:
     """How many records the tasks of ``work()`` read from files and checkpoints."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        work()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, work))
 
 
 @contextmanager

@@ -7,6 +7,7 @@ import pytest
 from mirrorproof.cli import main
 from mirrorproof.queries.catalog import QUERIES
 from mirrorproof.queries.migration import AUDIT_SCOPE, RECHECKED_SPANS
+from tests.made_up import write_exports
 from tests.support import assert_matches_sql, run_sql
 
 
@@ -55,11 +56,12 @@ def test_live(run, awkward, tables):
     assert run("live", *tables, "--pause=0") == expected(awkward, "verify_summary")
 
 
-def test_live_and_resumed_runs_take_a_scope(run, awkward, tables):
+def test_live_and_resumed_runs_take_a_scope(run, awkward, tables, tmp_path):
     week = f"--start={AUDIT_SCOPE.start_ms}", f"--end={AUDIT_SCOPE.end_ms}"
     scope = *week, "--families=info,money"
     assert run("live", *tables, *scope, "--pause=0") == expected(awkward, "verify_scoped")
-    ranges = run("resume", *tables, *scope, f"--ranges={awkward}/key_ranges.parquet", "--step=99")
+    whole = write_exports(tmp_path, {"key_ranges": [(1, "", None), (2, "k", None)]})
+    ranges = run("resume", *tables, *scope, f"--ranges={whole}/key_ranges.parquet")
     assert [tuple(map(sum, zip(*ranges)))[1:]] == expected(awkward, "verify_scoped")
 
 

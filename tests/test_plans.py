@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -20,7 +21,7 @@ from mirrorproof.plans.inline import sorted_list
 from mirrorproof.plans.joins import JOIN_TYPES, join_facts
 from mirrorproof.plans.limits import BROADCAST_BYTES
 from mirrorproof.plans.running import group_sum, max_so_far, running, sum_so_far
-from mirrorproof.plans.staging import shared_folder, stage
+from mirrorproof.plans.staging import Scratch, shared_folder, stage
 from mirrorproof.queries.catalog import QUERIES
 from mirrorproof.sources.exports import Exports
 from tests.support import assert_matches_sql, assert_records, frame, records, settings
@@ -213,3 +214,20 @@ def test_copies_bucketed_by_column_are_compared_without_a_shuffle(spark, awkward
     }
     for name, result in results.items():
         assert_matches_sql(result, awkward, QUERIES[name].sql)
+
+
+def test_small_groups_do_not_use_up_the_cut_points(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(running_module, "MAX_PIECES", 10)
+    table = spark.range(20_000).selectExpr("if(id < 128, -1, id) AS name", "id AS n")
+    cuts = running_module._cut_points(table, ["name"], ["n"])
+    assert_records(cuts.frame.select("name"), [(-1,)] * 8)
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.stage(spark.range(5)).frame
+        lasting = stage(passing, as_table=True)
+        files = [Path(urlparse(file).path) for file in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.frame.count() == lasting.rows == 5
