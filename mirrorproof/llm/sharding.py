@@ -65,11 +65,9 @@ def assign_shards(
         keys = scratch.stage(keyed.select("major", "minor", "size")).frame
         pieces = _pieces(keys, shards, tolerance)
     table = _inlined(pieces, f"struct<start: {KEY_TYPE}, piece: int, shard: int, base: bigint>")
-    placed = (
-        keyed.withColumn("place", table.floor(F.struct("major", "minor"), "start"))
-        .select(*keyed.columns, "place.piece", "place.shard", "place.base")
-        .repartitionById(max(len(pieces), 1), "piece")
-    )
+    # As a plain projection of an in-memory table, this would parse the pieces again for every row.
+    place = F.inline(F.array(table.floor(F.struct("major", "minor"), "start")))
+    placed = keyed.select("*", place).repartitionById(max(len(pieces), 1), "piece")
     rank = F.row_number().over(Window.partitionBy("piece").orderBy("major", "minor"))
     return restore(placed, rows, shard=F.col("shard"), slot=F.col("base") + rank - 1)
 
