@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorproof.llm.arrays import bounds_of, merge_roots, run_bounds
-from mirrorproof.llm.tasks import make_importable
+from mirrorproof.llm.tasks import prepare_workers
 from mirrorproof.plans.joins import join_facts
 from mirrorproof.plans.limits import TASK_ROWS
 from mirrorproof.plans.staging import stage
@@ -36,7 +36,7 @@ def hamming_links(nodes: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance < SHALLOW_LEVELS:
         raise ValueError(f"the distance must be from 0 to {SHALLOW_LEVELS - 1} bits")
-    make_importable()
+    prepare_workers()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for leaves, bounds in _whole_subtries(batches):

@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from mirrorproof.llm.arrays import bounds_of, nested, structs
 from mirrorproof.llm.frames import with_fields
 from mirrorproof.llm.normalizer import Normalizer, without_normalization
-from mirrorproof.llm.tasks import make_importable, share, text_function
+from mirrorproof.llm.tasks import prepare_workers, share, text_function
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, ids: str = "ids") -> Da
 
     A null list gives the empty text, null ids are skipped, and an id that the model lacks fails.
     """
-    make_importable()
+    prepare_workers()
     shared = share(encoded.sparkSession, PieceModel(model.serialized))
 
     @F.arrow_udf("string")

@@ -19,6 +19,10 @@ from mirrorproof.llm.arrays import run_bounds
 SLICE_BYTES = 1 << 19
 ROW_BYTES = 64
 
+# A batch is copied several times outside the heap, so Spark's 64 MB would crowd a small executor.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 MAX_MODEL_BYTES = 256 << 20
 
 
@@ -35,7 +39,7 @@ def text_function(
     ``compute`` gets whole texts, with null as empty and invalid UTF-8 replaced, and returns a value
     for each. Results that are larger than their texts should be ``streamed`` back slice by slice.
     """
-    make_importable()
+    prepare_workers()
 
     def computed(texts: pa.Array, *others: pa.Array) -> Iterator[pa.Array]:
         for rows, decoded in text_slices(texts):
@@ -69,9 +73,16 @@ def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
     return spark.sparkContext.broadcast(model)
 
 
-def make_importable() -> None:
-    """Let a local session's workers find this package. A cluster gets it by ``--py-files``."""
-    context = SparkSession.active().sparkContext
+def prepare_workers() -> None:
+    """Ready the active session for the Python tasks of this package.
+
+    They get small batches, unless the session has chosen a size. A local session's workers are
+    told where the package lies; a cluster gets it by ``--py-files``.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    context = spark.sparkContext
     if context.master.split("[")[0] == "local":
         paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
         paths = dict.fromkeys([*filter(None, paths), str(Path(__file__).resolve().parents[2])])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
-from mirrorproof.llm.tasks import make_importable, text_or_empty
+from mirrorproof.llm.tasks import prepare_workers, text_or_empty
 from mirrorproof.plans.staging import Staged
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
@@ -53,7 +53,7 @@ def fit_in_shards(
 
     The examples need a ``text``. Without any, the weights stay at ``start``.
     """
-    make_importable()
+    prepare_workers()
     total = examples.rows
 
     def changes(shard: pa.Table) -> pa.Table:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from mirrorproof.functions.columns import named
 from mirrorproof.llm import warc_format
 from mirrorproof.llm.frames import thin_out
-from mirrorproof.llm.tasks import make_importable
+from mirrorproof.llm.tasks import prepare_workers
 from mirrorproof.plans.joins import join_facts
 from mirrorproof.plans.staging import stage
 from mirrorproof.sources.folders import Folder
@@ -148,7 +148,7 @@ def write_archives(
 
     Spark's own writer commits them, so any store works and a lost task leaves no partial file.
     """
-    make_importable()
+    prepare_workers()
 
     @F.arrow_udf("binary")
     def members(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -171,7 +171,7 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     A task holds one stored file, of under 2 GB, and unpacks it record by record. The digest of a
     response is computed from the payload that was read. A damaged archive fails the job.
     """
-    make_importable()
+    prepare_workers()
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
