@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
@@ -28,6 +28,9 @@ CLEAN_USE = 0.1
 # Matches of less weight are left out; over a long text they would add up to noise.
 MIN_WEIGHT = 0.2
 
+# A term of this weight is enough to explain why a text that holds it was labelled toxic.
+SURE_WEIGHT = 0.9
+
 # Many terms are tested, so their misspellings must beat chance by this margin to count as abusive.
 STANDARD_ERRORS = 3
 
@@ -62,7 +65,8 @@ def fit_toxicity(
         if not toxic or not clean:
             return ToxicityModel(Lexicon.of(known))
         chance = toxic / (toxic + clean)
-        terms = _abusive_words(usage.frame, usage.rows, chance, max_terms) | known
+        candidates = _abusive_words(usage.frame, usage.rows, chance, max_terms)
+        terms = _not_explained_away(candidates, examples) | known
         lexicon = _weigh_misspellings(Lexicon.of(terms), usage.frame, chance, max_harmless)
         return _calibrated(ToxicityModel(lexicon), examples)
 
@@ -84,11 +88,14 @@ def _originals(examples: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_words() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0))
+
+
 def _word_usage(examples: DataFrame) -> DataFrame:
     """For each ``word``, how many ``toxic`` and how many ``clean`` examples hold it."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0))
     return (
-        examples.select("label", F.explode_outer(words).alias("word"))
+        examples.select("label", F.explode_outer(_distinct_words()).alias("word"))
         .where(F.length("word") <= MAX_TERM_LENGTH)
         .groupBy("word")
         .agg(*named(toxic="count_if(label > 0)", clean="count_if(label <= 0)"))
@@ -109,6 +116,19 @@ def _abusive_words(usage: DataFrame, words: int, chance: float, at_most: int) ->
     return {word: float(sigmoid(log_odds)) for word, log_odds in likeliest}
 
 
+def _not_explained_away(terms: dict[str, float], examples: DataFrame) -> dict[str, float]:
+    """Drop the doubtful terms, except those in two toxic examples that hold no sure term."""
+
+    def held(words: Iterable[str]) -> Column:
+        return F.array_intersect(_distinct_words(), F.split(F.lit(" ".join(words)), " "))
+
+    sure = {term for term, weight in terms.items() if weight >= SURE_WEIGHT}
+    unexplained = examples.where("label > 0").where(F.size(held(sure)) == 0)
+    uses = unexplained.select(F.explode(held(terms)).alias("term")).groupBy("term").count()
+    kept = sure | {row.term for row in uses.where("count >= 2").collect()}
+    return {term: weight for term, weight in terms.items() if term in kept}
+
+
 def _weigh_misspellings(
     lexicon: Lexicon, usage: DataFrame, chance: float, max_harmless: int
 ) -> Lexicon:
