@@ -15,7 +15,14 @@ from mirrorproof.sources.exports import Exports
 from mirrorproof.streaming.cells import LatestCells, RowCounts
 from mirrorproof.streaming.deliveries import DeliveryCheck, LagWindows
 from mirrorproof.streaming.verification import CatchUp, LiveVerdicts
-from tests.support import assert_matches_sql, assert_records, cells, frame, records_read
+from tests.support import (
+    assert_matches_sql,
+    assert_records,
+    cells,
+    frame,
+    parse_cells,
+    records_read,
+)
 
 # How to make each job, the tables it reads, and the statement of its result.
 JOBS = {
@@ -162,3 +169,10 @@ def test_counters_are_current_after_each_batch_and_deletes_outlast_it(spark, tmp
         feed(job, frame(spark, [(1, *change, "north", 9)], "peer_edits"))
         assert_records(job.result(), [counters])
     assert_records(job.counters.read(before=1), [(0, 1, 0)])
+
+
+def test_a_later_batch_replaces_a_cell_only_with_a_newer_or_greater_one(spark, tmp_path):
+    job = LatestCells(spark, str(tmp_path))
+    feed(job, cells(spark, k="a:kept@5=m a:tied@5=m a:moved@5=m a:again@5=m"))
+    feed(job, cells(spark, k="a:kept@4=z a:kept@5=a a:tied@5=z a:moved@6=a a:again@5=m"))
+    assert_records(job.result(), parse_cells(k="a:kept@5=m a:tied@5=z a:moved@6=a a:again@5=m"))
