@@ -17,6 +17,10 @@ MAX_EDITS = len(TRUST) - 1
 # Among letters, the digits 0 to 9 also match these look-alikes, without an edit.
 DIGITS_AS_LETTERS = "oizeasgtbg"
 
+# A term that ends in this mark is a stem: up to so many letters may follow it, without an edit.
+STEM_MARK = "*"
+MAX_ENDING = 4
+
 # An automaton has one bit per prefix of its word, in 64 bits.
 MAX_TERM_LENGTH = 60
 
@@ -48,9 +52,9 @@ class Matches:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case single words, each with its weight at 0, 1, ... edits.
+    """Lower-case single words and stems such as ``twerp*``, each weighted at 0, 1, ... edits.
 
-    ``harmless`` words are no misspellings, however close to a term they are.
+    ``harmless`` words never match, however close to a term they are.
     """
 
     weights: Mapping[str, Sequence[float]]
@@ -60,16 +64,16 @@ class Lexicon:
     def of(cls, terms: Mapping[str, float], harmless: Iterable[str] = ()) -> "Lexicon":
         """Give each weighted term as many edits as its length allows, at the default trust."""
         weights = {
-            term.lower(): [weight * t for t, n in zip(TRUST, SHORTEST_TERMS) if len(term) >= n]
+            term.lower(): [weight * trust for trust in TRUST[: _default_edits(term) + 1]]
             for term, weight in terms.items()
         }
         return cls(weights, frozenset(harmless))
 
     def __post_init__(self):
         words = Words.of(self.terms)
-        lengths = [len(term) for term in self.terms]
-        whole = (words.ends - words.starts).tolist() == lengths
-        if not whole or max(lengths, default=0) > MAX_TERM_LENGTH:
+        lengths = [_word_lengths(term) for term in self.terms]
+        whole = (words.ends - words.starts).tolist() == [shortest for shortest, _ in lengths]
+        if not whole or any(longest > MAX_TERM_LENGTH for _, longest in lengths):
             raise ValueError(f"a term must be one word of up to {MAX_TERM_LENGTH} characters")
 
     def __reduce__(self):
@@ -135,6 +139,7 @@ class Trie:
         self.children = 1 + bounds_of(np.bincount(parents, minlength=len(nodes)))
         last_letters = [0, *(ord(prefix[-1]) for prefix in prefixes[1:])]
         self.alphabet, self.letter = np.unique(last_letters, return_inverse=True)
+        self.is_mark = np.equal(last_letters, ord(STEM_MARK))
 
         self.allowed_edits = np.array(allowed_edits, np.int64)
         self.term = np.full(len(nodes), -1)
@@ -145,7 +150,8 @@ class Trie:
             path = [nodes[term[:length]] for length in range(len(term) + 1)]
             self.term[path[-1]] = number
             self.reach[path] = np.maximum(self.reach[path], edits)
-            self.lengths[path] |= (2 << len(term) + edits) - (1 << max(len(term) - edits, 0))
+            shortest, longest = _word_lengths(term)
+            self.lengths[path] |= (2 << longest + edits) - (1 << max(shortest - edits, 0))
 
     def intersect(self, words: Words, chosen: np.ndarray) -> np.ndarray:
         """Three rows, of words, terms and edits, for the terms that each word's automaton accepts.
@@ -165,7 +171,9 @@ class Trie:
             walker, node = walker[parent], self.children[node][parent] + sibling
             fits = np.flatnonzero(self.lengths[node] & final[walker])
             walker, node = walker[fits], node[fits]
-            states = _step(states.take(parent[fits], axis=1), positions[walker, self.letter[node]])
+            before, marks = states.take(parent[fits], axis=1), np.flatnonzero(self.is_mark[node])
+            states = _step(before, positions[walker, self.letter[node]])
+            states[:, marks] = _skip_ending(before[:, marks])
             states &= 2 * final[walker] - 1
 
             ending = np.flatnonzero(self.term[node] >= 0)
@@ -201,3 +209,21 @@ def _step(states: np.ndarray, positions: np.ndarray) -> np.ndarray:
         replaced_or_deleted = (states[edits - 1] | stepped[edits - 1]) << 1
         stepped[edits] |= inserted | replaced_or_deleted
     return stepped
+
+
+def _skip_ending(states: np.ndarray) -> np.ndarray:
+    """Let each automaton pass over up to ``MAX_ENDING`` letters of its word."""
+    return np.bitwise_or.reduce([states << letters for letters in range(MAX_ENDING + 1)])
+
+
+def _word_lengths(term: str) -> tuple[int, int]:
+    """The lengths of the shortest and the longest word that match a term without an edit."""
+    letters = len(term.removesuffix(STEM_MARK))
+    return letters, letters + MAX_ENDING * term.endswith(STEM_MARK)
+
+
+def _default_edits(term: str) -> int:
+    """A stem's open ending already lets many words in, so it gets one edit fewer."""
+    letters, _ = _word_lengths(term)
+    edits = sum(letters >= shortest for shortest in SHORTEST_TERMS[1:])
+    return max(edits - term.endswith(STEM_MARK), 0)

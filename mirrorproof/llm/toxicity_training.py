@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
 from mirrorproof.llm.arrays import bounds_of, nested, structs
-from mirrorproof.llm.lexicon import MAX_TERM_LENGTH, Lexicon
+from mirrorproof.llm.lexicon import MAX_ENDING, MAX_TERM_LENGTH, STEM_MARK, Lexicon
 from mirrorproof.llm.minhash import MinHash
 from mirrorproof.llm.tasks import share, text_function
 from mirrorproof.llm.toxicity import ToxicityModel, score_features, score_toxicity
@@ -28,8 +28,14 @@ CLEAN_USE = 0.1
 # Matches of less weight are left out; over a long text they would add up to noise.
 MIN_WEIGHT = 0.2
 
-# A term of this weight is enough to explain why a text that holds it was labelled toxic.
+# A word of this weight is a term on its own evidence. Any other candidate must explain this many
+# toxic examples that no likelier term does.
 SURE_WEIGHT = 0.9
+MIN_EXPLAINED = 2
+
+# A stem has at least this many letters, and this many different forms in toxic examples.
+MIN_STEM_LENGTH = 4
+MIN_FORMS = 3
 
 # Many terms are tested, so their misspellings must beat chance by this margin to count as abusive.
 STANDARD_ERRORS = 3
@@ -50,8 +56,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from a sample of at most ``max_examples`` documents with a 0 or 1 ``label``.
 
-    The lexicon takes the ``known_terms``, and up to ``max_terms`` words that keep to toxic
-    documents more than chance explains. Up to ``max_harmless`` ordinary words near a term are
+    The lexicon takes the ``known_terms``, and up to ``max_terms`` words and stems that keep to
+    toxic documents more than chance explains. Up to ``max_harmless`` ordinary words near a term are
     exempted. Null labels are ignored, and copies of a text count once. Without examples of both
     kinds, only the known terms are found.
     """
@@ -65,7 +71,7 @@ def fit_toxicity(
         if not toxic or not clean:
             return ToxicityModel(Lexicon.of(known))
         chance = toxic / (toxic + clean)
-        candidates = _abusive_words(usage.frame, usage.rows, chance, max_terms)
+        candidates = _candidates(usage.frame, usage.rows, chance, max_terms)
         terms = _not_explained_away(candidates, examples) | known
         lexicon = _weigh_misspellings(Lexicon.of(terms), usage.frame, chance, max_harmless)
         return _calibrated(ToxicityModel(lexicon), examples)
@@ -102,31 +108,65 @@ def _word_usage(examples: DataFrame) -> DataFrame:
     )
 
 
-def _abusive_words(usage: DataFrame, words: int, chance: float, at_most: int) -> dict[str, float]:
-    """The likeliest terms, each weighted by the posterior probability that it is one."""
+def _stems(word: Column) -> Column:
+    """The stems that a word is a form of."""
+    lengths = F.sequence(F.length(word) - MAX_ENDING, F.length(word))
+    lengths = F.filter(lengths, lambda length: length >= MIN_STEM_LENGTH)
+    stems = F.transform(lengths, lambda length: F.concat(F.left(word, length), F.lit(STEM_MARK)))
+    return F.filter(stems, lambda stem: F.length(stem) - 1 + MAX_ENDING <= MAX_TERM_LENGTH)
+
+
+def _listed(terms: Iterable[str]) -> Column:
+    return F.split(F.lit(" ".join(terms)), " ")
+
+
+def _candidates(usage: DataFrame, words: int, chance: float, at_most: int) -> dict[str, float]:
+    """The likeliest terms, best first, each weighted by the posterior probability that it is one.
+
+    Inflection spreads an insult over forms that are each too rare to judge. A stem pools the uses
+    of such forms, and so also finds those that no example shows. Sure words lend it nothing.
+    """
     prior = math.log(min(EXPECTED_TERMS / words, MAX_TERM_SHARE))
     per_toxic = math.log((1 - CLEAN_USE * (1 - chance)) / chance)
     log_odds = prior + per_toxic * F.col("toxic") + math.log(CLEAN_USE) * F.col("clean")
+
+    def weighs(weight: float) -> Column:
+        return log_odds >= math.log(weight / (1 - weight))
+
+    stems = (
+        usage.where(~weighs(SURE_WEIGHT))
+        .withColumn("word", F.explode(_stems(F.col("word"))))
+        .groupBy("word")
+        .agg(*named(toxic="sum(toxic)", clean="sum(clean)", forms="count_if(toxic > 0)"))
+        .where((F.col("forms") >= MIN_FORMS) & weighs(SURE_WEIGHT))
+    )
     likeliest = (
-        usage.select("word", log_odds.alias("log_odds"))
-        .where(F.col("log_odds") >= math.log(MIN_WEIGHT / (1 - MIN_WEIGHT)))
-        .orderBy(F.desc("log_odds"), "word")
+        usage.where(weighs(MIN_WEIGHT))
+        .unionByName(stems.drop("forms"))
+        .select("word", log_odds.alias("log_odds"))
+        .orderBy(F.desc("log_odds"), F.length("word").desc(), "word")
         .take(at_most)
     )
     return {word: float(sigmoid(log_odds)) for word, log_odds in likeliest}
 
 
-def _not_explained_away(terms: dict[str, float], examples: DataFrame) -> dict[str, float]:
-    """Drop the doubtful terms, except those in two toxic examples that hold no sure term."""
-
-    def held(words: Iterable[str]) -> Column:
-        return F.array_intersect(_distinct_words(), F.split(F.lit(" ".join(words)), " "))
-
-    sure = {term for term, weight in terms.items() if weight >= SURE_WEIGHT}
-    unexplained = examples.where("label > 0").where(F.size(held(sure)) == 0)
-    uses = unexplained.select(F.explode(held(terms)).alias("term")).groupBy("term").count()
-    kept = sure | {row.term for row in uses.where("count >= 2").collect()}
-    return {term: weight for term, weight in terms.items() if term in kept}
+def _not_explained_away(candidates: dict[str, float], examples: DataFrame) -> dict[str, float]:
+    """The sure words, and then, best first, each candidate that explains further toxic examples."""
+    sure = {t: w for t, w in candidates.items() if w >= SURE_WEIGHT and not t.endswith(STEM_MARK)}
+    terms = F.flatten(F.transform("words", lambda word: F.array_append(_stems(word), word)))
+    unexplained = (
+        examples.where("label > 0")
+        .select("id", _distinct_words().alias("words"))
+        .where(~F.arrays_overlap("words", _listed(sure)))
+        .select("id", F.explode(F.array_intersect(terms, _listed(candidates))).alias("term"))
+    )
+    holders = dict(unexplained.groupBy("term").agg(F.collect_set(F.xxhash64("id"))).collect())
+    kept, explained = sure, set()
+    for term, weight in candidates.items():
+        if len(further := set(holders.get(term, ())) - explained) >= MIN_EXPLAINED:
+            kept[term] = weight
+            explained |= further
+    return kept
 
 
 def _weigh_misspellings(
@@ -143,12 +183,13 @@ def _weigh_misspellings(
     )
     ordinary = F.expr("clean >= 2 AND clean > toxic")
     with Scratch(usage.sparkSession) as scratch:
-        neighbours = usage.withColumn("near", near_terms("word")).where("array_min(near.edits) > 0")
-        neighbours = scratch.stage(neighbours).frame
+        neighbours = usage.withColumn("near", near_terms("word")).where("size(near) > 0")
+        is_term = F.array_contains(_listed(lexicon.terms), F.col("word"))
+        neighbours = scratch.stage(neighbours.where(~is_term)).frame
         harmless = neighbours.where(ordinary).orderBy(F.desc("clean"), "word").limit(max_harmless)
         harmless = frozenset(row.word for row in harmless.select("word").collect())
         uses = (
-            neighbours.where(~ordinary)
+            neighbours.where(~ordinary & (F.array_min("near.edits") > 0))
             .select("toxic", "clean", F.inline("near"))
             .groupBy("term", "edits")
             .sum("toxic", "clean")

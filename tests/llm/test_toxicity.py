@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mirrorproof.llm.lexicon import Lexicon
+from mirrorproof.llm.lexicon import MAX_ENDING, Lexicon
 from mirrorproof.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from mirrorproof.llm.toxicity_training import fit_toxicity
 from mirrorproof.llm.words import Words
@@ -31,30 +31,35 @@ def distance(left: str, right: str) -> int:
     return min(replaced, distance(left[1:], right) + 1, distance(left, right[1:]) + 1)
 
 
+def distance_to_term(word: str, term: str) -> int:
+    endings = range(min(MAX_ENDING, len(word)) + 1) if term.endswith("*") else [0]
+    return min(distance(word[: len(word) - ending], term.rstrip("*")) for ending in endings)
+
+
 def assess(text: str, model: ToxicityModel = MODEL) -> dict:
     return model.assess([text])[0].as_py()
 
 
 @settings(deadline=None, database=None)
 @given(
-    st.dictionaries(st.text("abé", min_size=1, max_size=7), st.integers(0, 2), max_size=8),
-    st.lists(st.text("abéz", min_size=1, max_size=9), max_size=12),
+    st.dictionaries(st.from_regex(r"[abé]{1,7}\*?", fullmatch=True), st.integers(0, 2), max_size=8),
+    st.lists(st.text("abéz", min_size=1, max_size=14), max_size=12),
 )
 def test_the_automata_accept_exactly_the_terms_within_reach(allowed, spelled):
     lexicon = Lexicon({term: [1.0] * (edits + 1) for term, edits in allowed.items()})
     found = lexicon.all_matches(Words.of(spelled), np.arange(len(spelled)))
     assert sorted(zip(found.words, found.terms, found.edits)) == [
-        (word, number, distance(text, term))
+        (word, number, distance_to_term(text, term))
         for word, text in enumerate(spelled)
         for number, term in enumerate(lexicon.terms)
-        if distance(text, term) <= allowed[term]
+        if distance_to_term(text, term) <= allowed[term]
     ]
 
 
 def test_the_longest_term_is_matched_and_anything_else_is_refused():
     lexicon = Lexicon.of({"a" * 60: 1.0})
     assert lexicon.find(Words.of(["a" * n for n in (57, 58, 62, 63, 900)])).words.tolist() == [1, 2]
-    for term in ("a" * 61, "two words", ""):
+    for term in ("a" * 61, "a" * 57 + "*", "two words", "", "*", "a*b", "a**"):
         with pytest.raises(ValueError, match="one word"):
             Lexicon.of({term: 1.0})
 
@@ -118,6 +123,18 @@ def test_a_learnt_model_is_right_on_new_texts_and_not_misled_by_copies(spark):
     assert np.mean(predicted == truth) >= 0.97
 
 
+def test_a_learnt_stem_finds_new_forms_but_spares_an_ordinary_word(spark):
+    rng = random.Random(6)
+    forms = [f"twerp{vowel}{consonant}" for vowel in "aeiou" for consonant in "mnrst"]
+    labelled = [(f"{prose(rng, 60)} {form}", 1) for form in forms]
+    labelled += [(prose(rng, 60) + " twerpish" * (n < 3), 0) for n in range(200)]
+    labels = frame(spark, [(n, label) for n, (_, label) in enumerate(labelled)], LABELS)
+    model = fit_toxicity(documents(spark, [text for text, _ in labelled]), labels)
+    assert model.lexicon.terms == ["twerp*"]
+    for word, toxic in (("twerpoxy", True), ("twerpish", False), ("twerpological", False)):
+        assert (assess(f"{prose(rng, 60)} {word}", model)["score"] >= 0.5) == toxic
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0), (None, 1)]])
 def test_without_both_labels_only_the_known_terms_are_found(spark, labels):
     table = documents(spark, ["some text"])
