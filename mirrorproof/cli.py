@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorproof.jobs.live import verify_live
-from mirrorproof.jobs.reports import write_report
+from mirrorproof.jobs.reports import compare_reports, read_report, write_report
 from mirrorproof.jobs.resumable import STEPS, verify_ranges, verify_window
 from mirrorproof.jobs.verification import verify_spans, verify_table
 from mirrorproof.operators.families import Families, require_present
@@ -70,6 +70,12 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_report(*_replicas(options).open(spark, options.peer), options.out, scope)
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare two saved reports, and save the rows that healed, broke or still differ."""
+    rows = compare_reports(read_report(spark, options.earlier), read_report(spark, options.later))
+    return save_table(rows, f"{options.out}/changes").groupBy("change").count()
+
+
 def _resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Verify range by range, carrying on from what the output folder holds."""
     replicas, scope = _replicas(options), _scope(spark, options)
@@ -170,6 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     command("verify", _verify, scoped)
     command("report", _report, scoped)
 
+    compare = command("compare", _compare)
+    compare.add_argument("earlier", help="output folder of a report")
+    compare.add_argument("later", help="output folder of a later report")
+    compare.add_argument("--out", required=True, help="folder for the saved table")
+
     span = command("span", _span, both)
     keys = {"nargs": 2, "metavar": ("START", "STOP"), "action": "append", "required": True}
     span.add_argument("--keys", help="a span; an empty bound leaves that end open", **keys)

@@ -22,6 +22,14 @@ from mirrorproof.plans.staging import stage
 from mirrorproof.sources.saved import KeyedTable
 from mirrorproof.sources.tables import save_table
 
+CHANGE = """
+    CASE WHEN old_verdict IS NULL THEN 'NEW'
+         WHEN verdict IS NULL THEN 'GONE'
+         WHEN verdict = 'GOOD' THEN 'HEALED'
+         WHEN old_verdict = 'GOOD' THEN 'BROKE'
+         WHEN old_verdict = verdict AND old_reason = reason THEN 'SAME'
+         ELSE 'CHANGED' END"""
+
 
 def write_report(
     source: DataFrame, peer: DataFrame, folder: str, scope: Scope = EVERYTHING
@@ -40,6 +48,20 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/report")
 
 
+def compare_reports(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The rows that differ in either of two reports, with both findings and their ``change``.
+
+    A row has HEALED or BROKE, or it still differs in the SAME or in a CHANGED way. One that only
+    the later report lists is NEW, and one that only the earlier lists is GONE.
+    """
+    return (
+        earlier.selectExpr(*ROW, "verdict AS old_verdict", "reason AS old_reason")
+        .join(later.select(*ROW, "verdict", "reason"), list(ROW), "full")
+        .where("old_verdict <> 'GOOD' OR verdict <> 'GOOD'")
+        .selectExpr("*", f"{CHANGE} AS change")
+    )
+
+
 class TrackedReport:
     """A report in ``<folder>/verdicts`` that follows the peer's log without a full new run.
 

@@ -1,6 +1,7 @@
 """Where in the key space, and when, replication failed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
 from mirrorproof.functions.keys import common_prefix_length
@@ -8,7 +9,9 @@ from mirrorproof.functions.stamps import floor_to
 from mirrorproof.model import HOUR_MS, ROW, VERSION
 from mirrorproof.operators.families import Families
 from mirrorproof.operators.ranges import KeyRanges
-from mirrorproof.operators.sides import presence, row_agreement
+from mirrorproof.operators.sides import pair_columns, presence, row_agreement
+from mirrorproof.plans.inline import sorted_list
+from mirrorproof.plans.limits import MAX_PIECES
 from mirrorproof.plans.running import running, sum_so_far
 from mirrorproof.plans.staging import stage
 
@@ -36,6 +39,44 @@ def mismatch_key_runs(source: DataFrame, peer: DataFrame) -> DataFrame:
     )
 
 
+def plan_recopy_spans(source: DataFrame, peer: DataFrame, at_most: int) -> DataFrame:
+    """Up to ``at_most`` spans of source keys that hold every differing row and the fewest bytes.
+
+    A span runs from ``first_key`` to ``last_key`` inclusive, and its ``value_bytes`` are those of
+    the source's newest cells. The cheapest plan leaves out the heaviest gaps of identical rows;
+    among equally heavy ones, it leaves out the longest and then the first.
+    """
+    if not 1 <= at_most <= MAX_PIECES:
+        raise ValueError(f"the number of spans must be from 1 to {MAX_PIECES}, not {at_most}")
+    sizes = named(identical="bool_and(source <=> peer)", size="sum(octet_length(source.value))")
+    rows = stage(pair_columns(source, peer).groupBy(*ROW).agg(*sizes).where("size IS NOT NULL"))
+    # Each differing row takes along the gap that follows it.
+    differing = stage(
+        running(rows, (), ROW, nth=sum_so_far("int(NOT identical)"))
+        .where("nth > 0")
+        .groupBy("nth")
+        .agg(
+            *named(
+                row_key="min(row_key)",
+                size="sum(size)",
+                gap_rows="count_if(identical)",
+                gap_size="sum(if(identical, size, 0))",
+            )
+        )
+    )
+    gaps = differing.frame.where(f"gap_rows > 0 AND nth < {differing.rows}")
+    heaviest = gaps.orderBy(F.desc("gap_size"), F.desc("gap_rows"), "nth").limit(at_most - 1)
+    span = sorted_list(heaviest.select("nth"), at_most).count_up_to(F.col("nth") - 1, "nth")
+    totals = named(
+        first_key="min(row_key)",
+        last_key="max(row_key)",
+        row_count="sum(1 + gap_rows) - max_by(gap_rows, nth)",
+        differing_rows="count(*)",
+        value_bytes="sum(size) - max_by(gap_size, nth)",
+    )
+    return differing.frame.withColumn("span", span).groupBy("span").agg(*totals).drop("span")
+
+
 def narrow_divergence(source: DataFrame, peer: DataFrame, bucket_rows: int) -> DataFrame:
     """The shortest key prefixes that hold at most ``bucket_rows`` keys and one that differs.
 

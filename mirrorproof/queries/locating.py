@@ -14,6 +14,7 @@ from mirrorproof.queries.migration import LOG_START_MS
 from mirrorproof.sources.exports import Exports
 
 BUCKET_ROWS = 16
+RECOPY_SPANS = 32
 
 
 def range_checksums(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -52,6 +53,31 @@ MISMATCH_KEY_RUNS_SQL = f"""
     WHERE verdict <> 'GOOD' GROUP BY stretch"""
 
 
+def plan_recopy_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 32 spans of keys that hold every differing row and cost the fewest bytes to copy."""
+    exports = Exports(spark, folder)
+    return locating.plan_recopy_spans(exports.source, exports.peer, RECOPY_SPANS)
+
+
+PLAN_RECOPY_SPANS_SQL = f"""
+    WITH sized AS (
+        SELECT row_key, verdict <> 'GOOD' AS differs, sum(octet_length(value)) AS size
+        FROM {sql.newest("source_cells")} JOIN {sql.verdicts()} USING (row_key) GROUP BY ALL),
+    placed AS (
+        SELECT *, max(row_key) FILTER (differs) OVER (ORDER BY row_key) AS after_key,
+            min(row_key) FILTER (differs) OVER (ORDER BY row_key DESC) AS before_key
+        FROM sized QUALIFY after_key IS NOT NULL AND before_key IS NOT NULL),
+    skipped AS (
+        SELECT before_key FROM placed WHERE NOT differs GROUP BY before_key
+        ORDER BY sum(size) DESC, count(*) DESC, before_key LIMIT {RECOPY_SPANS - 1}),
+    copied AS (
+        SELECT *, (SELECT count(*) FROM skipped s WHERE s.before_key <= p.row_key) AS span
+        FROM placed p WHERE differs OR before_key NOT IN (FROM skipped))
+    SELECT min(row_key) AS first_key, max(row_key) AS last_key, count(*) AS row_count,
+        count(*) FILTER (differs) AS differing_rows, sum(size)::BIGINT AS value_bytes
+    FROM copied GROUP BY span"""
+
+
 def narrow_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """The key prefixes of at most sixteen rows that hold a difference."""
     exports = Exports(spark, folder)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirrorproof.jobs.reports import TrackedReport
+from mirrorproof.jobs import reports
 from mirrorproof.jobs.upkeep import merge_edits, recheck_rows, repair_copy, roll_back
 from mirrorproof.model import HOUR_MS
 from mirrorproof.operators import audits, deliveries, edits, repairs
@@ -38,8 +38,8 @@ APPLY_PEER_EDITS_SQL = f"""
 def upsert_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """A saved report, brought up to date by verifying only the rows that the log touched."""
     exports = Exports(spark, folder)
-    report = TrackedReport(exports.source, exports.peer, out or run_folder(spark, "report"))
-    return report.refresh(exports.edits)
+    out = out or run_folder(spark, "report")
+    return reports.TrackedReport(exports.source, exports.peer, out).refresh(exports.edits)
 
 
 UPSERT_REPORT_SQL = f"""
@@ -48,6 +48,25 @@ UPSERT_REPORT_SQL = f"""
     FROM {sql.verdicts()} earlier JOIN {sql.verdicts(peer=sql.replayed())} later USING (row_key)"""
 
 
+def compare_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Which rows healed, broke or still differ, from reports before and after the peer's log."""
+    exports, out = Exports(spark, folder), out or run_folder(spark, "reports")
+    merged = merge_edits(exports.peer, exports.edits, f"{out}/merged")
+    peers = {f"{out}/before": exports.peer, f"{out}/after": merged}
+    for location, peer in peers.items():
+        reports.write_report(exports.source, peer, location)
+    return reports.compare_reports(*(reports.read_report(spark, location) for location in peers))
+
+
+COMPARE_REPORTS_SQL = f"""
+    SELECT row_key, a.verdict AS old_verdict, a.reason AS old_reason, b.verdict, b.reason,
+        CASE WHEN b.reason = 'NONE' THEN 'HEALED' WHEN a.reason = 'NONE' THEN 'BROKE'
+             WHEN (a.verdict, a.reason) <> (b.verdict, b.reason) THEN 'CHANGED'
+             ELSE 'SAME' END AS change
+    FROM {sql.verdicts()} a JOIN {sql.verdicts(peer=sql.replayed())} b USING (row_key)
+    WHERE a.reason <> 'NONE' OR b.reason <> 'NONE'"""
+
+
 def recheck_until_settled(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The six-hourly check at which each differing row settles: passing lag, or lasting if null."""
     exports = Exports(spark, folder)

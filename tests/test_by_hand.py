@@ -3,6 +3,7 @@
 import pytest
 
 from mirrorproof import Families, KeyRanges, Scope, classify_rows, explain_rows
+from mirrorproof.jobs.reports import compare_reports
 from mirrorproof.model import HOUR_MS
 from mirrorproof.operators import (
     audits,
@@ -352,3 +353,43 @@ def test_a_rival_must_arrive_strictly_earlier_and_wins_a_tie_by_value_or_as_a_de
         audits.write_conflicts(changes)["edit_id", "rival_edits", "rival_ts", "loser"],
         [(3, 1, 5, "source"), (4, 1, 5, "peer"), (6, 2, 5, "source"), (7, 1, 5, "peer")],
     )
+
+
+@pytest.mark.parametrize(
+    "at_most, spans",
+    [
+        (1, [("b", "j", 9, 5, 18)]),
+        (2, [("b", "h", 7, 4, 12), ("j", "j", 1, 1, 1)]),
+        (3, [("b", "e", 4, 3, 7), ("h", "h", 1, 1, 1), ("j", "j", 1, 1, 1)]),
+        (9, [("b", "c", 2, 2, 2), *((key, key, 1, 1, 1) for key in "ehj")]),
+    ],
+)
+def test_recopy_spans_leave_out_the_heaviest_gaps_and_then_the_longest(spark, at_most, spans):
+    intact = {"a": 9, "d": 4, "f": 2, "g": 2, "i": 5, "k": 9}
+    intact = {key: f"a:x@2={'v' * size} a:x@1=superseded" for key, size in intact.items()}
+    source = cells(spark, **intact, **dict.fromkeys("bcehj", "a:x@1=v"))
+    peer = cells(spark, **intact, c="a:x@1=damaged", own="a:x@1=v")
+    assert_records(locating.plan_recopy_spans(source, peer, at_most), spans)
+
+
+def test_every_change_between_two_reports(spark):
+    good, lost, stale = ("GOOD", "NONE"), ("UPDATED", "MISSING_ROW"), ("BAD", "TIMESTAMP")
+    damaged, unlisted = ("UPDATED", "VALUE"), (None, None)
+    changes = {
+        "HEALED": (lost, good),
+        "BROKE": (good, stale),
+        "SAME": (stale, stale),
+        "CHANGED": (lost, damaged),
+        "NEW": (unlisted, lost),
+        "GONE": (stale, unlisted),
+    }
+    rows = changes | {"good": (good, good), "added": (unlisted, good), "expired": (good, unlisted)}
+
+    def report(number: int):
+        listed = [(key, *found[number]) for key, found in rows.items() if found[number] != unlisted]
+        return frame(spark, listed, "row_key string, verdict string, reason string")
+
+    assert_records(
+        compare_reports(report(0), report(1)),
+        [(change, *old, *new, change) for change, (old, new) in changes.items()],
+    )

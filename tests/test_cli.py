@@ -46,6 +46,15 @@ def test_report(run, awkward, tables):
     assert run("report", *tables) == expected(awkward, "write_report")
 
 
+def test_compare_two_saved_reports(run, awkward, tables, tmp_path):
+    source, peer, out = tables
+    run("report", source, peer, f"--out={tmp_path}/monday")
+    run("report", source, source, f"--out={tmp_path}/tuesday")
+    [(_, bad, updated)] = expected(awkward, "verify_summary")
+    changes = run("compare", tmp_path / "monday", tmp_path / "tuesday", out)
+    assert changes == [("HEALED", bad + updated)]
+
+
 def test_resume(run, awkward, tables):
     options = (*tables, f"--ranges={awkward}/key_ranges.parquet", "--step=5")
     assert len(run("resume", *options, "--max-steps=1")) == 5
