@@ -6,6 +6,7 @@ before it add up to.
 """
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -72,8 +73,8 @@ def running(
     """Add one column per measure, computed within ``group`` in ascending ``order``.
 
     The group and order columns must not be null and must together identify a record. An empty
-    ``group`` orders the whole input. The input is read more than once, so stage it if it is
-    costly; its known size then also spares small inputs the sampling.
+    ``group`` orders the whole input. The input is read once for a sample of its keys and once in
+    full, so stage it if it is costly; its known size then also spares small inputs the sampling.
     """
     frame = records.frame if isinstance(records, Staged) else records
     cuts = _cut_points(records, group, order)
@@ -81,8 +82,8 @@ def running(
         return _scan(frame, group, order, measures)
 
     piece = sorted_list(cuts.frame, cuts.rows).count_up_to(F.struct(*group, *order))
-    pieces = frame.withColumn("_piece", piece)
     key = [*group, "_piece"]
+    pieces = _shuffled_once(frame.withColumn("_piece", piece), key)
     carried = _carried_in(pieces, cuts, group, measures)
     corrected = {name: m.corrected(name, f"_carried_{name}") for name, m in measures.items()}
     # There are at most two carried records per cut point, which bounds the broadcast.
@@ -93,6 +94,16 @@ def running(
     )
 
 
+def _shuffled_once(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition by ``key`` so that all branches of a plan read the same shuffle files.
+
+    Spark reuses an exchange only between equal subplans. It moves neither filters nor projections
+    below an observation of every column, so that keeps them equal.
+    """
+    complete_records = F.call_function("count", *frame.columns)
+    return frame.repartition(*key).observe(f"pieces_{uuid.uuid4().hex}", complete_records)
+
+
 def _window(group: Sequence[str], order: Sequence[str]) -> str:
     partition = f"PARTITION BY {', '.join(group)} " if group else ""
     return f"{partition}ORDER BY {', '.join(order)}"
@@ -111,7 +122,6 @@ def _carried_in(
 ) -> DataFrame:
     """For each piece of a group that was cut, what the group's other pieces contribute."""
     if group:
-        # Unlike a join, a filter sinks below the shuffles that produce the records.
         digest = f"xxhash64({', '.join(group)})"
         cut_groups = {f"{row[0]}L" for row in cuts.frame.selectExpr(digest).collect()}
         pieces = pieces.where(f"{digest} IN ({', '.join(sorted(cut_groups))})")

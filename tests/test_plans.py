@@ -19,12 +19,12 @@ from mirrorproof.plans import running as running_module
 from mirrorproof.plans.components import connected_items
 from mirrorproof.plans.inline import sorted_list
 from mirrorproof.plans.joins import JOIN_TYPES, join_facts
-from mirrorproof.plans.limits import BROADCAST_BYTES
+from mirrorproof.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from mirrorproof.plans.running import group_sum, max_so_far, running, sum_so_far
 from mirrorproof.plans.staging import Scratch, shared_folder, stage
 from mirrorproof.queries.catalog import QUERIES
 from mirrorproof.sources.exports import Exports
-from tests.support import assert_matches_sql, assert_records, frame, records, settings
+from tests.support import assert_matches_sql, assert_records, frame, records, records_read, settings
 
 
 @pytest.fixture
@@ -61,6 +61,18 @@ def test_running_measures_equal_a_plain_loop(spark, any_limits, group):
     assert_records(running(table, group, ["n"], **measures), expected)
 
 
+def test_running_takes_the_totals_of_its_pieces_from_the_same_shuffle(spark, tmp_path):
+    rows, path = 100_000, str(tmp_path / "table")
+    spark.range(rows).selectExpr("string(id % 2) AS name", "id", "-id AS other").write.parquet(path)
+
+    def number():
+        counted = running(spark.read.parquet(path), ["name"], ["id"], nth=sum_so_far("1"))
+        assert not counted.where("nth <> id DIV 2 + 1").collect()
+
+    with settings(spark, {TASK_ROWS.setting: 5000}):
+        assert 2 * rows <= records_read(spark, number) < 2.1 * rows
+
+
 def test_running_spreads_a_hot_group_even_when_its_sample_is_thinned(
     spark, tight_limits, uncoalesced, monkeypatch
 ):
