@@ -72,6 +72,15 @@ class MinHash:
 
         return text_function(keys, "array<bigint>")(text)
 
+    def shingles(self, text: Column | str) -> Column:
+        """The hashes of a text's distinct shingles."""
+
+        def distinct(texts: list[str]) -> pa.Array:
+            hashes, bounds = Words.of(texts).ngrams(self.shingle_words)
+            return pa.array([np.unique(of) for of in np.split(hashes.view(np.int64), bounds[1:-1])])
+
+        return text_function(distinct, "array<bigint>")(text)
+
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of values on which two fingerprints agree, which estimates their similarity."""
@@ -171,8 +180,8 @@ class _Verifier:
         """``node, root`` pairs that connect what all similar pairs of neighbours would connect.
 
         A large neighbourhood is cut into blocks. Near copies attach to the anchors within their own
-        block, so their work grows only with their number. The texts that do not are then compared
-        with every block.
+        block, and texts that only share boilerplate are ruled out by counting shingles, so the work
+        for both grows only with their number. The texts in between are compared with every block.
         """
         large = self._divided(members, "blocks", anchor_step=f"ceil(count(*) / {ANCHORS})")
         large = self.scratch.stage(large.where("blocks > 1"))
@@ -197,6 +206,9 @@ class _Verifier:
         cores = classes.groupBy("pivot").agg(*named(root="max(struct(count, root)).root"))
         attached = keep_keys(within, cores).select("pivot", "text_key").distinct()
         loose = self.scratch.stage(placed.join(attached, ["pivot", "text_key"], "left_anti")).frame
+        placed = keep_keys(placed, loose.select("pivot").distinct())
+        loners = self.scratch.stage(self._loners(placed))
+        loose, placed = (join_facts(r, loners, ["text_key"], "left_anti") for r in (loose, placed))
         parties = self.scratch.stage(self._divided(loose, "parties"))
 
         def tiled(rows: DataFrame, tiles: str) -> DataFrame:
@@ -208,6 +220,25 @@ class _Verifier:
         hosts = tiled(placed, "sequence(block * parties, (block + 1) * parties - 1)")
         return hosts.union(tiled(loose, f"sequence({own_party}, blocks * parties - 1, parties)"))
 
+    def _loners(self, members: DataFrame) -> DataFrame:
+        """The ``text_key`` of each member that provably is near no other.
+
+        A similarity is at most the share of a text's shingles that any other member holds. Frequent
+        shingles collapse before they are shuffled.
+        """
+        texts = keep_keys(self.texts, members.select("text_key").distinct())
+        return (
+            texts.select("text_key", self.minhash.shingles("text").alias("shingles"))
+            .selectExpr("text_key", "size(shingles) AS total", "explode(shingles) AS shingle")
+            .groupBy("shingle")
+            .agg(*named(holders="count(*)", text_key="max(text_key)", total="max(total)"))
+            .where("holders = 1")
+            .groupBy("text_key")
+            .agg(*named(shared="(max(total) - count(*)) / max(total)"))
+            .where(F.col("shared") < self.threshold)
+            .select("text_key")
+        )
+
     def _divided(self, members: DataFrame, parts: str, **others: str) -> DataFrame:
         needed = f"least(ceil(sum(size) / {BLOCK_BYTES.of(members)}), count(*))"
         return members.groupBy("pivot").agg(*named(**{parts: needed}, **others))

@@ -80,6 +80,34 @@ def test_cutting_a_hot_group_into_blocks_loses_no_link(spark, tight_limits):
     assert by_id(found, "class_id") == exact_classes(texts)
 
 
+def test_texts_that_only_share_boilerplate_are_not_compared_across_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    boilerplate = prose(rng, 150)
+    texts = [f"{boilerplate} {prose(rng, 50)}" for _ in range(300)]
+    texts += [edited(rng, text, 1) for text in texts[:3]]
+    compared, compare = [], minhash._Verifier._compare
+
+    def counted(verifier, tiles):
+        compared.append(tiles.select("text_key").distinct().count())
+        return compare(verifier, tiles)
+
+    monkeypatch.setattr(minhash._Verifier, "_compare", counted)
+    with settings(spark, {BLOCK_BYTES.setting: 20_000}):
+        found = near_duplicate_classes(documents(spark, texts))
+    assert by_id(found, "class_id") == exact_classes(texts)
+    within_blocks, across_blocks = compared
+    assert within_blocks > 290 and across_blocks <= 6
+
+
+def test_a_text_that_shares_just_enough_is_not_ruled_out(spark):
+    # The core has 80 shingles, and each other text 20 or 21 more of its own.
+    core = " ".join(f"w{n}" for n in range(84))
+    texts = [core] + [core + "".join(f" t{t}x{n}" for n in range(20 + t % 2)) for t in range(120)]
+    with settings(spark, {BLOCK_BYTES.setting: 6000}):
+        found = near_duplicate_classes(documents(spark, texts))
+    assert by_id(found, "class_id") == [0] + [t % 2 * (t + 1) for t in range(120)]
+
+
 def test_null_and_shared_ids_and_repeated_rows(spark):
     rows = [(5, "a b"), (5, "a b"), (None, "A b!"), (5, "c d"), (2, "c d"), (None, "e")]
     assert_records(
