@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
+from mirrorproof.functions.keys import fingerprint
 from mirrorproof.model import CELL, COLUMN, ROW
 from mirrorproof.operators.scans import NEWEST
 from mirrorproof.sources.cells import require_same_types
@@ -46,6 +47,27 @@ def pair_columns(source: DataFrame, peer: DataFrame) -> DataFrame:
     return side_by_side(COLUMN, NEWEST, source=source, peer=peer)
 
 
+def pair_fingerprints(source: DataFrame, peer: DataFrame) -> DataFrame:
+    """``pair_columns`` with fingerprints for values, and whether a column is ``tied``.
+
+    A tied column has the same newest stamp on both sides, and several values at that stamp on one.
+    Fingerprints do not tell which is the greatest, and so not whether the column differs.
+    """
+    sides = {"source": source, "peer": peer}
+
+    def each_side(prefix: str, aggregate: str) -> list[Column]:
+        return named(**{prefix + s: f"{aggregate} FILTER (WHERE side = '{s}')" for s in sides})
+
+    several = " OR ".join(f"{side}.value <> least_{side}.value" for side in sides)
+    return (
+        stack_sides(sides)
+        .withColumn("value", fingerprint("value"))
+        .groupBy(*COLUMN)
+        .agg(*each_side("", NEWEST), *each_side("least_", "min(struct(~ts, value))"))
+        .selectExpr(*COLUMN, *sides, f"source.ts <=> peer.ts AND ({several}) AS tied")
+    )
+
+
 def presence(source: DataFrame, peer: DataFrame, keys: Sequence[str] = ROW) -> DataFrame:
     """Each value of ``keys`` with ``on_source`` and ``on_peer``. Reads only those columns."""
     counts = side_by_side(keys, "count(*)", source=source, peer=peer)

@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
-from mirrorproof.model import COLUMN_NAME, COUNTERS, ROW, VERDICTS
+from mirrorproof.model import COLUMN, COLUMN_NAME, COUNTERS, ROW, VERDICTS
 from mirrorproof.operators.scope import EVERYTHING, Scope
-from mirrorproof.operators.sides import pair_columns, presence
+from mirrorproof.operators.sides import pair_columns, pair_fingerprints, presence
 from mirrorproof.plans.joins import keep_keys
 from mirrorproof.plans.running import running, sum_so_far
 from mirrorproof.plans.staging import stage
 
+DIGEST_SETTING = "spark.mirrorproof.digestValues"
+
 STAMPS = ("source.ts AS source_ts", "peer.ts AS peer_ts")
 
 # Up to the first differing column the images are the same, so that column is also at the first
@@ -40,6 +42,22 @@ def differing_columns(paired: DataFrame) -> DataFrame:
     return paired.where("NOT source <=> peer").selectExpr("* EXCEPT (source, peer)", *STAMPS)
 
 
+def compare_columns(source: DataFrame, peer: DataFrame) -> DataFrame:
+    """The ``differing_columns`` of two copies.
+
+    Under ``DIGEST_SETTING`` only fingerprints are shuffled, which pays if values are large. They
+    cannot settle a tie of stamps, so a second scan fetches the values of the tied columns alone.
+    """
+    if source.sparkSession.conf.get(DIGEST_SETTING, "false").lower() != "true":
+        return differing_columns(pair_columns(source, peer))
+    suspects = stage(pair_fingerprints(source, peer).where("tied OR NOT source <=> peer")).frame
+    settled = differing_columns(suspects.where("NOT tied").drop("tied"))
+    if not (tied := stage(suspects.where("tied").select(*COLUMN))).rows:
+        return settled
+    in_full = pair_columns(keep_keys(source, tied), keep_keys(peer, tied))
+    return settled.unionByName(differing_columns(in_full))
+
+
 def find_differences(source: DataFrame, peer: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     """The differing columns of the source's cells in ``scope`` and the peer's whole rows.
 
@@ -47,13 +65,13 @@ def find_differences(source: DataFrame, peer: DataFrame, scope: Scope = EVERYTHI
     so each row has one record for it, with the number of columns that it ``stands_for``.
     """
     if scope == EVERYTHING:
-        return differing_columns(pair_columns(source, peer))
+        return compare_columns(source, peer)
     source = scope.apply(source)
     peer = keep_keys(peer, source.select(*ROW).distinct())
     if scope.families is None:
-        return differing_columns(pair_columns(source, peer))
+        return compare_columns(source, peer)
     listed = F.col("family").isin(*scope.families)
-    compared = differing_columns(pair_columns(source, peer.where(listed)))
+    compared = compare_columns(source, peer.where(listed))
     others = (
         peer.where(~listed)
         .groupBy(*ROW, "family")

@@ -1,7 +1,7 @@
 """The verdict rules, on cases traced by hand and against the brute-force definitions."""
 
 import random
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
@@ -9,9 +9,10 @@ from mirrorproof import Scope, classify_rows, count_verdicts, explain_rows, scan
 from mirrorproof.operators import breakdowns, images, listings
 from mirrorproof.operators.families import Families
 from mirrorproof.operators.requests import RUNS_PER_PASS, verify_requests
+from mirrorproof.operators.verdicts import DIGEST_SETTING
 from tests import brute_force
 from tests.made_up import COLUMN_FAMILIES, STAMPS, damaged, random_cells
-from tests.support import assert_records, cells, frame, records
+from tests.support import assert_records, cells, frame, records, settings, task_metrics
 
 # Source row, peer row, verdict, reason.
 CASES = {
@@ -83,6 +84,40 @@ def test_every_way_in_which_four_columns_can_differ(spark):
     )
 
 
+def test_digested_values_give_the_same_verdicts_however_stamps_are_tied(spark, any_limits):
+    versions = [(2, b"x" * 40 + bytes([n])) for n in range(3)]
+    versions += [(2, b"x"), (2, b"y"), (-(2**40), b"z" * 40)]
+    histories = [some for size in range(4) for some in combinations(versions, size)]
+    source, peer = [], []
+    for n, pair in enumerate(product(histories, repeat=2)):
+        for table, history in zip((source, peer), pair):
+            table += [(str(n), "a", "x", *version) for version in history * 2]
+
+    held = brute_force.images(peer)
+    pairs = [(key, mine, held.get(key, [])) for key, mine in brute_force.images(source).items()]
+    with settings(spark, {DIGEST_SETTING: True}):
+        explained = explain_rows(frame(spark, source), frame(spark, peer))
+    assert_records(
+        explained.drop("on_peer"),
+        [(key, brute_force.verdict(*both), brute_force.reason(*both)) for key, *both in pairs],
+    )
+
+
+@pytest.mark.parametrize("scope", [Scope(), Scope(1), Scope(families=("a",))])
+def test_digested_values_stay_out_of_the_shuffle(spark, scope):
+    rng, size = random.Random(8), 20_000
+    source = [(str(n), "a", "x", 5, rng.randbytes(size)) for n in range(200)]
+    peer = [*source[2:], ("0", "a", "x", 5, b"damaged"), ("1", "a", "x", 4, b"stale")]
+
+    def verify():
+        rows = classify_rows(frame(spark, source), frame(spark, peer), scope)
+        assert_records(count_verdicts(rows), [(198, 1, 1)])
+
+    with settings(spark, {DIGEST_SETTING: True}):
+        writes = [task["Shuffle Write Metrics"] for task in task_metrics(spark, verify)]
+    assert sum(write["Shuffle Bytes Written"] for write in writes) < 10 * size
+
+
 @pytest.mark.parametrize("added, verdict", [("q0700+", "BAD"), ("q0950+", "UPDATED")])
 def test_a_shift_carries_across_the_pieces_of_a_wide_row(spark, tight_limits, added, verdict):
     # The peer loses column 3 and is stale at 900; it is back in place if it gains one in between.
