@@ -12,11 +12,12 @@ from mirrorproof.functions.columns import named
 from mirrorproof.model import CELL, COLUMN, ROW
 from mirrorproof.operators.families import Families
 from mirrorproof.operators.scans import NEWEST, distinct_versions
-from mirrorproof.operators.sides import pair_columns, side_by_side, stack_sides
+from mirrorproof.operators.sides import mark_sides, pair_columns, side_by_side, stack_sides
 from mirrorproof.plans.joins import join_facts
-from mirrorproof.plans.staging import stage
+from mirrorproof.plans.staging import Staged, stage
 
 ROW_FAMILY = ("row_key", "family")
+STATE = ("source", "peer", "deleted_ts")
 
 IS_PUT = "kind = 'PUT' AND qualifier IS NOT NULL AND value IS NOT NULL"
 IS_COLUMN_DELETE = "kind = 'DELETE_COLUMN' AND qualifier IS NOT NULL"
@@ -78,10 +79,27 @@ def cells_as_states(source: DataFrame, peer: DataFrame) -> DataFrame:
     )
 
 
-def merge_states(states: DataFrame) -> DataFrame:
-    """Fold the states of each column into one."""
-    greatest = {name: f"max({name})" for name in ("source", "peer", "deleted_ts")}
-    return states.groupBy(*COLUMN).agg(*named(**greatest))
+def merge_states(states: DataFrame, **aggregates: str) -> DataFrame:
+    """Fold the states of each column into one, with any further ``aggregates`` over them."""
+    greatest = {name: f"max({name})" for name in STATE}
+    return states.groupBy(*COLUMN).agg(*named(**greatest, **aggregates))
+
+
+def changed_states(known: DataFrame, edits: DataFrame, wipes: Staged) -> DataFrame:
+    """Merge the states of ``edits`` into the ``known`` ones, and keep the columns that change.
+
+    A column is kept if it is ``edited`` to a newer cell or a later delete, or if one of the family
+    deletes in ``wipes`` covers its peer cell. Both inputs hold only a few states per column.
+    """
+    states = mark_sides({"known": known, "edits": edits})
+    same = (f"max({n}) <=> max({n}) FILTER (WHERE side = 'known')" for n in ("peer", "deleted_ts"))
+    # Nothing would collapse ahead of the shuffle, so shuffling first spares a sort.
+    merged = merge_states(states.repartition(*COLUMN), edited=f"NOT ({' AND '.join(same)})")
+    return (
+        join_facts(merged, wipes, ROW_FAMILY, "left", drawn_from=states)
+        .where("edited OR peer.ts <= wiped_ts")
+        .select(*COLUMN, *STATE, "edited")
+    )
 
 
 def family_deletes(states: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Lets about 3 percent of the records without a fact into the shuffle, at two bytes per fact.
 FACTS_PER_BLOCK = 32
 
+# No join follows a sieve, so its filters are finer for as long as they can be broadcast.
+SIEVE_KEYS_PER_BLOCK = 16
+
 
 def join_facts(
     records: DataFrame,
@@ -22,6 +25,7 @@ def join_facts(
     on: Sequence[str],
     how: str = "inner",
     drawn_from: DataFrame | None = None,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Join ``records``, whose keys may be hot, with ``facts``, which holds each key once.
 
@@ -31,7 +35,8 @@ def join_facts(
     2. A Bloom filter of their keys is broadcast, and only the records that pass it are shuffled.
     3. All records are shuffled. A left join, which keeps them all, goes straight to this.
 
-    A shuffle spreads each hot key over several tasks; see ``salted_join``.
+    A shuffle spreads each hot key over several tasks; see ``salted_join``. Finding them takes a
+    scan of the records, which is spared if the caller knows that there are no ``hot_keys``.
     """
     _check_join_type(how)
     if isinstance(facts, DataFrame):
@@ -40,24 +45,50 @@ def join_facts(
     if facts.size_bytes <= limit:
         return records.join(F.broadcast(facts.frame), on, how)
 
+    def shuffled(candidates: DataFrame) -> DataFrame:
+        if hot_keys:
+            return salted_join(candidates, facts.frame, on, how, drawn_from)
+        return candidates.join(facts.frame.hint("merge"), on, how)
+
     bloom = BloomLayout(on, facts.rows // FACTS_PER_BLOCK + 1)
-    hashed_alike = records.select(on).dtypes == facts.frame.select(on).dtypes
-    if how == "left" or not hashed_alike or bloom.blocks * BLOCK_BYTES > limit:
-        return salted_join(records, facts.frame, on, how, drawn_from)
+    if how == "left" or not _hashed_alike(records, facts, on) or bloom.blocks * BLOCK_BYTES > limit:
+        return shuffled(records)
 
     blocks = F.broadcast(bloom.fill(facts.frame))
     probed = records.select("*", bloom.block()).join(blocks, "bloom_block", "left")
     candidates = probed.where(bloom.passes()).select(*records.columns)
-    joined = salted_join(candidates, facts.frame, on, how, drawn_from)
+    joined = shuffled(candidates)
     if how == "left_anti":
         return joined.unionByName(probed.where(~bloom.passes()).select(*records.columns))
     return joined
 
 
-def keep_keys(records: DataFrame, keys: DataFrame | Staged) -> DataFrame:
+def keep_keys(records: DataFrame, keys: DataFrame | Staged, hot_keys: bool = True) -> DataFrame:
     """The records that match one of the distinct ``keys`` in all the columns of ``keys``."""
     columns = (keys if isinstance(keys, DataFrame) else keys.frame).columns
-    return join_facts(records, keys, columns, "left_semi").select(*records.columns)
+    kept = join_facts(records, keys, columns, "left_semi", hot_keys=hot_keys)
+    return kept.select(*records.columns)
+
+
+def sieve(records: DataFrame, *key_sets: Staged) -> DataFrame:
+    """The records that match a key in any of the sets, and some others, from a single scan.
+
+    Records that are equal in all key columns stay or go together. Few others stay, unless a set
+    is too large even for its Bloom filter to be broadcast; then all do.
+    """
+    most_blocks = BROADCAST_BYTES.of(records) // BLOCK_BYTES
+    probed = records.withColumn("_passes", F.lit(False))
+    for keys in (keys for keys in key_sets if keys.rows):
+        on = keys.frame.columns
+        if keys.rows > most_blocks * FACTS_PER_BLOCK or not _hashed_alike(records, keys, on):
+            return records
+        bloom = BloomLayout(on, min(keys.rows // SIEVE_KEYS_PER_BLOCK + 1, most_blocks))
+        probed = (
+            probed.select("*", bloom.block())
+            .join(F.broadcast(bloom.fill(keys.frame)), "bloom_block", "left")
+            .select(*records.columns, (F.col("_passes") | bloom.passes()).alias("_passes"))
+        )
+    return probed.where("_passes").drop("_passes")
 
 
 def salted_join(
@@ -94,6 +125,10 @@ def _check_join_type(how: str) -> None:
         raise ValueError(f"join type must be one of {JOIN_TYPES}, not {how!r}")
 
 
+def _hashed_alike(records: DataFrame, facts: Staged, on: Sequence[str]) -> bool:
+    return records.select(*on).dtypes == facts.frame.select(*on).dtypes
+
+
 def _hot_keys(records: DataFrame, on: list[str]) -> Staged:
     """The hottest keys, at most ``MAX_PIECES``, with the number of tasks each should get.
 

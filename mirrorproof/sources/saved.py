@@ -9,13 +9,14 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mirrorproof.plans.joins import keep_keys
+from mirrorproof.plans.joins import keep_keys, sieve
 from mirrorproof.plans.staging import Staged
 from mirrorproof.sources.folders import Folder
 
@@ -140,9 +141,22 @@ class KeyedTable(SavedTable):
         writes = self._current(before)
         records = self._load(writes)
         if keys is not None:
-            records = keep_keys(_near_keys(records, keys), keys)
+            # A write holds each key once, so only a part of the key can be hot.
+            in_part = not set(self.key) <= set(keys.frame.columns)
+            records = keep_keys(_near_keys(records, keys), keys, hot_keys=in_part)
         return (self.merge(records) if merged and len(writes) > 1 else records).drop(WRITE_NUMBER)
 
+    def candidates(self, before: int | None, *key_sets: Staged) -> DataFrame:
+        """The unmerged records that match any of the ``key_sets``, some perhaps twice.
+
+        Other keys may come too, each with all its records. In return, the table is scanned at
+        most once and not shuffled.
+        """
+        if all(keys.rows <= MAX_NAMED_KEYS for keys in key_sets):
+            named = (self.read(before, keys, merged=False) for keys in key_sets)
+            return reduce(DataFrame.union, named)
+        return sieve(self.read(before, merged=False), *key_sets)
+
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Merge in ``changes``, which holds each key at most once."""
         number = self._numbered(number)

@@ -8,12 +8,13 @@ from pyspark.sql.functions import col
 
 from mirrorproof import Replicas, SavedTable, TableAddress, TableError
 from mirrorproof.model import COLUMN
+from mirrorproof.plans.limits import BROADCAST_BYTES
 from mirrorproof.plans.staging import stage
 from mirrorproof.sources import saved
 from mirrorproof.sources.cells import as_cells
 from mirrorproof.sources.saved import KeyedTable
 from mirrorproof.sources.tables import save_table
-from tests.support import assert_records, cells, frame, parse_cells
+from tests.support import assert_records, cells, frame, parse_cells, records, records_read, settings
 
 PAIRS = "key bigint, note string"
 
@@ -126,3 +127,29 @@ def test_upserts_fold_and_can_be_repeated_and_read_as_of_any_number(spark, tmp_p
         assert_records(table.read(before=number), history[number].items())
     wanted = stage(frame(spark, [(0,), (99,)], "key bigint"))
     assert_records(table.read(keys=wanted), [(0, "write 6")])
+
+
+def test_many_whole_keys_are_read_in_one_scan(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key"))
+    keys = stage(spark.range(2000).selectExpr("string(id) AS key"))
+
+    def look_up():
+        assert_records(table.read(keys=keys), zip(map(str, range(2000))))
+
+    with settings(spark, {BROADCAST_BYTES.setting: 10_000}):
+        assert records_read(spark, look_up) < 60_000
+
+
+@pytest.mark.parametrize(("limit", "most"), [(1 << 20, 2200), (5000, 3000), (0, 20_000)])
+def test_candidates_hold_every_record_of_the_keys_in_any_set(spark, tmp_path, limit, most):
+    rows = spark.range(20_000).selectExpr("string(id DIV 100) AS part", "string(id) AS key")
+    table = KeyedTable(spark, tmp_path, ["part", "key"])
+    for number in range(3):
+        table.upsert(rows, number)
+    whole = stage(rows.where("int(key) < 2000"))
+    parts = stage(frame(spark, [("3",), ("50",)], "part string"))
+    with settings(spark, {BROADCAST_BYTES.setting: limit}):
+        found = records(table.candidates(2, whole, parts, stage(rows.limit(0))))
+    assert {int(key) for _, key in found} >= {*range(2000), *range(5000, 5100)}
+    assert set(found.values()) == {2} and len(found) <= most

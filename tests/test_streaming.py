@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mirrorproof import Families, Scope
 from mirrorproof.operators.scans import with_hex_values
+from mirrorproof.plans import joins
 from mirrorproof.queries import streams
 from mirrorproof.queries.migration import EXPORT_MS, FIRST_WRITE_MS, LOG_START_MS, SLOW_DELIVERY_MS
 from mirrorproof.sources import saved
@@ -122,6 +123,33 @@ def test_a_batch_of_one_record_reads_a_small_share_of_the_state(spark, tmp_path)
     assert_records(catch_up.result(), [(0, 100_000, 1)])
 
 
+def test_a_large_batch_scans_the_columns_once_and_saves_only_what_it_changes(spark, tmp_path):
+    key = "string(id DIV 100) AS row_key, 'a' AS family, string(id) AS qualifier"
+    source = spark.sql(f"SELECT {key}, 2L AS ts, X'' AS value FROM range(200000)")
+    changes = [
+        *(("PUT", str(n // 100), "a", str(n), 2, b"") for n in range(0, 200_000, 100)),
+        *(("DELETE_FAMILY", str(n), "a", None, 1, None) for n in range(1500)),
+        ("PUT", "7", "a", "701", 3, b"v"),
+        ("DELETE_FAMILY", "8", "a", None, 2, None),
+    ]
+    edits = frame(spark, [(n, *change, None, 3) for n, change in enumerate(changes)], "peer_edits")
+
+    job = CatchUp(source, source, str(tmp_path))
+    feed(job, edits.limit(0))
+    assert records_read(spark, partial(job.apply, job.combine(edits), 2)) < 250_000
+    assert job.columns.read(merged=False).count() == 200_001
+    assert_records(job.result(), [(1998, 0, 2)])
+
+
+def test_columns_that_a_large_batch_reads_in_passing_change_no_counter(
+    spark, awkward, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(saved, "MAX_NAMED_KEYS", 0)
+    monkeypatch.setattr(joins, "SIEVE_KEYS_PER_BLOCK", 80)
+    result = streams.stream_catch_up(spark, awkward, str(tmp_path))
+    assert_matches_sql(result, awkward, streams.STREAM_CATCH_UP_SQL)
+
+
 def test_a_late_record_moves_its_row_to_an_earlier_day(spark, tmp_path):
     job = RowCounts(spark, str(tmp_path))
     feed(job, cells(spark, a="f:x@86400000=v", b="f:x@86400000=v", c="f:x@172800000=v"))
