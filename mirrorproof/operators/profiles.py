family_profile: count ordinary rows after a single shuffle

Symptom: family_profile shuffled about six times the size of the tables it read.
Evidence: Versions, columns and rows each had their own hash shuffle (158, 179 and 128 MB on 0.08 GB), and each scattered the records that the next one had to combine.
Fix: Shuffle keys and value lengths once by row and count all three levels in one sorted pass; a sample of the row keys sets the number of tasks and finds hot rows, which are spread by version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 567 -> 473 s, shuffle 5.27 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.69 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 638 -> 235 MB; at 6 GB of input CPU 2231 -> 1606 s, shuffle 32.35 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 10.15 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 549 -> 544 s, shuffle 4.86 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.73 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -12,8 +12,12 @@ from mirrorproof.operators.ranking import top_places
 from mirrorproof.operators.scans import distinct_versions
 from mirrorproof.operators.sides import presence, stack_sides
 from mirrorproof.plans.joins import join_facts, keep_keys
+from mirrorproof.plans.spread import plan_spread
 from mirrorproof.plans.staging import stage
 
+# Pieces of a hot row are dealt to tasks by hash, which comes out even only if each gets several.
+PIECES_PER_TASK = 16
+
 
 def count_rows_by_range(source: DataFrame, peer: DataFrame, ranges: KeyRanges) -> DataFrame:
     """Each range's number of rows on both copies, and the ``difference``. Reads only the keys."""
@@ -29,28 +33,41 @@ def count_rows_by_range(source: DataFrame, peer: DataFrame, ranges: KeyRanges) -
 def family_profile(copies: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, columns, versions, value bytes and the span of stamps, per ``side`` and family.
 
-    Versions are rolled up into columns, rows and families with only the lengths of their values.
-    The few versions whose values differ in length ride along as ``disputed`` records of their own,
-    and only their values are then read again to find the greatest.
+    Cells are shuffled once, with only the lengths of their values, and an ordinary row is counted
+    where it lands. Only hot rows keep their keys while versions are rolled up into columns, rows
+    and families. The few versions whose values differ in length ride along as ``disputed`` records
+    of their own, and only their values are then read again to find the greatest.
     """
     cells, key = stack_sides(copies), ["side", "family"]
-    lengths = named(shortest="min(octet_length(value))", longest="max(octet_length(value))")
-    versions = cells.groupBy("side", *VERSION).agg(*lengths)
     dispute = f"array(NULL, struct({', '.join(VERSION)}))"
-    level = versions.selectExpr(
-        "*",
+    level = _measured_versions(cells).selectExpr(
+        *key,
+        "hot",
+        "opens_row",
+        "opens_column",
+        "if(hot, row_key, NULL) AS hot_row",
+        "if(hot, qualifier, NULL) AS hot_qualifier",
         f"explode(slice({dispute}, 1, 1 + int(shortest < longest))) AS disputed",
         "if(shortest < longest, 0, longest) AS value_bytes",
-    ).withColumns({"version_count": F.lit(1), "min_ts": F.col("ts"), "max_ts": F.col("ts")})
+        "1 AS version_count",
+        "ts AS min_ts",
+        "ts AS max_ts",
+    )
     totals = named(
         version_count="sum(version_count)",
         value_bytes="sum(value_bytes)",
         min_ts="min(min_ts)",
         max_ts="max(max_ts)",
     )
-    columns = level.groupBy("side", *COLUMN, "disputed").agg(*totals)
-    rows = columns.groupBy(*key, *ROW, "disputed").agg(*named(column_count="count(*)"), *totals)
-    counts = named(row_count="count(*)", column_count="sum(column_count)")
+    row = [*key, "disputed", "hot", "hot_row"]
+    columns = level.groupBy(*row, "hot_qualifier").agg(
+        *named(row_count="count_if(opens_row)", column_count="if(hot, 1, count_if(opens_column))"),
+        *totals,
+    )
+    rows = columns.groupBy(*row).agg(
+        *named(row_count="if(hot, 1, sum(row_count))", column_count="sum(column_count)"), *totals
+    )
+    counts = named(row_count="sum(row_count)", column_count="sum(column_count)")
     families = stage(rows.groupBy(*key, "disputed").agg(*counts, *totals)).frame
 
     disputed = families.where("disputed IS NOT NULL").select("side", "disputed.*")
@@ -83,5 +100,33 @@ def widest_rows(source: DataFrame, peer: DataFrame, places: int) -> DataFrame:
     return top_places(figures, places, most=["source_columns", "version_count"], ties=ROW)
 
 
+def _measured_versions(cells: DataFrame) -> DataFrame:
+    """Each version of each side once, with the ``shortest`` and ``longest`` length of its values.
+
+    One version per family ``opens_row``, and one per column ``opens_column``. That does not hold
+    in a ``hot`` row, whose versions are spread over all tasks.
+    """
+    spread = plan_spread(cells, "row_key")
+    pieces = F.when(spread.is_hot, spread.tasks * PIECES_PER_TASK).otherwise(1)
+    piece = F.pmod(F.xxhash64(*VERSION), pieces)
+    lengths = cells.select(
+        "side", *VERSION, F.octet_length("value").alias("bytes"), piece.alias("piece")
+    )
+    window = "PARTITION BY row_key, piece, side, family ORDER BY qualifier, ts"
+    place = f"row_number() OVER ({window})"
+    measures = named(
+        opens_row=f"{place} = 1",
+        opens_column=f"{place} = 1 OR NOT qualifier <=> lag(qualifier) OVER ({window})",
+        opens_version=f"{place} = rank() OVER ({window})",
+        shortest=f"min(bytes) OVER ({window} RANGE CURRENT ROW)",
+        longest=f"max(bytes) OVER ({window} RANGE CURRENT ROW)",
+    )
+    return (
+        lengths.repartition(spread.tasks, *ROW, "piece")
+        .select("side", *VERSION, spread.is_hot.alias("hot"), *measures)
+        .where("opens_version")
+    )
+
+
 def _widths(cells: DataFrame, name: str) -> DataFrame:
     return cells.groupBy(*ROW).agg(F.count_distinct(*COLUMN_NAME).alias(name))
