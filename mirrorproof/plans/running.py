verify_request_batch: judge ordinary rows after a single shuffle

Symptom: verify_request_batch shuffled over three times the size of the tables it read.
Evidence: On 0.08 GB, cells went by column with a slot for every run (220 MB), and every column's flags then went again by row (51 MB).
Fix: Shuffle plain cells once by row, without the replica values that no run can compare, and judge each row where it lands; hot rows and tables with deep histories still go by column first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 614 -> 572 s, shuffle 3.04 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.41 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 575 -> 268 MB; at 6 GB of input CPU 2243 -> 1960 s, shuffle 18.56 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 8.63 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 637 -> 725 s, shuffle 2.99 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.87 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 608 -> 235 MB.

@@ -94,6 +94,13 @@ def running(
     )
 
 
+def running_uncut(
+    records: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """``running`` for groups that are known to fit a task, which needs no sample."""
+    return _scan(records, group, order, measures)
+
+
 def _shuffled_once(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """Partition by ``key`` so that all branches of a plan read the same shuffle files.
 

@@ -1,39 +1,57 @@
 """Planning a shuffle that brings the records of a key together, unless the key is hot."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorproof.functions.columns import named
+from mirrorproof.functions.keys import one_in
 from mirrorproof.plans.limits import MAX_PIECES, SAMPLES_PER_PIECE, TASK_ROWS
 from mirrorproof.plans.staging import stage
 
 # Sampled records that stand for a full task. More find the hot keys of smaller tables.
 SAMPLES_PER_TASK = 256
 
+# Whole groups are sampled this many times more thinly, so that they barely add to the sample.
+GROUP_THINNING = 16
+
 
 @dataclass(frozen=True)
 class Spread:
     """How many ``tasks`` some records need, and whether a record's key ``is_hot``.
 
-    A hot key holds more than one task's share, so there are fewer hot keys than tasks.
+    A hot key holds more than one task's share, so there are fewer hot keys than tasks. Of the
+    other keys, ``depth`` is the mean number of records in a group, if any groups were sampled.
     """
 
     tasks: int
     is_hot: Column
+    depth: float = 1
+
 
+def plan_spread(records: DataFrame, key: str, group: Sequence[str] = ()) -> Spread:
+    """Size a shuffle by ``key`` from a sample of that column. No result depends on the sample.
 
-def plan_spread(records: DataFrame, key: str) -> Spread:
-    """Size a shuffle by ``key`` from a sample of that column. No result depends on the sample."""
+    If the columns of a ``group`` are named, the same scan also samples whole groups.
+    """
     task_rows = TASK_ROWS.of(records)
     stride = max(task_rows // SAMPLES_PER_TASK, 1)
-    sample = stage(records.select(key).sample(1 / stride, seed=0))
+    drawn, whole = F.rand(0) < 1 / stride, F.lit(None).cast("bigint")
+    if group:
+        whole = F.when(one_in(stride * GROUP_THINNING, group, "depth"), F.xxhash64(*group))
+    marked = records.select(key, drawn.alias("_drawn"), whole.alias("_group"))
+    sample = stage(marked.where("_drawn OR _group IS NOT NULL"))
     least = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(least, min(sample.rows * stride // task_rows, MAX_PIECES))
-    sizes = sample.frame.groupBy(key).agg(*named(_samples="count(*)"))
+    sizes = sample.frame.groupBy(key).agg(*named(_samples="count_if(_drawn)"))
     hot = sizes.where(f"_samples > {max(sample.rows // tasks, SAMPLES_PER_PIECE)}")
-    return Spread(tasks, _is_among(hot, key))
+    is_hot = _is_among(hot, key)
+    if not group:
+        return Spread(tasks, is_hot)
+    depth = "coalesce(try_divide(count(_group), count(DISTINCT _group)), 1)"
+    return Spread(tasks, is_hot, sample.frame.where(~is_hot).selectExpr(depth).first()[0])
 
 
 def _is_among(keys: DataFrame, key: str) -> Column:
