@@ -17,7 +17,8 @@ from mirrorproof.plans.joins import join_facts
 from mirrorproof.plans.staging import Staged, stage
 
 ROW_FAMILY = ("row_key", "family")
-STATE = ("source", "peer", "deleted_ts")
+PEER_STATE = ("peer", "deleted_ts")
+STATE = ("source", *PEER_STATE)
 
 IS_PUT = "kind = 'PUT' AND qualifier IS NOT NULL AND value IS NOT NULL"
 IS_COLUMN_DELETE = "kind = 'DELETE_COLUMN' AND qualifier IS NOT NULL"
@@ -90,15 +91,18 @@ def changed_states(known: DataFrame, edits: DataFrame, wipes: Staged) -> DataFra
 
     A column is kept if it is ``edited`` to a newer cell or a later delete, or if one of the family
     deletes in ``wipes`` covers its peer cell. Both inputs hold only a few states per column.
+    Each comes with that delete's ``wiped_ts``, and with ``known_peer`` and ``known_deleted_ts``
+    from before the edits.
     """
     states = mark_sides({"known": known, "edits": edits})
-    same = (f"max({n}) <=> max({n}) FILTER (WHERE side = 'known')" for n in ("peer", "deleted_ts"))
+    before = {f"known_{n}": f"max({n}) FILTER (WHERE side = 'known')" for n in PEER_STATE}
+    same = " AND ".join(f"{n} <=> known_{n}" for n in PEER_STATE)
     # Nothing would collapse ahead of the shuffle, so shuffling first spares a sort.
-    merged = merge_states(states.repartition(*COLUMN), edited=f"NOT ({' AND '.join(same)})")
+    merged = merge_states(states.repartition(*COLUMN), **before)
     return (
         join_facts(merged, wipes, ROW_FAMILY, "left", drawn_from=states)
+        .select(*COLUMN, *STATE, *before, "wiped_ts", *named(edited=f"NOT ({same})"))
         .where("edited OR peer.ts <= wiped_ts")
-        .select(*COLUMN, *STATE, "edited")
     )
 
 
@@ -107,11 +111,15 @@ def family_deletes(states: DataFrame) -> DataFrame:
     return states.where("qualifier IS NULL").selectExpr(*ROW_FAMILY, "deleted_ts AS wiped_ts")
 
 
-def covered_columns(states: DataFrame, wiped: DataFrame) -> DataFrame:
-    """Merged states with the ``covered_ts`` that deletes reach, and no peer cell up to there."""
+def covered_columns(states: DataFrame, wiped: DataFrame, **further: str) -> DataFrame:
+    """Merged states with the ``covered_ts`` that deletes reach, and no peer cell up to there.
+
+    Any ``further`` columns are SQL over a state and its family's ``wiped_ts``.
+    """
     covered = "greatest(deleted_ts, wiped_ts)"
+    visible = f"if(peer.ts <= {covered}, NULL, peer)"
     return join_facts(states.where("qualifier IS NOT NULL"), wiped, ROW_FAMILY, "left").select(
-        *COLUMN, "source", *named(peer=f"if(peer.ts <= {covered}, NULL, peer)", covered_ts=covered)
+        *COLUMN, "source", *named(peer=visible, covered_ts=covered, **further)
     )
 
 

@@ -1,6 +1,7 @@
 """Streams that keep verdicts current by judging again the rows that each batch touches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mirrorproof.functions.columns import named
@@ -30,12 +31,22 @@ class Differences(KeyedTable):
         super().__init__(spark, f"{folder}/differences", DIFFERENCE, _net_differences)
 
     def update(self, paired: DataFrame, number: int) -> DataFrame:
-        """Take in the new state of some paired columns, and return those with their stamps."""
-        changed = stage(paired.selectExpr(*COLUMN, *STAMPS, "NOT source <=> peer AS differs"))
-        entries = changed.frame.where("differs").selectExpr(*DIFFERENCE, "1L AS weight")
-        if self.exists(number):
-            earlier = self.read(number, changed.select(*COLUMN), merged=False)
-            entries = entries.union(earlier.selectExpr(*DIFFERENCE, "-weight"))
+        """Take in the new state of some paired columns, and return those with their stamps.
+
+        Their earlier entries are withdrawn. If the columns bring the ``former_peer`` of an
+        unchanged source, those follow from it and the table is not read. Columns that are equal
+        both before and after are then not returned.
+        """
+        if "former_peer" in paired.columns:
+            both = "stack(2, peer, 1L, former_peer, -1L) AS (peer, weight)"
+            changed = stage(differing_columns(paired.selectExpr(*COLUMN, "source", both)))
+            entries = changed.frame
+        else:
+            changed = stage(paired.selectExpr(*COLUMN, *STAMPS, "NOT source <=> peer AS differs"))
+            entries = changed.frame.where("differs").selectExpr(*DIFFERENCE, "1L AS weight")
+            if self.exists(number):
+                earlier = self.read(number, changed.select(*COLUMN), merged=False)
+                entries = entries.union(earlier.selectExpr(*DIFFERENCE, "-weight"))
         self.upsert(_net_differences(entries), number)
         return changed.frame
 
@@ -108,7 +119,7 @@ class CatchUp(StreamJob):
         return self.counters.read()
 
     def _changed_columns(self, batch: DataFrame, number: int) -> DataFrame:
-        """Save what is new in a batch, and return the columns that it changes as they are now."""
+        """Save what is new in a batch, and return the columns it changes, now and as they were."""
         states = stage(merge_states(batch))
         edits = states.where(" AND ".join(f"{name} IS NOT NULL" for name in COLUMN))
         wipes = stage(family_deletes(states.frame))
@@ -117,18 +128,34 @@ class CatchUp(StreamJob):
         peer_state = (*COLUMN, "if(false, source, NULL) AS source", "peer", "deleted_ts")
         self.columns.upsert(changed.frame.where("edited").selectExpr(*peer_state), number)
         self.wiped.upsert(wipes.frame, number)
-        wiped = _latest_wipes(self.wiped.candidates(number + 1, changed.select(*ROW_FAMILY)))
-        return covered_columns(changed.frame, wiped)
+
+        earlier_wipes = wipes.frame.limit(0)
+        if self.wiped.exists(number):
+            earlier_wipes = self.wiped.candidates(number, changed.select(*ROW_FAMILY))
+        now = changed.frame.withColumn("deleted_ts", F.greatest("deleted_ts", "wiped_ts"))
+        former = "if(known_peer.ts <= greatest(known_deleted_ts, wiped_ts), NULL, known_peer)"
+        wiped = _latest_wipes(earlier_wipes)
+        paired = covered_columns(now.drop("wiped_ts"), wiped, former_peer=former)
+        return paired.where("NOT peer <=> former_peer")
 
     def _verify_snapshots(self) -> None:
         """Fill the tables as write 0. The counters come last, so they mark it as done."""
-        columns = self.columns.replace(merge_states(self.snapshots), 0)
-        entries = differing_columns(columns).selectExpr(*DIFFERENCE, "1L AS weight")
-        rows = columns.where("source.ts IS NOT NULL").select(*ROW).distinct()
+        outline = stage(_outline(self.columns.replace(merge_states(self.snapshots), 0))).frame
+        entries = outline.where("differs").selectExpr(*DIFFERENCE, "1L AS weight")
+        rows = outline.where("on_source").select(*ROW).distinct()
         verdicts = with_verdicts(rows, self.differences.replace(entries, 0)).select(*ROW, "verdict")
         self.counters.replace(count_verdicts(self.report.replace(verdicts, 0)), 0)
 
 
+def _outline(paired: DataFrame) -> DataFrame:
+    """Rows and differences from one scan: the equal columns of a row shrink to one record."""
+    stamped = paired.selectExpr(
+        *COLUMN, *STAMPS, "NOT source <=> peer AS differs", "source.ts IS NOT NULL AS on_source"
+    )
+    details = {name: f"if(differs, {name}, NULL)" for name in DIFFERENCE if name not in ROW}
+    return stamped.select(*ROW, *named(**details), "differs", "on_source").distinct()
+
+
 def _net_differences(entries: DataFrame) -> DataFrame:
     """A difference is entered with weight 1 and withdrawn with -1, and then leaves no trace."""
     return entries.groupBy(*DIFFERENCE).agg(*named(weight="sum(weight)")).where("weight <> 0")

@@ -141,6 +141,42 @@ def test_a_large_batch_scans_the_columns_once_and_saves_only_what_it_changes(spa
     assert_records(job.result(), [(1998, 0, 2)])
 
 
+def test_the_saved_columns_and_differences_are_each_scanned_once(spark, tmp_path):
+    key = "string(id DIV 20) AS row_key, 'a' AS family, string(id) AS qualifier"
+    source = spark.sql(f"SELECT {key}, 2L AS ts, X'' AS value FROM range(30000)")
+    puts = [(n, "PUT", str(n // 20), "a", str(n), 2, b"", None, 3) for n in range(30_000)]
+    edits = frame(spark, puts[:20] + puts[20::20], "peer_edits")
+
+    job = CatchUp(source, source.withColumn("ts", F.expr("1L")), str(tmp_path))
+    # Every column differs. Besides columns and differences, the start reads both snapshots.
+    assert records_read(spark, job._verify_snapshots) < 4 * 30_000 + 5000
+    assert records_read(spark, partial(job.apply, job.combine(edits), 1)) < 2 * 30_000 + 5000
+    assert_records(job.result(), [(1, 1499, 0)])
+
+
+def test_differences_are_withdrawn_despite_nulls_repeats_and_earlier_deletes(spark, tmp_path):
+    odd = [(None, "a", "x", 1, b"v"), ("n", "a", None, 1, b"v"), ("t", "a", "x", None, None)]
+    source = frame(spark, 2 * (odd + parse_cells(k="a:x@5=v", j="a:x@5=v")))
+    peer = frame(spark, parse_cells(k="a:x@1=u a:y@1=u", j="a:x@5=v", t="a:x@1=v", p="a:x@1=v"))
+    job = CatchUp(source, peer, str(tmp_path))
+    first = [("DELETE_FAMILY", "k", None, 3), ("DELETE_COLUMN", "j", "x", 5), ("PUT", "t", "x", 2)]
+    second = [("PUT", key, "x", 5) for key in ("k", "j", None)] + [("PUT", "k", "y", 3)]
+    for changes, counters in ((first, (1, 0, 3)), (second + first, (2, 0, 2))):
+        edits = [(1, kind, key, "a", name, ts, b"v", None, 9) for kind, key, name, ts in changes]
+        feed(job, frame(spark, 2 * edits, "peer_edits"))
+        assert_records(job.result(), [counters])
+    assert_records(
+        job.differences.read().drop("family"),
+        [
+            (None, "x", 1, None, 1),
+            ("n", None, 1, None, 1),
+            ("t", "x", None, 2, 1),
+            ("j", "x", 5, None, 1),
+            ("p", "x", None, 1, 1),
+        ],
+    )
+
+
 def test_columns_that_a_large_batch_reads_in_passing_change_no_counter(
     spark, awkward, tmp_path, monkeypatch
 ):
